@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.storage import is_dir
+
 # The envelope every landed raw table shares.
 RAW_ENVELOPE_SCHEMA = T.StructType([
     T.StructField("record_key", T.StringType()),
@@ -68,15 +70,27 @@ def read_api_responses(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(API_RESPONSE_SCHEMA).parquet(table_path(base, "api_responses"))
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path a file stream should watch for a table.
+
+    A table stored as a folder is watched as is (new files in it are new
+    input). A table stored as one file is watched through a glob that matches
+    exactly that file, since a file stream needs a folder or a pattern.
+    """
+    if is_dir(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_raw(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A landed raw table read as a file stream."""
     return (spark.readStream.schema(RAW_ENVELOPE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(table_path(base, name)))
+            .parquet(stream_path(spark, table_path(base, name))))
 
 
 def stream_messages(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
     """Broker messages read as a stream with the broker source's columns."""
     return (spark.readStream.schema(TOPIC_MESSAGE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(table_path(base, "topic_messages")))
+            .parquet(stream_path(spark, table_path(base, "topic_messages"))))
