@@ -1,0 +1,6 @@
+-- The five campaigns with the highest rounded ROAS.
+select cast(row_number() over (order by roas desc, campaign_name asc nulls last, platform asc) as integer) as rank,
+       campaign_name, platform, roas, total_spend, performance_tier
+from {{campaign_roi}} as r
+order by roas desc, campaign_name asc nulls last, platform asc
+limit 5
