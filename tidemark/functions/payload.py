@@ -1,7 +1,9 @@
 """Typed reads of fields from JSON payload text.
 
-The payload is parsed once per row into a variant; each field is then a cheap
-path lookup. Rules shared by every staging view:
+Two ways in: ``read_fields`` parses a payload once into a struct of text
+fields (the fast path for staging views), and ``parse`` turns it into a
+variant for checks that need each value's JSON type. Rules shared by every
+staging view:
 
 * fields are read by exact, case-sensitive name;
 * text stays as given, and a JSON number read as text is its decimal text;
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EPOCH_DATE = "1970-01-01"
 
@@ -40,21 +43,11 @@ def long(v: Column, name: str) -> Column:
     return _get(v, name, "bigint")
 
 
-def integer(v: Column, name: str) -> Column:
-    """A field as a 32-bit integer."""
-    return _get(v, name, "int")
-
-
 def double(v: Column, name: str) -> Column:
     """A field as a double, from a JSON number or numeric text."""
     return _get(v, name, "double")
 
 
-def decimal(v: Column, name: str, precision: int, scale: int) -> Column:
-    """A field as a decimal, rounded half away from zero to ``scale``."""
-    return _get(v, name, f"decimal({precision},{scale})")
-
-
 def value(v: Column, name: str) -> Column:
     """A field as a variant (NULL when absent)."""
     return _get(v, name, "variant")
@@ -65,19 +58,6 @@ def json_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(value(v, name))
 
 
-def is_json_text(v: Column, name: str) -> Column:
-    """True when the field holds a JSON string (not a number)."""
-    return json_type(v, name) == F.lit("STRING")
-
-
-def timestamp(v: Column, name: str) -> Column:
-    """ISO-8601 text without zone, or an integer of epoch microseconds."""
-    return F.coalesce(
-        _get(v, name, "timestamp_ntz"),
-        F.timestamp_micros(_get(v, name, "bigint")).cast("timestamp_ntz"),
-    )
-
-
 def date_from_text(s: Column) -> Column:
     """'YYYY-MM-DD' or 'yyyyMMdd' text as a date; anything else NULL."""
     return (F.when(s.rlike(r"^[0-9]{8}$"),
@@ -86,12 +66,46 @@ def date_from_text(s: Column) -> Column:
                   F.try_to_timestamp(s, F.lit("yyyy-MM-dd")).cast("date")))
 
 
-def date(v: Column, name: str) -> Column:
-    """'YYYY-MM-DD' or 'yyyyMMdd' text, or a JSON integer of days since 1970-01-01."""
-    return (F.when(is_json_text(v, name), date_from_text(text(v, name)))
-            .otherwise(F.date_add(F.lit(EPOCH_DATE).cast("date"), integer(v, name))))
+def read_fields(col: str | Column, names: list[str], variant_names: tuple[str, ...] = ()) -> Column:
+    """Parse JSON text once into a struct of the named top-level fields.
+
+    Fields are text (numbers as their JSON text), except ``variant_names``,
+    which keep their JSON value. Text that is not a JSON object gives NULLs.
+    """
+    schema = T.StructType([
+        T.StructField(n, T.VariantType() if n in variant_names else T.StringType())
+        for n in names])
+    return F.from_json(F.col(col) if isinstance(col, str) else col, schema)
+
+
+def as_long(s: Column) -> Column:
+    """Text as a 64-bit integer; NULL when it does not convert."""
+    return s.try_cast("bigint")
+
+
+def as_int(s: Column) -> Column:
+    return s.try_cast("int")
+
+
+def as_double(s: Column) -> Column:
+    return s.try_cast("double")
+
+
+def as_decimal(s: Column, precision: int, scale: int) -> Column:
+    """Text as a decimal, rounded half away from zero to ``scale``."""
+    return s.try_cast(f"decimal({precision},{scale})")
+
+
+def as_timestamp(s: Column) -> Column:
+    """ISO-8601 text without zone, or an integer of epoch microseconds."""
+    return (F.when(s.rlike(r"^-?[0-9]+$"),
+                   F.timestamp_micros(s.try_cast("bigint")).cast("timestamp_ntz"))
+            .otherwise(s.try_cast("timestamp_ntz")))
 
 
-def flag(v: Column, name: str = "__deleted") -> Column:
-    """The change feed's delete flag as text ('true' / 'false')."""
-    return text(v, name)
+def as_date(v: Column) -> Column:
+    """A variant date: 'YYYY-MM-DD' or 'yyyyMMdd' text, or an integer count of days."""
+    kind = F.schema_of_variant(v)
+    return (F.when(kind == F.lit("STRING"), date_from_text(F.try_variant_get(v, "$", "string")))
+            .otherwise(F.date_add(F.lit(EPOCH_DATE).cast("date"),
+                                  F.try_variant_get(v, "$", "int"))))

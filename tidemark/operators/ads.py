@@ -97,8 +97,8 @@ def latest_report_rows(raw: DataFrame, natural_key: tuple[str, ...]) -> DataFram
     Key parts are payload text, NULL equal to NULL; newest is highest
     loaded_at, then partition, then offset.
     """
-    v = P.parse("record_value")
-    keyed = raw.select("*", *[P.text(v, k).alias(f"_nk_{k}") for k in natural_key])
+    j = P.read_fields("record_value", list(natural_key))
+    keyed = raw.select("*", *[j[k].alias(f"_nk_{k}") for k in natural_key])
     latest = latest_per_key(keyed, [f"_nk_{k}" for k in natural_key])
     return latest.select(*raw.columns)
 

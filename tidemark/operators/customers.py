@@ -39,12 +39,11 @@ def order_items_agg(items: DataFrame) -> DataFrame:
 
 def response_rows(raw_responses: DataFrame) -> DataFrame:
     """Typed campaign response rows: all landed rows, repeats and deletes included."""
-    v = F.col("v")
-    return raw_responses.select(P.parse("record_value").alias("v")).select(
-        P.text(v, "customer_id").alias("customer_id"),
-        P.text(v, "campaign_id").alias("campaign_id"),
-        P.timestamp(v, "responded_at").alias("responded_at"),
-    )
+    j = F.col("j")
+    return raw_responses.select(
+        P.read_fields("record_value", ["customer_id", "campaign_id", "responded_at"]).alias("j")
+    ).select(j["customer_id"].alias("customer_id"), j["campaign_id"].alias("campaign_id"),
+             P.as_timestamp(j["responded_at"]).alias("responded_at"))
 
 
 def campaign_response_agg(raw_responses: DataFrame) -> DataFrame:

@@ -34,8 +34,14 @@ FB_ADS_COLUMNS = ["ad_date", "campaign_id", "campaign_name", "adset_id", "adset_
 ENVELOPE = list(VERSION_ORDER)
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
-    return raw.select(P.parse("record_value").alias("v"), *ENVELOPE)
+def _fields(raw: DataFrame, names: list[str], variant_names: tuple[str, ...] = (),
+            keep: list[str] = ENVELOPE) -> DataFrame:
+    """Parse each payload once into a struct ``j`` of the named fields."""
+    return raw.select(P.read_fields("record_value", names, variant_names).alias("j"), *keep)
+
+
+def _f(name: str):
+    return F.col("j")[name]
 
 
 def _current(rows: DataFrame, key: str, columns: list[str], apply_deletes: bool) -> DataFrame:
@@ -47,22 +53,18 @@ def _current(rows: DataFrame, key: str, columns: list[str], apply_deletes: bool)
 
 # --- CRM customers -----------------------------------------------------------
 
+CUSTOMER_TEXT = ["customer_id", "email", "first_name", "last_name", "company", "industry",
+                 "segment", "lifecycle_stage", "lead_source"]
+
+
 def customer_versions(raw: DataFrame) -> DataFrame:
     """Every landed customer row, typed, with its envelope and delete flag."""
-    v = F.col("v")
-    return _parsed(raw).select(
-        P.text(v, "customer_id").alias("customer_id"),
-        P.text(v, "email").alias("email"),
-        P.text(v, "first_name").alias("first_name"),
-        P.text(v, "last_name").alias("last_name"),
-        P.text(v, "company").alias("company"),
-        P.text(v, "industry").alias("industry"),
-        P.text(v, "segment").alias("segment"),
-        P.text(v, "lifecycle_stage").alias("lifecycle_stage"),
-        P.text(v, "lead_source").alias("lead_source"),
-        P.timestamp(v, "created_at").alias("created_at"),
-        P.timestamp(v, "updated_at").alias("updated_at"),
-        P.flag(v).alias("_deleted"),
+    rows = _fields(raw, CUSTOMER_TEXT + ["created_at", "updated_at", "__deleted"])
+    return rows.select(
+        *[_f(c).alias(c) for c in CUSTOMER_TEXT],
+        P.as_timestamp(_f("created_at")).alias("created_at"),
+        P.as_timestamp(_f("updated_at")).alias("updated_at"),
+        _f("__deleted").alias("_deleted"),
         *ENVELOPE,
     )
 
@@ -86,18 +88,20 @@ def customers_as_of(raw: DataFrame, as_of: str = "2024-01-01 00:00:00") -> DataF
 # --- Shop orders and order lines ----------------------------------------------
 
 def order_versions(raw: DataFrame) -> DataFrame:
-    v = F.col("v")
-    return _parsed(raw).select(
-        P.text(v, "order_id").alias("order_id"),
-        P.text(v, "customer_email").alias("customer_email"),
-        P.date(v, "order_date").alias("order_date"),
-        P.text(v, "status").alias("status"),
-        P.decimal(v, "total_amount", 12, 2).alias("total_amount"),
-        P.decimal(v, "discount_amount", 12, 2).alias("discount_amount"),
-        P.decimal(v, "shipping_amount", 12, 2).alias("shipping_amount"),
-        P.text(v, "payment_method").alias("payment_method"),
-        P.text(v, "channel").alias("channel"),
-        P.flag(v).alias("_deleted"),
+    """Every landed order row, typed; the order date may be text or a day count."""
+    names = ["order_id", "customer_email", "order_date", "status", "total_amount",
+             "discount_amount", "shipping_amount", "payment_method", "channel", "__deleted"]
+    return _fields(raw, names, variant_names=("order_date",)).select(
+        _f("order_id").alias("order_id"),
+        _f("customer_email").alias("customer_email"),
+        P.as_date(_f("order_date")).alias("order_date"),
+        _f("status").alias("status"),
+        P.as_decimal(_f("total_amount"), 12, 2).alias("total_amount"),
+        P.as_decimal(_f("discount_amount"), 12, 2).alias("discount_amount"),
+        P.as_decimal(_f("shipping_amount"), 12, 2).alias("shipping_amount"),
+        _f("payment_method").alias("payment_method"),
+        _f("channel").alias("channel"),
+        _f("__deleted").alias("_deleted"),
         *ENVELOPE,
     )
 
@@ -119,15 +123,17 @@ def line_total(unit_price, quantity, discount):
 
 
 def order_item_versions(raw: DataFrame) -> DataFrame:
-    v = F.col("v")
-    rows = _parsed(raw).select(
-        P.text(v, "order_item_id").alias("order_item_id"),
-        P.text(v, "order_id").alias("order_id"),
-        P.text(v, "product_id").alias("product_id"),
-        P.long(v, "quantity").alias("quantity"),
-        P.decimal(v, "unit_price", 12, 2).alias("unit_price"),
-        P.decimal(v, "discount", 6, 4).alias("discount"),
-        P.flag(v).alias("_deleted"),
+    """Every landed order line, typed, with its line total."""
+    names = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount",
+             "__deleted"]
+    rows = _fields(raw, names).select(
+        _f("order_item_id").alias("order_item_id"),
+        _f("order_id").alias("order_id"),
+        _f("product_id").alias("product_id"),
+        P.as_long(_f("quantity")).alias("quantity"),
+        P.as_decimal(_f("unit_price"), 12, 2).alias("unit_price"),
+        P.as_decimal(_f("discount"), 6, 4).alias("discount"),
+        _f("__deleted").alias("_deleted"),
         *ENVELOPE,
     )
     return rows.withColumn("line_total",
@@ -143,19 +149,18 @@ def stg_ecom_order_items(raw: DataFrame, apply_deletes: bool = False) -> DataFra
 
 def stg_ga_sessions(raw: DataFrame) -> DataFrame:
     """Typed analytics session rows; every landed copy is kept."""
-    v = F.col("v")
-    return raw.select(P.parse("record_value").alias("v"), "loaded_at").select(
-        P.date_from_text(P.text(v, "date")).alias("session_date"),
-        P.text(v, "source").alias("source"),
-        P.text(v, "medium").alias("medium"),
-        P.text(v, "campaign").alias("campaign"),
-        P.long(v, "sessions").alias("sessions"),
-        P.long(v, "users").alias("users"),
-        P.long(v, "new_users").alias("new_users"),
-        P.long(v, "pageviews").alias("pageviews"),
-        P.double(v, "bounce_rate").alias("bounce_rate"),
-        P.double(v, "avg_session_duration").alias("avg_session_duration"),
-        P.long(v, "goal_completions").alias("goal_completions"),
+    counts = ["sessions", "users", "new_users", "pageviews"]
+    names = ["date", "source", "medium", "campaign", *counts, "bounce_rate",
+             "avg_session_duration", "goal_completions"]
+    return _fields(raw, names, keep=["loaded_at"]).select(
+        P.date_from_text(_f("date")).alias("session_date"),
+        _f("source").alias("source"),
+        _f("medium").alias("medium"),
+        _f("campaign").alias("campaign"),
+        *[P.as_long(_f(c)).alias(c) for c in counts],
+        P.as_double(_f("bounce_rate")).alias("bounce_rate"),
+        P.as_double(_f("avg_session_duration")).alias("avg_session_duration"),
+        P.as_long(_f("goal_completions")).alias("goal_completions"),
         F.col("loaded_at"),
     )
 
@@ -167,18 +172,16 @@ def micros_to_cost(micros):
 
 def stg_google_ads(raw: DataFrame) -> DataFrame:
     """Typed search-ads daily rows, cost from micros; every copy kept."""
-    v = F.col("v")
-    return raw.select(P.parse("record_value").alias("v"), "loaded_at").select(
-        P.date_from_text(P.text(v, "date")).alias("ad_date"),
-        P.text(v, "campaign_id").alias("campaign_id"),
-        P.text(v, "campaign_name").alias("campaign_name"),
-        P.text(v, "ad_group_id").alias("ad_group_id"),
-        P.text(v, "ad_group_name").alias("ad_group_name"),
-        P.long(v, "impressions").alias("impressions"),
-        P.long(v, "clicks").alias("clicks"),
-        micros_to_cost(P.long(v, "cost_micros")).alias("cost"),
-        P.double(v, "conversions").alias("conversions"),
-        P.double(v, "conversion_value").alias("conversion_value"),
+    names = ["date", "campaign_id", "campaign_name", "ad_group_id", "ad_group_name",
+             "impressions", "clicks", "cost_micros", "conversions", "conversion_value"]
+    return _fields(raw, names, keep=["loaded_at"]).select(
+        P.date_from_text(_f("date")).alias("ad_date"),
+        *[_f(c).alias(c) for c in names[1:5]],
+        P.as_long(_f("impressions")).alias("impressions"),
+        P.as_long(_f("clicks")).alias("clicks"),
+        micros_to_cost(P.as_long(_f("cost_micros"))).alias("cost"),
+        P.as_double(_f("conversions")).alias("conversions"),
+        P.as_double(_f("conversion_value")).alias("conversion_value"),
         F.lit("google_ads").alias("platform"),
         F.col("loaded_at"),
     )
@@ -186,20 +189,18 @@ def stg_google_ads(raw: DataFrame) -> DataFrame:
 
 def stg_fb_ads(raw: DataFrame) -> DataFrame:
     """Typed social-ads daily rows: spend as cost, actions as conversions; every copy kept."""
-    v = F.col("v")
-    return raw.select(P.parse("record_value").alias("v"), "loaded_at").select(
-        P.date_from_text(P.text(v, "date")).alias("ad_date"),
-        P.text(v, "campaign_id").alias("campaign_id"),
-        P.text(v, "campaign_name").alias("campaign_name"),
-        P.text(v, "adset_id").alias("adset_id"),
-        P.text(v, "adset_name").alias("adset_name"),
-        P.long(v, "impressions").alias("impressions"),
-        P.long(v, "clicks").alias("clicks"),
-        P.decimal(v, "spend", 12, 2).alias("cost"),
-        P.long(v, "actions").alias("conversions"),
-        P.double(v, "action_values").alias("conversion_value"),
-        P.long(v, "reach").alias("reach"),
-        P.double(v, "frequency").alias("frequency"),
+    names = ["date", "campaign_id", "campaign_name", "adset_id", "adset_name", "impressions",
+             "clicks", "spend", "actions", "action_values", "reach", "frequency"]
+    return _fields(raw, names, keep=["loaded_at"]).select(
+        P.date_from_text(_f("date")).alias("ad_date"),
+        *[_f(c).alias(c) for c in names[1:5]],
+        P.as_long(_f("impressions")).alias("impressions"),
+        P.as_long(_f("clicks")).alias("clicks"),
+        P.as_decimal(_f("spend"), 12, 2).alias("cost"),
+        P.as_long(_f("actions")).alias("conversions"),
+        P.as_double(_f("action_values")).alias("conversion_value"),
+        P.as_long(_f("reach")).alias("reach"),
+        P.as_double(_f("frequency")).alias("frequency"),
         F.lit("facebook_ads").alias("platform"),
         F.col("loaded_at"),
     )
