@@ -116,9 +116,12 @@ def customer_360(customers: DataFrame, summary: DataFrame, responses_agg: DataFr
     day = F.lit(as_of).cast("date")
     summary_email = F.col("customer_email") if summary_is_lowercase else F.lower("customer_email")
     s = summary.select(summary_email.alias("_email_key"), *SUMMARY_COLUMNS[1:])
-    c = customers.withColumn("_email_key", F.lower("email"))
-    joined = (c.join(s, "_email_key", "left")
-              .join(responses_agg, "customer_id", "left"))
+    # Engagement joins first: both sides are already partitioned by
+    # customer_id (newest-version window, per-customer aggregate), so that
+    # join needs no shuffle; only the email match re-partitions.
+    c = (customers.join(responses_agg, "customer_id", "left")
+         .withColumn("_email_key", F.lower("email")))
+    joined = c.join(s, "_email_key", "left")
     orders = F.coalesce(F.col("total_orders"), F.lit(0))
     revenue = F.coalesce(F.col("lifetime_revenue"), F.lit(0).cast("decimal(22,2)"))
     responses = F.coalesce(F.col("campaign_responses"), F.lit(0))

@@ -1,0 +1,20 @@
+-- Values outside the accepted sets of four label columns.
+select 'customer_360' as model, 'value_tier' as "column", value_tier as value, count(*) as rows
+from {{customer_360}} as a
+where value_tier is not null
+  and value_tier not in ('platinum', 'gold', 'silver', 'bronze', 'prospect')
+group by value_tier
+union all
+select 'customer_360', 'engagement_status', engagement_status, count(*) from {{customer_360}} as b
+where engagement_status is not null
+  and engagement_status not in ('active', 'cooling', 'at_risk', 'churned', 'never_purchased')
+group by engagement_status
+union all
+select 'ad_performance_daily', 'platform', platform, count(*) from {{ad_performance_daily}} as c
+where platform is not null and platform not in ('google_ads', 'facebook_ads')
+group by platform
+union all
+select 'campaign_roi', 'performance_tier', performance_tier, count(*) from {{campaign_roi}} as d
+where performance_tier is not null
+  and performance_tier not in ('excellent', 'good', 'break_even', 'underperforming')
+group by performance_tier

@@ -1,0 +1,8 @@
+-- NULL counts for the three not-null tests on the marts.
+select 'customer_360' as model, 'customer_id' as "column",
+       count(*) - count(customer_id) as failing_rows from {{customer_360}} as a
+union all
+select 'marketing_attribution', 'session_date', count(*) - count(session_date)
+from {{marketing_attribution}} as b
+union all
+select 'campaign_roi', 'campaign_name', count(*) - count(campaign_name) from {{campaign_roi}} as c

@@ -1,0 +1,40 @@
+-- Every declared data test with its failing-row count and status.
+with t as (
+  select 'customer_360' as model, 'customer_id' as "column", 'not_null' as test,
+         (select count(*) - count(customer_id) from {{customer_360}} as a) as failures
+  union all
+  select 'customer_360', 'customer_id', 'unique',
+         (select coalesce(sum(n), 0) from (select count(*) as n from {{customer_360}} as b
+           where customer_id is not null group by customer_id having count(*) > 1) as u)
+  union all
+  select 'customer_360', 'value_tier', 'accepted_values',
+         (select count(*) from {{customer_360}} as c where value_tier is not null
+           and value_tier not in ('platinum', 'gold', 'silver', 'bronze', 'prospect'))
+  union all
+  select 'customer_360', 'engagement_status', 'accepted_values',
+         (select count(*) from {{customer_360}} as d where engagement_status is not null
+           and engagement_status not in ('active', 'cooling', 'at_risk', 'churned', 'never_purchased'))
+  union all
+  select 'customer_360', 'customer_health_score', 'between',
+         (select count(*) from {{customer_360}} as e
+           where customer_health_score < 0 or customer_health_score > 100)
+  union all
+  select 'ad_performance_daily', 'platform', 'accepted_values',
+         (select count(*) from {{ad_performance_daily}} as f where platform is not null
+           and platform not in ('google_ads', 'facebook_ads'))
+  union all
+  select 'ad_performance_daily', 'impressions', 'between',
+         (select count(*) from {{ad_performance_daily}} as g where impressions < 0)
+  union all
+  select 'campaign_roi', 'campaign_name', 'not_null',
+         (select count(*) - count(campaign_name) from {{campaign_roi}} as h)
+  union all
+  select 'campaign_roi', 'performance_tier', 'accepted_values',
+         (select count(*) from {{campaign_roi}} as i where performance_tier is not null
+           and performance_tier not in ('excellent', 'good', 'break_even', 'underperforming'))
+  union all
+  select 'marketing_attribution', 'session_date', 'not_null',
+         (select count(*) - count(session_date) from {{marketing_attribution}} as j))
+select model, "column", test, cast(failures as bigint) as failures,
+       case when failures = 0 then 'pass' else 'fail' end as status
+from t
