@@ -6,6 +6,8 @@ checkpoint folder (see ``tidemark.storage``) and return it as read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from tidemark.sources.tables import (CHANGE_TABLES, RAW_TABLES, read_api_respons
 from tidemark.storage import run_dir
 from tidemark.streaming import jobs as streams
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, base: str) -> Inputs:
     apply_job_conf(spark)
@@ -307,8 +311,9 @@ def marketing_extraction_run(spark, base, out: str | None = None):
     for topic, records in extraction_records(read_api_responses(spark, base)).items():
         try:
             write_avro(records.drop("run_id"), f"{out}/avro/topic={topic}", TOPIC_SCHEMAS[topic])
-        except Exception as err:  # one failing source must not stop the others
-            print(f"extraction of {topic} failed: {err}")
+        except Exception:
+            # One failing source must not stop the others.
+            log.exception("publishing %s records failed; other sources continue", topic)
             continue
         names = [f["name"] for f in TOPIC_SCHEMAS[topic]["fields"]]
         published.append(records.select(
