@@ -82,3 +82,29 @@ def test_avro_reader_schema_fills_defaults(spark, tmp_path):
     back = read_avro(spark, path, GA_SESSION_SCHEMA).collect()
     assert len(back) == 1 and back[0].campaign is None and back[0].sessions == 1
     assert list(back[0].asDict()) == [f["name"] for f in GA_SESSION_SCHEMA["fields"]]
+
+
+def test_extraction_run_publishes_schema_records(spark, data_dir, tmp_path):
+    from tidemark.plans import queries as q
+    from tidemark.sources.avro import TOPIC_SCHEMAS
+    out = str(tmp_path / "run")
+    published = q.marketing_extraction_run(spark, f"{data_dir}/sf0.01", out=out)
+    rows = published.collect()
+    assert rows
+    for r in rows:
+        fields = [f["name"] for f in TOPIC_SCHEMAS[r.topic]["fields"]]
+        assert sorted(json.loads(r.record.toJson())) == sorted(fields)
+    for topic, schema in TOPIC_SCHEMAS.items():
+        back = read_avro(spark, f"{out}/avro/topic={topic}", schema)
+        assert back.count() == sum(1 for r in rows if r.topic == topic)
+
+
+def test_extraction_gaps_cover_failed_runs(spark):
+    rows = [response(1, "google_analytics", 1, 1, {"rows": [ga_row("20240601")]}),
+            response(2, "google_ads", 1, 1, {"error": "down"}, status=500)]
+    gaps = R.extraction_gaps(spark.createDataFrame(rows, API_RESPONSE_SCHEMA)).collect()
+    by_source = {}
+    for g in gaps:
+        by_source.setdefault(g.source, []).append(str(g.missing_date))
+    assert len(by_source["google_ads"]) == 8
+    assert len(by_source["google_analytics"]) == 7 and "2024-06-01" not in by_source["google_analytics"]

@@ -210,3 +210,20 @@ def restated_report_rows(raw_google: DataFrame, raw_fb: DataFrame) -> DataFrame:
                  F.min("conversions").alias("min_conversions"),
                  F.max("conversions").alias("max_conversions"))
             .filter(F.col("versions") > 1))
+
+
+def campaign_spend_by_week(daily: DataFrame) -> DataFrame:
+    """Weekly totals per platform and campaign name from the daily fact.
+
+    Weeks start on Monday. Spend and return are summed over the week's daily
+    rows, and ROAS is recomputed from the weekly sums (guarded, 2 places).
+    """
+    week = F.date_trunc("week", F.col("ad_date")).cast("date")
+    totals = daily.groupBy(week.alias("week_start"), "platform", "campaign_name").agg(
+        F.sum("cost").cast("decimal(32,2)").alias("spend"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("conversions").alias("conversions"),
+        F.sum("conversion_value").alias("conversion_value"))
+    return totals.withColumn(
+        "roas", guarded_ratio(F.col("conversion_value"), F.col("spend"), 2))

@@ -145,3 +145,29 @@ def replay_history(versions: DataFrame, run_times: list[str]) -> DataFrame:
     next_start = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("run_time"))
     with_end = events.withColumn("valid_to", next_start)
     return _finish(with_end.filter(~F.col("_is_close")))
+
+
+# Profile fields whose edits the change audit counts.
+AUDITED_FIELDS = ("email", "first_name", "last_name", "company", "industry", "segment",
+                  "lifecycle_stage", "lead_source")
+
+
+def history_changes(history: DataFrame, fields: tuple[str, ...] = AUDITED_FIELDS) -> DataFrame:
+    """Per customer: versions held, and how often each audited field changed.
+
+    A change is a version whose field differs (NULL-aware) from the previous
+    version of the same customer. Per-key windows see only that key's
+    versions, which the snapshot bounds by the number of runs.
+    """
+    w = Window.partitionBy("customer_id").orderBy("valid_from")
+    has_prev = F.row_number().over(w) > 1
+    flagged = history.select(
+        "customer_id", "valid_from", "valid_to",
+        *[(has_prev & ~F.col(f).eqNullSafe(F.lag(f).over(w))).cast("int").alias(f"_{f}")
+          for f in fields])
+    return flagged.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("valid_from").alias("first_valid_from"),
+        F.max("valid_from").alias("last_valid_from"),
+        F.max(F.col("valid_to").isNull().cast("int")).cast("boolean").alias("is_open"),
+        *[F.sum(f"_{f}").cast("bigint").alias(f"{f}_changes") for f in fields])

@@ -168,6 +168,10 @@ def restated_report_rows(spark, base):
     return ads.restated_report_rows(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
 
 
+def campaign_spend_by_week(spark, base):
+    return ads.campaign_spend_by_week(_inputs(spark, base).daily())
+
+
 # --- Channels ------------------------------------------------------------------
 
 def marketing_attribution(spark, base):
@@ -316,10 +320,13 @@ def marketing_extraction_run(spark, base, out: str | None = None):
             log.exception("publishing %s records failed; other sources continue", topic)
             continue
         names = [f["name"] for f in TOPIC_SCHEMAS[topic]["fields"]]
-        published.append(records.select(
+        out_rows = records.select(
             F.lit(topic).alias("topic"), "run_id",
             F.parse_json(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}))
-            .alias("record")))
+            .alias("record"))
+        published.append(out_rows)
+    if not published:
+        raise RuntimeError("no report source could be published")
     result = published[0]
     for df in published[1:]:
         result = result.unionByName(df)
@@ -355,6 +362,16 @@ def crm_customer_history_replay(spark, base, first: str = "2018-02-01",
     return history.replay_history(versions, history.monthly_run_times(first, last))
 
 
+def customer_history_changes(spark, base, first: str = "2018-02-01", last: str = "2024-07-01"):
+    """How often each customer's profile fields changed across the monthly history."""
+    return history.history_changes(crm_customer_history_replay(spark, base, first, last))
+
+
+def report_extraction_gaps(spark, base):
+    apply_job_conf(spark)
+    return reports.extraction_gaps(read_api_responses(spark, base))
+
+
 # --- Streams -------------------------------------------------------------------
 
 def _stream_table(spark, name, result, keys):

@@ -149,3 +149,29 @@ def flatten_fb_insights(responses: DataFrame) -> DataFrame:
         "extracted_at")
     return flat.filter(_in_window(date_from_text(F.col("date")))).drop(
         "window_start", "window_end")
+
+
+FLATTENERS = {"google_analytics": flatten_ga_report, "google_ads": flatten_google_ads_report,
+              "facebook_ads": flatten_fb_insights}
+
+
+def extraction_gaps(responses: DataFrame) -> DataFrame:
+    """Days inside each extraction run's window for which a source returned no rows.
+
+    Runs and windows come from every saved response, failed ones included, so
+    a run whose calls all failed shows its whole window as missing. Expected
+    days are the window's dates (bounded by the window length); a day is
+    present when any counted response row of that run and source carries it.
+    """
+    runs = responses.select("source", "run_id", "window_start", "window_end").distinct()
+    expected = runs.select(
+        "source", "run_id",
+        F.explode(F.sequence(F.col("window_start").cast("date"),
+                             F.col("window_end").cast("date"))).alias("missing_date"))
+    present = None
+    for source, flatten in FLATTENERS.items():
+        days = flatten(responses).select(
+            F.lit(source).alias("source"), "run_id",
+            date_from_text(F.col("date")).alias("missing_date"))
+        present = days if present is None else present.unionByName(days)
+    return expected.join(present, ["source", "run_id", "missing_date"], "left_anti")
