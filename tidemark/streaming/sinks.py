@@ -1,56 +1,71 @@
 """A keyed result table maintained from a stream's per-batch updates.
 
 Each micro-batch of an update-mode aggregation carries the new values of the
-keys it changed. ``KeyedTable`` merges them into the previous snapshot and
-writes the result as a new snapshot folder named by the batch id. Replaying a
-batch after a failure rewrites the same folder from the same inputs, so the
-sink is idempotent by batch id; readers always take the newest complete
-snapshot.
+keys it changed. ``KeyedTable`` stores them merge-on-read: a batch writes only
+its changed rows, to a folder named by its batch id, so a write costs the size
+of the batch, not of the table. Replaying a batch after a failure overwrites
+the same folder with the same rows, so the sink is idempotent by batch id.
+Readers take, per key, the row of the highest batch. ``compact`` folds the
+batches into a base snapshot; readers then start from the newest base and
+read only the batches after it (earlier folders are left in place).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.operators.latest import latest_per_key
 from tidemark.storage import list_dirs, path_exists
 
 PREFIX = "batch="
+BASE = "base="
+BATCH_COLUMN = "_batch"
 
 
 class KeyedTable:
-    """Snapshots of a table keyed by ``keys`` under ``root``."""
+    """Merge-on-read updates of a table keyed by ``keys`` under ``root``."""
 
     def __init__(self, root: str, keys: list[str]):
         self.root = root.rstrip("/")
         self.keys = keys
 
-    def _snapshots(self, spark: SparkSession) -> list[int]:
+    def _complete(self, spark: SparkSession, prefix: str) -> list[int]:
         ids = []
         for name in list_dirs(spark, self.root):
-            if name.startswith(PREFIX) and path_exists(
-                    spark, f"{self.root}/{name}/_SUCCESS"):
-                ids.append(int(name[len(PREFIX):]))
+            if name.startswith(prefix) and path_exists(spark, f"{self.root}/{name}/_SUCCESS"):
+                ids.append(int(name[len(prefix):]))
         return sorted(ids)
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/{PREFIX}{batch_id:012d}"
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The newest complete snapshot (strictly before ``before`` if given)."""
-        ids = [i for i in self._snapshots(spark) if before is None or i < before]
-        return spark.read.parquet(self._path(ids[-1])) if ids else None
+    def _path(self, batch_id: int, prefix: str = PREFIX) -> str:
+        return f"{self.root}/{prefix}{batch_id:012d}"
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """foreachBatch handler: replace updated keys, keep the rest."""
-        spark = updates.sparkSession
-        previous = self.latest(spark, before=batch_id)
-        if previous is None:
-            merged = updates
-        else:
-            same_key = reduce(lambda a, b: a & b,
-                              [previous[k].eqNullSafe(updates[k]) for k in self.keys])
-            kept = previous.join(updates, same_key, "left_anti")
-            merged = kept.unionByName(updates.select(*previous.columns))
-        merged.write.mode("overwrite").parquet(self._path(batch_id))
+        """foreachBatch handler: store the batch's changed rows under its id."""
+        updates.write.mode("overwrite").parquet(self._path(batch_id))
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """The current table: each key's row from its most recent batch."""
+        bases = self._complete(spark, BASE)
+        start = bases[-1] if bases else -1
+        parts = []
+        if bases:
+            parts.append(spark.read.parquet(self._path(start, BASE))
+                         .withColumn(BATCH_COLUMN, F.lit(start)))
+        for i in self._complete(spark, PREFIX):
+            if i > start:
+                parts.append(spark.read.parquet(self._path(i)).withColumn(BATCH_COLUMN, F.lit(i)))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return latest_per_key(rows, self.keys, order=(BATCH_COLUMN,)).drop(BATCH_COLUMN)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold everything up to the newest batch into a base snapshot."""
+        batches = self._complete(spark, PREFIX)
+        bases = self._complete(spark, BASE)
+        if not batches or (bases and bases[-1] >= batches[-1]):
+            return
+        self.latest(spark).write.mode("overwrite").parquet(self._path(batches[-1], BASE))
