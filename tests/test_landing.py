@@ -98,3 +98,16 @@ def test_unwrap_changes(spark):
                            ["customer_id", "email"]).collect()
     assert sorted(tuple(r) for r in out) == [(1, "7", "a@x.test", "true"),
                                              (2, "8", "b@x.test", "false")]
+
+
+def test_snapshot_changes_then_unwrap_round_trip(spark):
+    table = spark.createDataFrame([(1, "a@x.test"), (2, None)], "customer_id int, email string")
+    env = L.snapshot_changes(table, ts_ms=5)
+    assert {r.envelope.op for r in env.collect()} == {"r"}
+    flat = L.unwrap_changes(env, ["customer_id", "email"])
+    assert sorted(tuple(r) for r in flat.collect()) == [(1, "a@x.test", "false"), (2, None, "false")]
+
+
+def test_extraction_window_default_is_eight_days():
+    from tidemark.sources.reports import extraction_window
+    assert extraction_window("2024-06-05") == ("2024-05-28", "2024-06-04")

@@ -100,3 +100,11 @@ def test_sessions_text_metric_is_null(spark):
     r = S.stg_ga_sessions(raw).first()
     assert r.session_date == date(2024, 1, 9) and r.sessions is None and r.users == 3
     assert r.campaign is None and r.source == "Google"
+
+
+def test_staging_views_registered_for_sql(spark, data_dir):
+    from tidemark.plans.marts import register_staging_views
+    names = register_staging_views(spark, f"{data_dir}/sf0.001")
+    assert "stg_crm_customers" in names
+    n = spark.sql("select count(*) as n from stg_crm_customers").first().n
+    assert n == spark.sql("select count(distinct customer_id) as n from stg_crm_customers").first().n

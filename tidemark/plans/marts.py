@@ -80,3 +80,19 @@ def build_marts(spark: SparkSession, base: str, warehouse: str,
         src.profile(as_of).write.mode("overwrite").parquet(f"{warehouse}/customer_360")
         out["customer_360"] = spark.read.parquet(f"{warehouse}/customer_360")
     return out
+
+
+def register_staging_views(spark: SparkSession, base: str) -> list[str]:
+    """Expose the staging views as temporary views for SQL users; returns their names."""
+    src = Inputs(spark, base)
+    views = {
+        "stg_crm_customers": src.customers(),
+        "stg_ecom_orders": src.orders(),
+        "stg_ecom_order_items": src.items(),
+        "stg_ga_sessions": staging.stg_ga_sessions(src.raw("raw_ga_sessions")),
+        "stg_google_ads": staging.stg_google_ads(src.raw("raw_google_ads")),
+        "stg_fb_ads": staging.stg_fb_ads(src.raw("raw_fb_ads")),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)

@@ -9,6 +9,8 @@ then cast, so a quoted number and a bare number read the same.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +48,16 @@ OFFSITE_CONVERSION = "offsite_conversion"
 NOT_SET = "(not set)"
 
 
+def extraction_window(as_of: str, days_back: int = 7) -> tuple[str, str]:
+    """The dates a run on ``as_of`` asks for: yesterday and the ``days_back`` days before.
+
+    With the default that is 8 days, inclusive; re-fetching recent days lets
+    restated metrics arrive.
+    """
+    end = date.fromisoformat(as_of) - timedelta(days=1)
+    return (end - timedelta(days=days_back)).isoformat(), end.isoformat()
+
+
 def counted_responses(responses: DataFrame, source: str) -> DataFrame:
     """Successful responses of ``source``, newest save per run and page.
 

@@ -7,6 +7,7 @@ files, and Parquet column pruning and filter pushdown apply to every scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.storage import is_dir
@@ -94,3 +95,32 @@ def stream_messages(spark: SparkSession, base: str, files_per_batch: int = 1) ->
     return (spark.readStream.schema(TOPIC_MESSAGE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(stream_path(spark, table_path(base, "topic_messages"))))
+
+
+def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
+                 starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None
+                 ) -> DataFrame:
+    """Broker messages from Kafka, with the same columns as ``stream_messages``.
+
+    Needs the Spark Kafka source package on the cluster. Starts at the
+    earliest offset by default, as a first landing run should.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(
+        "key", "value", "topic", "partition", "offset",
+        F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
+
+
+def read_database_table(spark: SparkSession, url: str, table: str, properties: dict,
+                        partition_column: str | None = None, lower: int | None = None,
+                        upper: int | None = None, partitions: int = 1) -> DataFrame:
+    """A source database table read in parallel slices of ``partition_column``."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions, properties=properties)

@@ -93,7 +93,8 @@ def run_to_table(result: DataFrame, keys: list[str], table_root: str, checkpoint
 
 
 def land_messages(message_stream: DataFrame, raw_root: str, rejected_root: str,
-                  checkpoint_root: str, available_now: bool = True):
+                  checkpoint_root: str, available_now: bool = True,
+                  interval: str = "1 second"):
     """Land routed JSON messages into raw tables; set aside the rest.
 
     Two file-sink queries read the same source: landed rows append to
@@ -101,7 +102,9 @@ def land_messages(message_stream: DataFrame, raw_root: str, rejected_root: str,
     first write), and unparseable values go to ``rejected_root`` with their
     topic, partition and offset. The file sink commits output and source
     offsets together in its checkpoint, so a restart neither loses nor repeats
-    a message.
+    a message. Run continuously, a micro-batch starts every ``interval``; cap
+    the batch size on the source (``maxOffsetsPerTrigger`` or
+    ``maxFilesPerTrigger``).
     """
     from tidemark.operators.landing import unparseable_messages
 
@@ -115,7 +118,8 @@ def land_messages(message_stream: DataFrame, raw_root: str, rejected_root: str,
                   .option("path", out))
         if parts:
             writer = writer.partitionBy(*parts)
-        writer = writer.trigger(availableNow=True) if available_now else writer
+        writer = (writer.trigger(availableNow=True) if available_now
+                  else writer.trigger(processingTime=interval))
         queries.append(writer.start())
     if available_now:
         for q in queries:
