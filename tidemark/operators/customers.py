@@ -160,7 +160,8 @@ def unmatched_shop_buyers(completed: DataFrame, customers: DataFrame) -> DataFra
                    F.sum("total_amount").alias("revenue"),
                    F.min("order_date").alias("first_order_date"),
                    F.max("order_date").alias("last_order_date")))
-    crm = customers.select(F.lower("email").alias("email_lower"))
+    # Distinct CRM emails: a shared address is reduced map-side before the join.
+    crm = customers.select(F.lower("email").alias("email_lower")).distinct()
     return buyers.join(crm, "email_lower", "left_anti").select(
         "email_lower", "orders", F.col("revenue").cast("decimal(22,2)").alias("revenue"),
         "first_order_date", "last_order_date")
