@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ads, channels, customers, history, landing, quality, staging
 from tidemark.operators import summaries
+from tidemark.plans import nightly
 from tidemark.plans.marts import Inputs, build_marts
 from tidemark.session import apply_job_conf
 from tidemark.sources import reports
@@ -421,20 +422,14 @@ def land_change_stream(spark, base):
 
 # --- Nightly refresh -------------------------------------------------------------
 
-def refresh_all_marts(spark, base, as_of: str = "2024-07-01",
-                      snapshot_time: str = "2024-07-01 00:00:00"):
-    """Rebuild staging, the four marts and the customer history, then run the data tests.
+def refresh_all_marts(spark, base, warehouse: str | None = None,
+                      run_time: str = "2024-07-01 00:00:00", as_of: str = "2024-07-01"):
+    """Nightly entry point: current state, marts, history, then the data tests.
 
-    Returns the data test results; the marts and history are stored under the
-    run folder for downstream readers.
+    Pass the same ``warehouse`` every night to refresh incrementally; without
+    one, a fresh folder is used and everything is built from the raw tables.
+    Returns the data test results of the run.
     """
     apply_job_conf(spark)
-    warehouse = run_dir(spark, "refresh_all_marts")
-    marts = build_marts(spark, base, warehouse, quality_models(), as_of)
-    raw = Inputs(spark, base).raw("raw_crm_customers")
-    hist = history.snapshot_run(None, staging.customers_as_of(raw, snapshot_time),
-                                snapshot_time)
-    hist.write.mode("overwrite").parquet(f"{warehouse}/crm_customer_history")
-    tests = quality.data_tests_run(marts)
-    tests.write.mode("overwrite").parquet(f"{warehouse}/data_tests")
-    return spark.read.parquet(f"{warehouse}/data_tests")
+    warehouse = warehouse or run_dir(spark, "refresh_all_marts")
+    return nightly.nightly_refresh(spark, base, warehouse, run_time, as_of)

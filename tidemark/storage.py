@@ -7,11 +7,10 @@ never overwrite each other and nothing outside the run is ever removed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,20 +62,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet; a full build replaces what was there."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def newest_complete(spark: SparkSession, root: str, prefix: str,
+                    before: str | None = None) -> str | None:
+    """The sub-folder ``<prefix><tag>`` of ``root`` with the highest tag and a _SUCCESS mark.
 
-
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path."""
-    os.makedirs(os.path.dirname(as_local_path(path)), exist_ok=True)
+    With ``before``, only tags sorting strictly below it count.
+    """
+    best = None
+    for name in list_dirs(spark, root):
+        tag = name[len(prefix):]
+        if (name.startswith(prefix) and (before is None or tag < before)
+                and path_exists(spark, f"{root}/{name}/_SUCCESS")):
+            if best is None or name > best:
+                best = name
+    return f"{root}/{best}" if best else None
