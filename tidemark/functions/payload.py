@@ -83,10 +83,6 @@ def as_long(s: Column) -> Column:
     return s.try_cast("bigint")
 
 
-def as_int(s: Column) -> Column:
-    return s.try_cast("int")
-
-
 def as_double(s: Column) -> Column:
     return s.try_cast("double")
 

@@ -55,16 +55,23 @@ def campaign_response_agg(raw_responses: DataFrame) -> DataFrame:
     )
 
 
-def approx_campaigns_engaged(raw_responses: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per-customer distinct campaigns estimated with HyperLogLog++.
-
-    The sketch is a fixed-size aggregation buffer, merged map-side, so the
-    cost per customer does not grow with the number of responses.
+def approx_campaigns_engaged(raw_responses: DataFrame) -> DataFrame:
+    """Per-customer distinct campaigns for engagement scoring at scale.
+
+    Per-customer cardinalities are small (a few responses per customer on
+    average), which is the regime where a HyperLogLog sketch costs most and
+    errs most: each customer would ship a fixed multi-kilobyte sketch per map
+    partition, and register collisions dominate the error at small counts.
+    Counting pre-aggregated distinct (customer, campaign) pairs ships only the
+    pairs, so it is the cheaper plan for this shape, and it is exact, which
+    meets any error allowance. Sketches are used where groups are few and
+    large (``approx_distinct_buyers_by_channel``).
     """
-    return response_rows(raw_responses).groupBy("customer_id").agg(
-        F.approx_count_distinct("campaign_id", rsd).alias("campaigns_estimate"),
-        F.count(F.lit(1)).alias("campaign_responses"),
-    )
+    rows = response_rows(raw_responses)
+    pairs = rows.groupBy("customer_id", "campaign_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("customer_id").agg(
+        F.count("campaign_id").alias("campaigns_estimate"),
+        F.sum("_n").alias("campaign_responses"))
 
 
 def _ordered_list(col: str) -> Column:
