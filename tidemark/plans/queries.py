@@ -35,61 +35,75 @@ def _inputs(spark: SparkSession, base: str) -> Inputs:
 # --- Staging views -------------------------------------------------------------
 
 def stg_crm_customers(spark, base):
+    """Current typed state of each CRM customer (newest landed row; deletes kept)."""
     return _inputs(spark, base).customers()
 
 
 def stg_ecom_orders(spark, base):
+    """Current typed state of each shop order (newest landed row; deletes kept)."""
     return _inputs(spark, base).orders()
 
 
 def stg_ecom_order_items(spark, base):
+    """Current typed state of each order line, with its line total."""
     return _inputs(spark, base).items()
 
 
 def stg_ga_sessions(spark, base):
+    """Typed analytics session rows; every landed copy kept."""
     return staging.stg_ga_sessions(_inputs(spark, base).raw("raw_ga_sessions"))
 
 
 def stg_google_ads(spark, base):
+    """Typed search-ads daily rows, cost converted from micros; every copy kept."""
     return staging.stg_google_ads(_inputs(spark, base).raw("raw_google_ads"))
 
 
 def stg_fb_ads(spark, base):
+    """Typed social-ads daily rows, spend as cost and actions as conversions."""
     return staging.stg_fb_ads(_inputs(spark, base).raw("raw_fb_ads"))
 
 
 def current_customers_without_deletes(spark, base):
+    """Current CRM customers without those whose newest row is a delete."""
     return _inputs(spark, base).customers(apply_deletes=True)
 
 
 def completed_orders(spark, base):
+    """Orders whose current status is exactly 'completed'."""
     return _inputs(spark, base).completed()
 
 
 def customers_as_of(spark, base, as_of: str = "2024-01-01 00:00:00"):
+    """Current CRM customers as they stood from the rows landed before ``as_of``."""
     return staging.customers_as_of(_inputs(spark, base).raw("raw_crm_customers"), as_of)
 
 
 # --- Customers -----------------------------------------------------------------
 
 def order_items_agg(spark, base):
+    """Per-order line totals, line count and distinct products."""
     return customers.order_items_agg(_inputs(spark, base).items())
 
 
 def campaign_response_agg(spark, base):
+    """Per-customer response count, distinct campaigns and latest response."""
     return _inputs(spark, base).responses()
 
 
 def approx_campaigns_engaged(spark, base):
+    """Distinct campaigns per customer for engagement scoring at scale."""
     return customers.approx_campaigns_engaged(
         _inputs(spark, base).raw("raw_crm_campaign_responses"))
 
 
 def customer_order_summary(spark, base):
+    """Per-email lifetime purchase metrics from completed orders and their items."""
     return _inputs(spark, base).order_summary()
 
 
 def customer_order_summary_normalized(spark, base):
+    """Per-email purchase metrics with emails lower-cased before grouping."""
     return _inputs(spark, base).order_summary(normalize_email=True)
 
 
@@ -100,28 +114,34 @@ def customer_360(spark, base, as_of: str = "2024-07-01"):
 
 
 def customer_360_normalized_email(spark, base, as_of: str = "2024-07-01"):
+    """Customer profile with one row per CRM customer (lower-cased shop emails)."""
     return _inputs(spark, base).profile(as_of, normalize_email=True)
 
 
 def unmatched_shop_buyers(spark, base):
+    """Shop buyers whose email matches no CRM customer."""
     src = _inputs(spark, base)
     return customers.unmatched_shop_buyers(src.completed(), src.customers())
 
 
 def ambiguous_email_matches(spark, base):
+    """CRM customers matching several distinct shop email spellings."""
     src = _inputs(spark, base)
     return customers.ambiguous_email_matches(src.customers(), src.completed())
 
 
 def approx_distinct_buyers_by_channel(spark, base):
+    """Estimated distinct buyers per purchase channel and order month."""
     return customers.approx_distinct_buyers_by_channel(_inputs(spark, base).completed())
 
 
 def value_tier_breakdown(spark, base):
+    """Customers and average health score per value tier."""
     return customers.value_tier_breakdown(_inputs(spark, base).profile())
 
 
 def headline_kpis(spark, base, as_of: str = "2024-06-30"):
+    """Dashboard headline: customers, month-to-date spend, blended ROAS."""
     src = _inputs(spark, base)
     return summaries.headline_kpis(src.profile(), src.daily(), as_of)
 
@@ -129,6 +149,7 @@ def headline_kpis(spark, base, as_of: str = "2024-06-30"):
 # --- Ads -----------------------------------------------------------------------
 
 def unified_ad_performance(spark, base):
+    """Both ad platforms' daily rows in one shape with per-row ratios."""
     src = _inputs(spark, base)
     return ads.unified_ad_performance(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
 
@@ -140,11 +161,13 @@ def ad_performance_daily(spark, base):
 
 
 def ad_performance_daily_deduped(spark, base):
+    """Daily ad fact counting each report row once, from its newest copy."""
     src = _inputs(spark, base)
     return ads.ad_performance_daily_deduped(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
 
 
 def ad_daily_key_duplicates(spark, base):
+    """Daily fact keys held by more than one row (renames within a day)."""
     return ads.ad_daily_key_duplicates(_inputs(spark, base).daily())
 
 
@@ -155,21 +178,25 @@ def campaign_roi(spark, base):
 
 
 def campaign_roi_deduped(spark, base):
+    """Campaign return over deduplicated report rows."""
     src = _inputs(spark, base)
     daily = ads.ad_performance_daily_deduped(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
     return ads.campaign_roi(daily)
 
 
 def top_campaigns(spark, base, k: int = 5):
+    """The k campaigns with the highest return on ad spend."""
     return ads.top_campaigns(ads.campaign_roi(_inputs(spark, base).daily()), k)
 
 
 def restated_report_rows(spark, base):
+    """Ad report rows whose metrics changed between fetches."""
     src = _inputs(spark, base)
     return ads.restated_report_rows(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
 
 
 def campaign_spend_by_week(spark, base):
+    """Weekly spend, delivery and ROAS per platform and campaign name."""
     return ads.campaign_spend_by_week(_inputs(spark, base).daily())
 
 
@@ -183,6 +210,7 @@ def marketing_attribution(spark, base):
 
 
 def marketing_attribution_deduped(spark, base):
+    """Channel rollup counting each analytics row once, from its newest copy."""
     return channels.marketing_attribution_deduped(_inputs(spark, base).raw("raw_ga_sessions"))
 
 
@@ -194,20 +222,24 @@ def _marts_for(spark, base, models):
 
 
 def check_not_null(spark, base):
+    """NULL counts of the declared not-null tests on the marts."""
     return quality.check_not_null(
         _marts_for(spark, base, ("customer_360", "marketing_attribution", "campaign_roi")))
 
 
 def check_unique(spark, base):
+    """Customer ids held by more than one profile row."""
     return quality.check_unique(_marts_for(spark, base, ("customer_360",)))
 
 
 def check_accepted_values(spark, base):
+    """Values outside the accepted sets of the mart label columns."""
     return quality.check_accepted_values(
         _marts_for(spark, base, ("customer_360", "ad_performance_daily", "campaign_roi")))
 
 
 def check_between(spark, base):
+    """Mart values outside their declared ranges."""
     return quality.check_between(
         _marts_for(spark, base, ("customer_360", "ad_performance_daily")))
 
@@ -222,22 +254,26 @@ def quality_models():
 
 
 def source_freshness(spark, base, as_of: str = "2024-07-01 00:00:00"):
+    """Staleness of the landed CRM customer table against warn and error limits."""
     return quality.source_freshness(_inputs(spark, base).raw("raw_crm_customers"), as_of)
 
 
 # --- Landing and raw-table checks ---------------------------------------------
 
 def cdc_events_per_hour(spark, base):
+    """Landed change rows per hour of load time."""
     src = _inputs(spark, base)
     return summaries.cdc_events_per_hour([src.raw(t) for t in CHANGE_TABLES])
 
 
 def duplicate_deliveries(spark, base):
+    """Broker messages stored in more than one raw row."""
     src = _inputs(spark, base)
     return landing.duplicate_deliveries([src.raw(t) for t in RAW_TABLES])
 
 
 def payload_field_drift(spark, base):
+    """Payload fields a landed topic carries that its layout does not expect."""
     src = _inputs(spark, base)
     expected = dict(landing.EXPECTED_FIELDS)
     for table, schema in (("raw_ga_sessions", GA_SESSION_SCHEMA),
@@ -247,6 +283,7 @@ def payload_field_drift(spark, base):
 
 
 def unparseable_messages(spark, base):
+    """Messages on routed topics whose value is not UTF-8 JSON text."""
     apply_job_conf(spark)
     return landing.unparseable_messages(read_messages(spark, base))
 
@@ -269,16 +306,19 @@ def validate_report_records(spark, base):
 # --- Report extraction ---------------------------------------------------------
 
 def flatten_ga_report(spark, base):
+    """Analytics session records from saved report responses."""
     apply_job_conf(spark)
     return reports.flatten_ga_report(read_api_responses(spark, base))
 
 
 def flatten_google_ads_report(spark, base):
+    """Search-ads ad-group-day records from saved report responses."""
     apply_job_conf(spark)
     return reports.flatten_google_ads_report(read_api_responses(spark, base))
 
 
 def flatten_fb_insights(spark, base):
+    """Social-ads ad-set-day records from saved, paged insight responses."""
     apply_job_conf(spark)
     return reports.flatten_fb_insights(read_api_responses(spark, base))
 
@@ -369,6 +409,7 @@ def customer_history_changes(spark, base, first: str = "2018-02-01", last: str =
 
 
 def report_extraction_gaps(spark, base):
+    """Days of each extraction run's window a report source returned nothing for."""
     apply_job_conf(spark)
     return reports.extraction_gaps(read_api_responses(spark, base))
 
@@ -382,6 +423,7 @@ def _stream_table(spark, name, result, keys):
 
 
 def streaming_latest_customers(spark, base):
+    """Current state per CRM customer, maintained by a stream."""
     apply_job_conf(spark)
     result = streams.latest_customers_stream(stream_raw(spark, base, "raw_crm_customers"))
     return _stream_table(spark, "streaming_latest_customers", result,
@@ -389,6 +431,7 @@ def streaming_latest_customers(spark, base):
 
 
 def streaming_channel_sessions(spark, base):
+    """Traffic-channel rollup maintained by a stream."""
     apply_job_conf(spark)
     result = streams.channel_sessions_stream(stream_raw(spark, base, "raw_ga_sessions"))
     return _stream_table(spark, "streaming_channel_sessions", result,
@@ -396,6 +439,7 @@ def streaming_channel_sessions(spark, base):
 
 
 def streaming_campaign_spend(spark, base):
+    """Campaign return maintained by a stream over both ad report topics."""
     apply_job_conf(spark)
     result = streams.campaign_spend_stream(stream_raw(spark, base, "raw_google_ads"),
                                            stream_raw(spark, base, "raw_fb_ads"))
@@ -404,6 +448,7 @@ def streaming_campaign_spend(spark, base):
 
 
 def cdc_events_per_hour_stream(spark, base):
+    """Running change-message counts per hour from the broker stream."""
     apply_job_conf(spark)
     result = streams.change_messages_per_hour_stream(stream_messages(spark, base))
     return _stream_table(spark, "cdc_events_per_hour_stream", result,
