@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit -m tidemark customer_360 /data/marketing --output /data/out/customer_360
+    spark-submit --py-files tidemark.zip tidemark/__main__.py customer_360 /data/marketing \
+        --output /data/out/customer_360
     python -m tidemark --list
 
 The job reads the input tables from the given folder; with ``--output`` its
