@@ -71,3 +71,17 @@ def test_upsert_replaces_same_key_and_keeps_others(spark, tmp_path):
     assert rows[("2024-01-01", "a")].campaign_name == "Renamed"
     assert rows[("2024-01-01", "b")].conversions == 1.0
     assert rows[("2024-01-02", None)].conversions == 7.0
+
+
+def test_day_by_day_loads_equal_a_full_build_for_in_order_input(spark, tmp_path):
+    # Made-up rows: each day's report lands once, the morning after.
+    rows = [(google_row(f"2024-01-{d:02d}", group=g, conv=float(d + i)), i, 10 * d + i,
+             f"2024-01-{d + 1:02d} 06:00:00") for d in range(1, 8) for i, g in enumerate("ab")]
+    all_rows = unified(spark, rows)
+    target = str(tmp_path / "daily")
+    for d in range(1, 8):
+        landed = all_rows.filter(f"loaded_at < timestamp'2024-01-{d + 1:02d} 12:00:00'")
+        I.incremental_daily_load(spark, target, landed, str(tmp_path / f"s{d}"))
+    full = A.daily_rollup(all_rows).select(*A.DAILY_COLUMNS)
+    assert sorted(map(tuple, I.read_daily(spark, target).collect()), key=str) == \
+        sorted(map(tuple, full.collect()), key=str)
