@@ -77,7 +77,8 @@ def test_day_by_day_loads_equal_a_full_build_for_in_order_input(spark, tmp_path)
     # Made-up rows: each day's report lands once, the morning after.
     rows = [(google_row(f"2024-01-{d:02d}", group=g, conv=float(d + i)), i, 10 * d + i,
              f"2024-01-{d + 1:02d} 06:00:00") for d in range(1, 8) for i, g in enumerate("ab")]
-    all_rows = unified(spark, rows)
+    all_rows = A.unify(S.stg_google_ads(envelope(spark, rows)), S.stg_fb_ads(envelope(spark, [])),
+                       keep=["loaded_at"], with_ratios=False)
     target = str(tmp_path / "daily")
     for d in range(1, 8):
         landed = all_rows.filter(f"loaded_at < timestamp'2024-01-{d + 1:02d} 12:00:00'")
