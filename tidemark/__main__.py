@@ -17,7 +17,7 @@ import sys
 from tidemark.plans import queries
 from tidemark.session import build_session
 
-HELPERS = {"quality_models", "extraction_records"}
+HELPERS = {"extraction_records"}
 
 
 def jobs() -> dict:

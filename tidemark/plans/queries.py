@@ -246,10 +246,10 @@ def check_between(spark, base):
 
 def data_tests_run(spark, base):
     """Build every mart, then run every declared data test over the stored marts."""
-    return quality.data_tests_run(_marts_for(spark, base, quality_models()))
+    return quality.data_tests_run(_marts_for(spark, base, _mart_models()))
 
 
-def quality_models():
+def _mart_models():
     return tuple(sorted({t.model for t in quality.DECLARED_TESTS}))
 
 
