@@ -196,3 +196,47 @@ def value_tier_breakdown(profile: DataFrame) -> DataFrame:
     return profile.groupBy("value_tier").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("customer_health_score").cast("double").alias("avg_health_score"))
+
+
+def product_revenue_mix(completed: DataFrame, items: DataFrame) -> DataFrame:
+    """Revenue, lines and buyers per product over completed orders' current lines.
+
+    ``revenue_share`` is the product's share of all line revenue (guarded, 6
+    places). The total is one scalar aggregate, so no row is ever gathered into
+    a single task; a product on a tenth of all lines is pre-aggregated map-side.
+    """
+    lines = items.join(completed.select("order_id", "customer_email"), "order_id")
+    per_product = lines.groupBy("product_id").agg(
+        F.sum("line_total").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("order_id").alias("orders"))
+    total = lines.agg(F.sum("line_total")).first()[0]
+    return per_product.select(
+        "product_id", F.col("revenue").cast("decimal(22,2)").alias("revenue"), "lines", "units",
+        "orders",
+        M.guarded_ratio(F.col("revenue"), F.lit(total).cast("decimal(38,2)"), 6)
+        .alias("revenue_share"))
+
+
+def retention_cohorts(completed: DataFrame) -> DataFrame:
+    """Monthly retention of buyers by the month of their first completed order.
+
+    Buyers are lower-cased emails (NULL excluded). For each cohort month and
+    each later month with activity: the cohort's size, how many of its buyers
+    ordered in that month, and the share (4 places).
+    """
+    orders = (completed.filter(F.col("customer_email").isNotNull()
+                               & F.col("order_date").isNotNull())
+              .select(F.lower("customer_email").alias("buyer"),
+                      F.trunc("order_date", "month").alias("month"))
+              .distinct())
+    first = orders.groupBy("buyer").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (orders.join(first, "buyer")
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_buyers")))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size", "active_buyers",
+        M.guarded_ratio(F.col("active_buyers"), F.col("cohort_size"), 4).alias("retention"))

@@ -140,6 +140,17 @@ def value_tier_breakdown(spark, base):
     return customers.value_tier_breakdown(_inputs(spark, base).profile())
 
 
+def product_revenue_mix(spark, base):
+    """Revenue, lines, units and share of revenue per product over completed orders."""
+    src = _inputs(spark, base)
+    return customers.product_revenue_mix(src.completed(), src.items())
+
+
+def retention_cohorts(spark, base):
+    """Monthly buyer retention by the month of each buyer's first completed order."""
+    return customers.retention_cohorts(_inputs(spark, base).completed())
+
+
 def headline_kpis(spark, base, as_of: str = "2024-06-30"):
     """Dashboard headline: customers, month-to-date spend, blended ROAS."""
     src = _inputs(spark, base)
