@@ -22,6 +22,11 @@ def messages(spark):
         (b'k', b'\x00\x00\x00\x00\x07\x02\xff\xfe', "crm.public.customers", 1, 5, T0),
         (b'k', b'not json', "crm.public.contacts", 1, 6, T0),
         (b'k', b'{"id": 3}', "Crm.Public.Customers", 1, 7, T0),                     # case differs
+        (b'k', b'{"id": 4} x', "crm.public.customers", 1, 8, T0),                    # trailing text
+        (b'k', b'{"id": 5}{"id": 6}', "crm.public.customers", 1, 9, T0),             # two values
+        (b'k', b'{"id": 7, "id": 8}', "crm.public.customers", 1, 10, T0),            # repeated key
+        (b'k', b' null ', "crm.public.customers", 1, 11, T0),                         # JSON null
+        (b'k', b'[1, 2]', "crm.public.customers", 1, 12, T0),                         # an array
     ]
     return spark.createDataFrame(rows, TOPIC_MESSAGE_SCHEMA)
 
@@ -29,14 +34,15 @@ def messages(spark):
 def test_envelope_and_unparseable(spark):
     msgs = messages(spark)
     landed = {r.kafka_offset: r for r in L.to_envelope(msgs).collect()}
-    assert sorted(landed) == [1, 2]
+    assert sorted(landed) == [1, 2, 10, 11, 12]
+    assert json.loads(landed[10].record_value.toJson()) == {"id": 8}
     assert landed[1].raw_table == "raw_ecom_orders" and landed[1].record_key == '{"order_id": 1}'
     assert landed[2].record_key == "" and landed[2].raw_table == "raw_google_ads"
     assert json.loads(landed[1].record_value.toJson()) == {"order_id": 1, "status": "completed"}
     bad = {r.offset: r.value_bytes for r in L.unparseable_messages(msgs).collect()}
-    assert bad == {5: 8, 6: 8}
+    assert bad == {5: 8, 6: 8, 8: 11, 9: 18}
     per_hour = L.change_messages_per_hour(msgs).collect()
-    assert [(r.hour_start, r.change_messages) for r in per_hour] == [(T0, 3)]
+    assert [(r.hour_start, r.change_messages) for r in per_hour] == [(T0, 8)]
 
 
 def test_duplicate_deliveries(spark):

@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Valid JSON may repeat an object key; the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,5 +35,6 @@ def build_session(app_name: str = "tidemark", master: str | None = None,
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs assume on an existing session."""
     for key in ("spark.sql.session.timeZone",
-                "spark.sql.sources.partitionOverwriteMode"):
+                "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.variant.allowDuplicateKeys"):
         spark.conf.set(key, DEFAULT_CONF[key])
