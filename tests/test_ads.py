@@ -68,3 +68,21 @@ def test_unified_shape(spark):
     assert rows["google_ads"].cpc == 0.0 and rows["google_ads"].frequency is None
     assert rows["facebook_ads"].conversions == 1.0 and rows["facebook_ads"].roas == 5.0
     assert S.stg_fb_ads(f).first().conversions == 1
+
+
+def test_micros_round_per_row_before_summing(spark):
+    g = envelope(spark, [(google_row("2024-01-01", micros="1005000"), 0, i, "2024-01-02 06:00:00")
+                         for i in (1, 2)])
+    daily = A.ad_performance_daily(g, envelope(spark, [])).first()
+    assert daily.cost == Decimal("2.02")
+
+
+def test_channel_means_are_unweighted(spark):
+    from tidemark.operators.channels import marketing_attribution
+    rows = [({"date": "20240101", "source": "google", "medium": "cpc", "campaign": None,
+              "sessions": s, "users": s, "pageviews": 2 * s, "bounce_rate": b,
+              "goal_completions": 1}, 0, i, "2024-01-02 06:00:00")
+            for i, (s, b) in enumerate([(1, 0.25), (99, 0.75)])]
+    r = marketing_attribution(envelope(spark, rows)).first()
+    assert (r.avg_bounce_rate, r.sessions, r.channel_group) == (0.5, 100, "paid_search")
+    assert (r.conversion_rate, r.sessions_per_user, r.pages_per_session) == (2.0, 1.0, 2.0)
