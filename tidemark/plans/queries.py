@@ -18,7 +18,7 @@ from tidemark.plans.marts import Inputs, build_marts
 from tidemark.session import apply_job_conf
 from tidemark.sources import reports
 from tidemark.sources.avro import (FB_ADS_SCHEMA, GA_SESSION_SCHEMA, GOOGLE_AD_SCHEMA,
-                                   TOPIC_SCHEMAS, field_specs, write_avro)
+                                   TOPIC_SCHEMAS, field_specs, read_avro, write_avro)
 from tidemark.sources.tables import (CHANGE_TABLES, RAW_TABLES, read_api_responses,
                                      read_messages, stream_messages, stream_raw)
 from tidemark.storage import run_dir
@@ -358,25 +358,28 @@ def extraction_records(responses: DataFrame) -> dict[str, DataFrame]:
 def marketing_extraction_run(spark, base, out: str | None = None):
     """Flatten saved responses into report records and publish them per topic.
 
-    Each topic's records are written as Avro under its record schema (no key);
-    a source that fails is reported and skipped without stopping the others.
+    Each topic's records are written as Avro under its record schema, with no
+    key, in one folder per extraction run; a source that fails is reported and
+    skipped without stopping the others. The result is read back from what was
+    published, so the responses are flattened once.
     """
     apply_job_conf(spark)
     out = out or run_dir(spark, "marketing_extraction_run")
     published = []
     for topic, records in extraction_records(read_api_responses(spark, base)).items():
+        path = f"{out}/avro/topic={topic}"
         try:
-            write_avro(records.drop("run_id"), f"{out}/avro/topic={topic}", TOPIC_SCHEMAS[topic])
+            write_avro(records, path, TOPIC_SCHEMAS[topic], partition_by=["run_id"])
         except Exception:
             # One failing source must not stop the others.
             log.exception("publishing %s records failed; other sources continue", topic)
             continue
         names = [f["name"] for f in TOPIC_SCHEMAS[topic]["fields"]]
-        out_rows = records.select(
-            F.lit(topic).alias("topic"), "run_id",
+        back = read_avro(spark, path, TOPIC_SCHEMAS[topic])
+        published.append(back.select(
+            F.lit(topic).alias("topic"), F.col("run_id").cast("bigint").alias("run_id"),
             F.parse_json(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}))
-            .alias("record"))
-        published.append(out_rows)
+            .alias("record")))
     if not published:
         raise RuntimeError("no report source could be published")
     result = published[0]
