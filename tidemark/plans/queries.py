@@ -34,124 +34,124 @@ def _inputs(spark: SparkSession, base: str) -> Inputs:
 
 # --- Staging views -------------------------------------------------------------
 
-def stg_crm_customers(spark, base):
+def stg_crm_customers(spark: SparkSession, base: str) -> DataFrame:
     """Current typed state of each CRM customer (newest landed row; deletes kept)."""
     return _inputs(spark, base).customers()
 
 
-def stg_ecom_orders(spark, base):
+def stg_ecom_orders(spark: SparkSession, base: str) -> DataFrame:
     """Current typed state of each shop order (newest landed row; deletes kept)."""
     return _inputs(spark, base).orders()
 
 
-def stg_ecom_order_items(spark, base):
+def stg_ecom_order_items(spark: SparkSession, base: str) -> DataFrame:
     """Current typed state of each order line, with its line total."""
     return _inputs(spark, base).items()
 
 
-def stg_ga_sessions(spark, base):
+def stg_ga_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Typed analytics session rows; every landed copy kept."""
     return staging.stg_ga_sessions(_inputs(spark, base).raw("raw_ga_sessions"))
 
 
-def stg_google_ads(spark, base):
+def stg_google_ads(spark: SparkSession, base: str) -> DataFrame:
     """Typed search-ads daily rows, cost converted from micros; every copy kept."""
     return staging.stg_google_ads(_inputs(spark, base).raw("raw_google_ads"))
 
 
-def stg_fb_ads(spark, base):
+def stg_fb_ads(spark: SparkSession, base: str) -> DataFrame:
     """Typed social-ads daily rows, spend as cost and actions as conversions."""
     return staging.stg_fb_ads(_inputs(spark, base).raw("raw_fb_ads"))
 
 
-def current_customers_without_deletes(spark, base):
+def current_customers_without_deletes(spark: SparkSession, base: str) -> DataFrame:
     """Current CRM customers without those whose newest row is a delete."""
     return _inputs(spark, base).customers(apply_deletes=True)
 
 
-def completed_orders(spark, base):
+def completed_orders(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose current status is exactly 'completed'."""
     return _inputs(spark, base).completed()
 
 
-def customers_as_of(spark, base, as_of: str = "2024-01-01 00:00:00"):
+def customers_as_of(spark: SparkSession, base: str, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
     """Current CRM customers as they stood from the rows landed before ``as_of``."""
     return staging.customers_as_of(_inputs(spark, base).raw("raw_crm_customers"), as_of)
 
 
 # --- Customers -----------------------------------------------------------------
 
-def order_items_agg(spark, base):
+def order_items_agg(spark: SparkSession, base: str) -> DataFrame:
     """Per-order line totals, line count and distinct products."""
     return customers.order_items_agg(_inputs(spark, base).items())
 
 
-def campaign_response_agg(spark, base):
+def campaign_response_agg(spark: SparkSession, base: str) -> DataFrame:
     """Per-customer response count, distinct campaigns and latest response."""
     return _inputs(spark, base).responses()
 
 
-def approx_campaigns_engaged(spark, base):
+def approx_campaigns_engaged(spark: SparkSession, base: str) -> DataFrame:
     """Distinct campaigns per customer for engagement scoring at scale."""
     return customers.approx_campaigns_engaged(
         _inputs(spark, base).raw("raw_crm_campaign_responses"))
 
 
-def customer_order_summary(spark, base):
+def customer_order_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per-email lifetime purchase metrics from completed orders and their items."""
     return _inputs(spark, base).order_summary()
 
 
-def customer_order_summary_normalized(spark, base):
+def customer_order_summary_normalized(spark: SparkSession, base: str) -> DataFrame:
     """Per-email purchase metrics with emails lower-cased before grouping."""
     return _inputs(spark, base).order_summary(normalize_email=True)
 
 
-def customer_360(spark, base, as_of: str = "2024-07-01"):
+def customer_360(spark: SparkSession, base: str, as_of: str = "2024-07-01") -> DataFrame:
     """The customer profile, written as a table replaced on every run."""
     warehouse = run_dir(spark, "customer_360")
     return build_marts(spark, base, warehouse, ("customer_360",), as_of)["customer_360"]
 
 
-def customer_360_normalized_email(spark, base, as_of: str = "2024-07-01"):
+def customer_360_normalized_email(spark: SparkSession, base: str, as_of: str = "2024-07-01") -> DataFrame:
     """Customer profile with one row per CRM customer (lower-cased shop emails)."""
     return _inputs(spark, base).profile(as_of, normalize_email=True)
 
 
-def unmatched_shop_buyers(spark, base):
+def unmatched_shop_buyers(spark: SparkSession, base: str) -> DataFrame:
     """Shop buyers whose email matches no CRM customer."""
     src = _inputs(spark, base)
     return customers.unmatched_shop_buyers(src.completed(), src.customers())
 
 
-def ambiguous_email_matches(spark, base):
+def ambiguous_email_matches(spark: SparkSession, base: str) -> DataFrame:
     """CRM customers matching several distinct shop email spellings."""
     src = _inputs(spark, base)
     return customers.ambiguous_email_matches(src.customers(), src.completed())
 
 
-def approx_distinct_buyers_by_channel(spark, base):
+def approx_distinct_buyers_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct buyers per purchase channel and order month."""
     return customers.approx_distinct_buyers_by_channel(_inputs(spark, base).completed())
 
 
-def value_tier_breakdown(spark, base):
+def value_tier_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Customers and average health score per value tier."""
     return customers.value_tier_breakdown(_inputs(spark, base).profile())
 
 
-def product_revenue_mix(spark, base):
+def product_revenue_mix(spark: SparkSession, base: str) -> DataFrame:
     """Revenue, lines, units and share of revenue per product over completed orders."""
     src = _inputs(spark, base)
     return customers.product_revenue_mix(src.completed(), src.items())
 
 
-def retention_cohorts(spark, base):
+def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Monthly buyer retention by the month of each buyer's first completed order."""
     return customers.retention_cohorts(_inputs(spark, base).completed())
 
 
-def headline_kpis(spark, base, as_of: str = "2024-06-30"):
+def headline_kpis(spark: SparkSession, base: str, as_of: str = "2024-06-30") -> DataFrame:
     """Dashboard headline: customers, month-to-date spend, blended ROAS."""
     src = _inputs(spark, base)
     return summaries.headline_kpis(src.profile(), src.daily(), as_of)
@@ -159,103 +159,103 @@ def headline_kpis(spark, base, as_of: str = "2024-06-30"):
 
 # --- Ads -----------------------------------------------------------------------
 
-def unified_ad_performance(spark, base):
+def unified_ad_performance(spark: SparkSession, base: str) -> DataFrame:
     """Both ad platforms' daily rows in one shape with per-row ratios."""
     src = _inputs(spark, base)
     return ads.unified_ad_performance(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
 
 
-def ad_performance_daily(spark, base):
+def ad_performance_daily(spark: SparkSession, base: str) -> DataFrame:
     """The full build of the daily fact, stored partitioned by ad_date."""
     warehouse = run_dir(spark, "ad_performance_daily")
     return build_marts(spark, base, warehouse, ("ad_performance_daily",))["ad_performance_daily"]
 
 
-def ad_performance_daily_deduped(spark, base):
+def ad_performance_daily_deduped(spark: SparkSession, base: str) -> DataFrame:
     """Daily ad fact counting each report row once, from its newest copy."""
     src = _inputs(spark, base)
     return ads.ad_performance_daily_deduped(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
 
 
-def ad_daily_key_duplicates(spark, base):
+def ad_daily_key_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Daily fact keys held by more than one row (renames within a day)."""
     return ads.ad_daily_key_duplicates(_inputs(spark, base).daily())
 
 
-def campaign_roi(spark, base):
+def campaign_roi(spark: SparkSession, base: str) -> DataFrame:
     """Campaign return, read from the stored daily fact and stored itself."""
     warehouse = run_dir(spark, "campaign_roi")
     return build_marts(spark, base, warehouse, ("campaign_roi",))["campaign_roi"]
 
 
-def campaign_roi_deduped(spark, base):
+def campaign_roi_deduped(spark: SparkSession, base: str) -> DataFrame:
     """Campaign return over deduplicated report rows."""
     src = _inputs(spark, base)
     daily = ads.ad_performance_daily_deduped(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
     return ads.campaign_roi(daily)
 
 
-def top_campaigns(spark, base, k: int = 5):
+def top_campaigns(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """The k campaigns with the highest return on ad spend."""
     return ads.top_campaigns(ads.campaign_roi(_inputs(spark, base).daily()), k)
 
 
-def restated_report_rows(spark, base):
+def restated_report_rows(spark: SparkSession, base: str) -> DataFrame:
     """Ad report rows whose metrics changed between fetches."""
     src = _inputs(spark, base)
     return ads.restated_report_rows(src.raw("raw_google_ads"), src.raw("raw_fb_ads"))
 
 
-def campaign_spend_by_week(spark, base):
+def campaign_spend_by_week(spark: SparkSession, base: str) -> DataFrame:
     """Weekly spend, delivery and ROAS per platform and campaign name."""
     return ads.campaign_spend_by_week(_inputs(spark, base).daily())
 
 
 # --- Channels ------------------------------------------------------------------
 
-def marketing_attribution(spark, base):
+def marketing_attribution(spark: SparkSession, base: str) -> DataFrame:
     """The channel rollup, written as a table replaced on every run."""
     warehouse = run_dir(spark, "marketing_attribution")
     return build_marts(spark, base, warehouse, ("marketing_attribution",))[
         "marketing_attribution"]
 
 
-def marketing_attribution_deduped(spark, base):
+def marketing_attribution_deduped(spark: SparkSession, base: str) -> DataFrame:
     """Channel rollup counting each analytics row once, from its newest copy."""
     return channels.marketing_attribution_deduped(_inputs(spark, base).raw("raw_ga_sessions"))
 
 
 # --- Data tests and freshness --------------------------------------------------
 
-def _marts_for(spark, base, models):
+def _marts_for(spark: SparkSession, base: str, models) -> DataFrame:
     apply_job_conf(spark)
     return build_marts(spark, base, run_dir(spark, "marts"), models)
 
 
-def check_not_null(spark, base):
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
     """NULL counts of the declared not-null tests on the marts."""
     return quality.check_not_null(
         _marts_for(spark, base, ("customer_360", "marketing_attribution", "campaign_roi")))
 
 
-def check_unique(spark, base):
+def check_unique(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids held by more than one profile row."""
     return quality.check_unique(_marts_for(spark, base, ("customer_360",)))
 
 
-def check_accepted_values(spark, base):
+def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:
     """Values outside the accepted sets of the mart label columns."""
     return quality.check_accepted_values(
         _marts_for(spark, base, ("customer_360", "ad_performance_daily", "campaign_roi")))
 
 
-def check_between(spark, base):
+def check_between(spark: SparkSession, base: str) -> DataFrame:
     """Mart values outside their declared ranges."""
     return quality.check_between(
         _marts_for(spark, base, ("customer_360", "ad_performance_daily")))
 
 
-def data_tests_run(spark, base):
+def data_tests_run(spark: SparkSession, base: str) -> DataFrame:
     """Build every mart, then run every declared data test over the stored marts."""
     return quality.data_tests_run(_marts_for(spark, base, _mart_models()))
 
@@ -264,26 +264,26 @@ def _mart_models():
     return tuple(sorted({t.model for t in quality.DECLARED_TESTS}))
 
 
-def source_freshness(spark, base, as_of: str = "2024-07-01 00:00:00"):
+def source_freshness(spark: SparkSession, base: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
     """Staleness of the landed CRM customer table against warn and error limits."""
     return quality.source_freshness(_inputs(spark, base).raw("raw_crm_customers"), as_of)
 
 
 # --- Landing and raw-table checks ---------------------------------------------
 
-def cdc_events_per_hour(spark, base):
+def cdc_events_per_hour(spark: SparkSession, base: str) -> DataFrame:
     """Landed change rows per hour of load time."""
     src = _inputs(spark, base)
     return summaries.cdc_events_per_hour([src.raw(t) for t in CHANGE_TABLES])
 
 
-def duplicate_deliveries(spark, base):
+def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Broker messages stored in more than one raw row."""
     src = _inputs(spark, base)
     return landing.duplicate_deliveries([src.raw(t) for t in RAW_TABLES])
 
 
-def payload_field_drift(spark, base):
+def payload_field_drift(spark: SparkSession, base: str) -> DataFrame:
     """Payload fields a landed topic carries that its layout does not expect."""
     src = _inputs(spark, base)
     expected = dict(landing.EXPECTED_FIELDS)
@@ -293,7 +293,7 @@ def payload_field_drift(spark, base):
     return landing.payload_field_drift({t: src.raw(t) for t in RAW_TABLES}, expected)
 
 
-def unparseable_messages(spark, base):
+def unparseable_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages on routed topics whose value is not UTF-8 JSON text."""
     apply_job_conf(spark)
     return landing.unparseable_messages(read_messages(spark, base))
@@ -303,7 +303,7 @@ REPORT_SCHEMAS = {"raw_ga_sessions": GA_SESSION_SCHEMA, "raw_google_ads": GOOGLE
                   "raw_fb_ads": FB_ADS_SCHEMA}
 
 
-def validate_report_records(spark, base):
+def validate_report_records(spark: SparkSession, base: str) -> DataFrame:
     """Missing or mistyped required fields of landed report rows."""
     src = _inputs(spark, base)
     frames = [landing.validate_report_records(src.raw(t), field_specs(s))
@@ -316,19 +316,19 @@ def validate_report_records(spark, base):
 
 # --- Report extraction ---------------------------------------------------------
 
-def flatten_ga_report(spark, base):
+def flatten_ga_report(spark: SparkSession, base: str) -> DataFrame:
     """Analytics session records from saved report responses."""
     apply_job_conf(spark)
     return reports.flatten_ga_report(read_api_responses(spark, base))
 
 
-def flatten_google_ads_report(spark, base):
+def flatten_google_ads_report(spark: SparkSession, base: str) -> DataFrame:
     """Search-ads ad-group-day records from saved report responses."""
     apply_job_conf(spark)
     return reports.flatten_google_ads_report(read_api_responses(spark, base))
 
 
-def flatten_fb_insights(spark, base):
+def flatten_fb_insights(spark: SparkSession, base: str) -> DataFrame:
     """Social-ads ad-set-day records from saved, paged insight responses."""
     apply_job_conf(spark)
     return reports.flatten_fb_insights(read_api_responses(spark, base))
@@ -355,7 +355,7 @@ def extraction_records(responses: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def marketing_extraction_run(spark, base, out: str | None = None):
+def marketing_extraction_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Flatten saved responses into report records and publish them per topic.
 
     Each topic's records are written as Avro under its record schema, with no
@@ -409,20 +409,20 @@ def crm_customer_snapshot(spark, base, run_times=("2024-04-01 00:00:00",
     return hist
 
 
-def crm_customer_history_replay(spark, base, first: str = "2018-02-01",
-                                last: str = "2024-07-01"):
+def crm_customer_history_replay(spark: SparkSession, base: str, first: str = "2018-02-01",
+                                last: str = "2024-07-01") -> DataFrame:
     """History as if a snapshot ran at the start of every month, in one pass."""
     src = _inputs(spark, base)
     versions = staging.customer_versions(src.raw("raw_crm_customers"))
     return history.replay_history(versions, history.monthly_run_times(first, last))
 
 
-def customer_history_changes(spark, base, first: str = "2018-02-01", last: str = "2024-07-01"):
+def customer_history_changes(spark: SparkSession, base: str, first: str = "2018-02-01", last: str = "2024-07-01") -> DataFrame:
     """How often each customer's profile fields changed across the monthly history."""
     return history.history_changes(crm_customer_history_replay(spark, base, first, last))
 
 
-def report_extraction_gaps(spark, base):
+def report_extraction_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Days of each extraction run's window a report source returned nothing for."""
     apply_job_conf(spark)
     return reports.extraction_gaps(read_api_responses(spark, base))
@@ -436,7 +436,7 @@ def _stream_table(spark, name, result, keys):
     return streams.KeyedTable(f"{root}/table", keys).latest(spark)
 
 
-def streaming_latest_customers(spark, base):
+def streaming_latest_customers(spark: SparkSession, base: str) -> DataFrame:
     """Current state per CRM customer, maintained by a stream."""
     apply_job_conf(spark)
     result = streams.latest_customers_stream(stream_raw(spark, base, "raw_crm_customers"))
@@ -444,7 +444,7 @@ def streaming_latest_customers(spark, base):
                          streams.KEYS["latest_customers"]).select(*staging.CUSTOMER_COLUMNS)
 
 
-def streaming_channel_sessions(spark, base):
+def streaming_channel_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Traffic-channel rollup maintained by a stream."""
     apply_job_conf(spark)
     result = streams.channel_sessions_stream(stream_raw(spark, base, "raw_ga_sessions"))
@@ -452,7 +452,7 @@ def streaming_channel_sessions(spark, base):
                          streams.KEYS["channel_sessions"]).select(*channels.ATTRIBUTION_COLUMNS)
 
 
-def streaming_campaign_spend(spark, base):
+def streaming_campaign_spend(spark: SparkSession, base: str) -> DataFrame:
     """Campaign return maintained by a stream over both ad report topics."""
     apply_job_conf(spark)
     result = streams.campaign_spend_stream(stream_raw(spark, base, "raw_google_ads"),
@@ -461,7 +461,7 @@ def streaming_campaign_spend(spark, base):
                          streams.KEYS["campaign_spend"]).select(*ads.ROI_COLUMNS)
 
 
-def cdc_events_per_hour_stream(spark, base):
+def cdc_events_per_hour_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running change-message counts per hour from the broker stream."""
     apply_job_conf(spark)
     result = streams.change_messages_per_hour_stream(stream_messages(spark, base))
@@ -469,7 +469,7 @@ def cdc_events_per_hour_stream(spark, base):
                          streams.KEYS["change_messages_per_hour"])
 
 
-def land_change_stream(spark, base):
+def land_change_stream(spark: SparkSession, base: str) -> DataFrame:
     """Land broker messages into raw tables as a restartable stream; return landed rows."""
     apply_job_conf(spark)
     root = run_dir(spark, "land_change_stream")
@@ -481,8 +481,8 @@ def land_change_stream(spark, base):
 
 # --- Nightly refresh -------------------------------------------------------------
 
-def refresh_all_marts(spark, base, warehouse: str | None = None,
-                      run_time: str = "2024-07-01 00:00:00", as_of: str = "2024-07-01"):
+def refresh_all_marts(spark: SparkSession, base: str, warehouse: str | None = None,
+                      run_time: str = "2024-07-01 00:00:00", as_of: str = "2024-07-01") -> DataFrame:
     """Nightly entry point: current state, marts, history, then the data tests.
 
     Pass the same ``warehouse`` every night to refresh incrementally; without
