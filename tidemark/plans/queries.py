@@ -390,12 +390,13 @@ def marketing_extraction_run(spark: SparkSession, base: str, out: str | None = N
 
 # --- Customer history ----------------------------------------------------------
 
-def _history_source(raw, run_time: str):
+def _history_source(raw: DataFrame, run_time: str) -> DataFrame:
     return staging.customers_as_of(raw, run_time)
 
 
-def crm_customer_snapshot(spark, base, run_times=("2024-04-01 00:00:00",
-                                                  "2024-07-01 00:00:00")):
+def crm_customer_snapshot(spark: SparkSession, base: str,
+                          run_times: tuple[str, ...] = ("2024-04-01 00:00:00",
+                                                        "2024-07-01 00:00:00")) -> DataFrame:
     """Snapshot runs at each run time over what had landed by then, stored per run."""
     src = _inputs(spark, base)
     raw = src.raw("raw_crm_customers")
@@ -430,7 +431,8 @@ def report_extraction_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 # --- Streams -------------------------------------------------------------------
 
-def _stream_table(spark, name, result, keys):
+def _stream_table(spark: SparkSession, name: str, result: DataFrame,
+                  keys: list[str]) -> DataFrame:
     root = run_dir(spark, name)
     streams.run_to_table(result, keys, f"{root}/table", f"{root}/checkpoint")
     return streams.KeyedTable(f"{root}/table", keys).latest(spark)
