@@ -100,3 +100,28 @@ def test_approximate_counts_within_bounds(spark, data_dir):
     for r in q.approx_distinct_buyers_by_channel(spark, base).collect():
         n = truth[(r.channel, r.order_month)]
         assert abs(r.buyers_estimate - n) <= max(2, 0.03 * n)
+
+
+def test_response_conversion_window_edges(spark):
+    # Made-up customers, responses and orders around the 30-day window.
+    crm = S.stg_crm_customers(envelope(spark, [
+        ({"customer_id": c, "email": f"C{c}@x.test"}, 0, c, LOAD) for c in range(1, 6)]))
+    responses = envelope(spark, [
+        ({"customer_id": c, "campaign_id": "spring", "responded_at": "2024-03-01T10:00:00"}, 0, c,
+         LOAD) for c in range(1, 6)] + [
+        ({"customer_id": 1, "campaign_id": "spring", "responded_at": "2024-03-01T11:00:00"}, 0, 9,
+         LOAD)])
+    orders = envelope(spark, [
+        ({"order_id": 1, "customer_email": "c1@x.test", "order_date": "2024-03-01",
+          "status": "completed"}, 0, 1, LOAD),                      # same day: converts
+        ({"order_id": 2, "customer_email": "c2@X.test", "order_date": "2024-03-31",
+          "status": "completed"}, 0, 2, LOAD),                      # day 30: converts
+        ({"order_id": 3, "customer_email": "c3@x.test", "order_date": "2024-04-01",
+          "status": "completed"}, 0, 3, LOAD),                      # day 31: too late
+        ({"order_id": 4, "customer_email": "c4@x.test", "order_date": "2024-02-29",
+          "status": "completed"}, 0, 4, LOAD),                      # before: no
+        ({"order_id": 5, "customer_email": "c5@x.test", "order_date": "2024-03-10",
+          "status": "cancelled"}, 0, 5, LOAD)])                     # not completed
+    completed = S.completed_orders(S.stg_ecom_orders(orders))
+    r = C.campaign_response_conversion(responses, crm, completed).first()
+    assert (r.campaign_id, r.responders, r.converters, r.conversion_rate) == ("spring", 5, 2, 0.4)

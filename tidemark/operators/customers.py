@@ -8,7 +8,7 @@ row per email or customer and never fan out order rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import metrics as M
@@ -240,3 +240,47 @@ def retention_cohorts(completed: DataFrame) -> DataFrame:
         F.months_between("month", "cohort_month").cast("int").alias("months_since"),
         "cohort_size", "active_buyers",
         M.guarded_ratio(F.col("active_buyers"), F.col("cohort_size"), 4).alias("retention"))
+
+
+def campaign_response_conversion(raw_responses: DataFrame, customers: DataFrame,
+                                 completed: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per campaign: customers who responded, and those who then bought within ``within_days``.
+
+    A response converts when the customer's lower-cased CRM email has a
+    completed order dated from the response day to ``within_days`` after it.
+    Instead of pairing every response with every order of its buyer, order
+    days and response days of one email are merged into one time line and a
+    running window carries the next order day back to each response. Both
+    sides are first cut to distinct days, so a buyer's time line is bounded by
+    the calendar, not by how many rows the buyer has.
+    """
+    resp = (response_rows(raw_responses)
+            .select("customer_id", "campaign_id", F.to_date("responded_at").alias("day"))
+            .distinct())
+    crm = (customers.filter(F.col("email").isNotNull() & F.col("customer_id").isNotNull())
+           .select("customer_id", F.lower("email").alias("email_key")))
+    responses = resp.join(crm, "customer_id").select(
+        "email_key", "day", F.lit(0).alias("kind"), "customer_id", "campaign_id",
+        F.lit(None).cast("date").alias("order_day"))
+    orders = (completed.filter(F.col("customer_email").isNotNull() & F.col("order_date").isNotNull())
+              .select(F.lower("customer_email").alias("email_key"), F.col("order_date").alias("day"))
+              .distinct()
+              .select("email_key", "day", F.lit(1).alias("kind"),
+                      F.lit(None).cast("string").alias("customer_id"),
+                      F.lit(None).cast("string").alias("campaign_id"),
+                      F.col("day").alias("order_day")))
+    # Newest day first; on one day the order precedes the response, so the
+    # running "last order seen" is the earliest order on or after the response.
+    timeline = Window.partitionBy("email_key").orderBy(
+        F.col("day").desc_nulls_last(), F.col("kind").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    next_order = F.last("order_day", ignorenulls=True).over(timeline)
+    marked = (responses.unionByName(orders).withColumn("next_order", next_order)
+              .filter(F.col("kind") == 0))
+    converted = F.coalesce(F.col("next_order") <= F.date_add("day", within_days), F.lit(False))
+    per_customer = marked.groupBy("campaign_id", "customer_id").agg(
+        F.max(converted.cast("int")).alias("converted"))
+    totals = per_customer.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("responders"), F.sum("converted").cast("bigint").alias("converters"))
+    return totals.withColumn(
+        "conversion_rate", M.guarded_ratio(F.col("converters"), F.col("responders"), 4))

@@ -151,6 +151,14 @@ def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return customers.retention_cohorts(_inputs(spark, base).completed())
 
 
+def campaign_response_conversion(spark: SparkSession, base: str,
+                                 within_days: int = 30) -> DataFrame:
+    """Per campaign, responding customers and those completing an order within 30 days."""
+    src = _inputs(spark, base)
+    return customers.campaign_response_conversion(
+        src.raw("raw_crm_campaign_responses"), src.customers(), src.completed(), within_days)
+
+
 def headline_kpis(spark: SparkSession, base: str, as_of: str = "2024-06-30") -> DataFrame:
     """Dashboard headline: customers, month-to-date spend, blended ROAS."""
     src = _inputs(spark, base)
