@@ -61,6 +61,21 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_ENVELOPE_SCHEMA).parquet(table_path(base, name))
 
 
+def read_landed(spark: SparkSession, root: str, table: str, since=None) -> DataFrame:
+    """One raw table from a landing folder (partitioned by raw table and load date).
+
+    With ``since`` (a timestamp or its text), only rows loaded at or after it
+    are read; the condition on the load-date partition prunes whole folders
+    before any file is opened.
+    """
+    rows = spark.read.parquet(root).filter(F.col("raw_table") == table)
+    if since is not None:
+        start = F.lit(since).cast("timestamp_ntz")
+        rows = rows.filter((F.col("load_date") >= F.to_date(start))
+                           & (F.col("loaded_at") >= start))
+    return rows.select(*[f.name for f in RAW_ENVELOPE_SCHEMA.fields])
+
+
 def read_messages(spark: SparkSession, base: str) -> DataFrame:
     """Broker messages not yet landed, as a batch."""
     return spark.read.schema(TOPIC_MESSAGE_SCHEMA).parquet(table_path(base, "topic_messages"))

@@ -98,9 +98,10 @@ def land_messages(message_stream: DataFrame, raw_root: str, rejected_root: str,
     """Land routed JSON messages into raw tables; set aside the rest.
 
     Two file-sink queries read the same source: landed rows append to
-    ``raw_root`` partitioned by raw table (a table's folder is created by its
-    first write), and unparseable values go to ``rejected_root`` with their
-    topic, partition and offset. The file sink commits output and source
+    ``raw_root`` partitioned by raw table and load date (a table's folder is
+    created by its first write; readers of recent loads prune to recent date
+    folders, see ``tidemark.sources.tables.read_landed``), and unparseable
+    values go to ``rejected_root`` with their topic, partition and offset. The file sink commits output and source
     offsets together in its checkpoint, so a restart neither loses nor repeats
     a message. Run continuously, a micro-batch starts every ``interval``; cap
     the batch size on the source (``maxOffsetsPerTrigger`` or
@@ -108,10 +109,10 @@ def land_messages(message_stream: DataFrame, raw_root: str, rejected_root: str,
     """
     from tidemark.operators.landing import unparseable_messages
 
-    landed = to_envelope(message_stream)
+    landed = to_envelope(message_stream).withColumn("load_date", F.to_date("loaded_at"))
     rejected = unparseable_messages(message_stream)
     queries = []
-    for df, out, name, parts in ((landed, raw_root, "landed", ["raw_table"]),
+    for df, out, name, parts in ((landed, raw_root, "landed", ["raw_table", "load_date"]),
                                  (rejected, rejected_root, "rejected", [])):
         writer = (df.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint_root}/{name}")
