@@ -117,3 +117,11 @@ def test_snapshot_changes_then_unwrap_round_trip(spark):
 def test_extraction_window_default_is_eight_days():
     from tidemark.sources.reports import extraction_window
     assert extraction_window("2024-06-05") == ("2024-05-28", "2024-06-04")
+
+
+def test_custom_routes_land_only_listed_topics(spark):
+    msgs = messages(spark)
+    only_orders = {"ecommerce.ecommerce_source.orders": "raw_ecom_orders"}
+    landed = L.to_envelope(msgs, routes=only_orders).collect()
+    assert [r.kafka_offset for r in landed] == [1]
+    assert L.unparseable_messages(msgs, only_orders).count() == 0

@@ -25,9 +25,12 @@ TOPIC_TABLES = {
 CAPTURED_TOPICS = tuple(t for t in TOPIC_TABLES if not t.startswith("marketing."))
 
 
-def raw_table_for(topic: Column) -> Column:
-    """The raw table a topic lands in, or NULL for an unrouted topic."""
+def raw_table_for(topic: Column, routes: dict[str, str] | None = None) -> Column:
+    """The raw table a topic lands in, or NULL for an unrouted topic.
+
+    ``routes`` replaces the built-in topic map, e.g. to land only some tables.
+    """
     pairs = []
-    for name, table in TOPIC_TABLES.items():
+    for name, table in (TOPIC_TABLES if routes is None else routes).items():
         pairs += [F.lit(name), F.lit(table)]
     return F.element_at(F.create_map(*pairs), topic)

@@ -94,7 +94,7 @@ def run_to_table(result: DataFrame, keys: list[str], table_root: str, checkpoint
 
 def land_messages(message_stream: DataFrame, raw_root: str, rejected_root: str,
                   checkpoint_root: str, available_now: bool = True,
-                  interval: str = "1 second"):
+                  interval: str = "1 second", routes: dict[str, str] | None = None):
     """Land routed JSON messages into raw tables; set aside the rest.
 
     Two file-sink queries read the same source: landed rows append to
@@ -109,8 +109,9 @@ def land_messages(message_stream: DataFrame, raw_root: str, rejected_root: str,
     """
     from tidemark.operators.landing import unparseable_messages
 
-    landed = to_envelope(message_stream).withColumn("load_date", F.to_date("loaded_at"))
-    rejected = unparseable_messages(message_stream)
+    landed = (to_envelope(message_stream, routes=routes)
+              .withColumn("load_date", F.to_date("loaded_at")))
+    rejected = unparseable_messages(message_stream, routes)
     queries = []
     for df, out, name, parts in ((landed, raw_root, "landed", ["raw_table", "load_date"]),
                                  (rejected, rejected_root, "rejected", [])):
