@@ -40,3 +40,24 @@ def test_two_nights_match_a_full_build(spark, data_dir, tmp_path):
     again = nightly.nightly_refresh(spark, full, warehouse, SECOND)
     assert sorted(map(tuple, again.collect())) == second_rows
     same(nightly.stored_history(spark, warehouse).drop("scd_id"), hist.drop("scd_id"))
+
+
+def test_nightly_reads_a_landing_folder(spark, data_dir, tmp_path):
+    from tidemark.operators import landing as L
+    from tidemark.sources.tables import read_messages, stream_messages
+    from tidemark.streaming import jobs as J
+    data = f"{data_dir}/sf0.01"
+    raw, rejected, ckpt = (str(tmp_path / n) for n in ("raw", "rejected", "ckpt"))
+    J.land_messages(stream_messages(spark, data), raw, rejected, ckpt)
+    # Landing stamps the current time, so the run time is far in the future.
+    run = "2999-01-01 00:00:00"
+    warehouse = str(tmp_path / "warehouse")
+    tests = nightly.nightly_refresh(spark, raw, warehouse, run, "2999-01-01", layout="landed")
+    assert tests.count() == 10
+    landed_orders = L.to_envelope(read_messages(spark, data)).filter(
+        "raw_table = 'raw_ecom_orders'").drop("raw_table")
+    got = nightly.stored_state(spark, warehouse, "ecom_orders")
+    want = S.stg_ecom_orders(landed_orders.withColumn("record_value", F.to_json("record_value")))
+    assert got.count() > 0
+    assert sorted(map(tuple, got.drop("loaded_at").collect()), key=str) == \
+        sorted(map(tuple, want.drop("loaded_at").collect()), key=str)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ads, channels, customers, history, incremental, quality, staging
 from tidemark.operators.latest import latest_per_key
-from tidemark.sources.tables import read_raw
+from tidemark.sources.tables import read_landed, read_raw
 from tidemark.storage import newest_complete
 
 RUN = "run="
@@ -44,17 +44,21 @@ def run_tag(run_time: str) -> str:
     return run_time.replace("-", "").replace(":", "").replace(" ", "T")
 
 
-def refresh_current_state(spark: SparkSession, raw: DataFrame, versions, key: str,
+def refresh_current_state(spark: SparkSession, read_since, versions, key: str,
                           root: str, tag: str) -> DataFrame:
-    """Merge newly landed versions into the stored newest-version-per-key table."""
+    """Merge newly landed versions into the stored newest-version-per-key table.
+
+    ``read_since(mark)`` returns the raw rows loaded at or after ``mark``
+    (all rows for ``None``); only those are typed and ranked with the stored
+    state.
+    """
     previous_path = newest_complete(spark, root, RUN, before=tag)
     if previous_path is None:
-        rows = versions(raw)
+        rows = versions(read_since(None))
     else:
         previous = spark.read.parquet(previous_path)
         mark = previous.agg(F.max("loaded_at")).first()[0]
-        fresh = raw if mark is None else raw.filter(F.col("loaded_at") >= F.lit(mark))
-        rows = previous.unionByName(versions(fresh))
+        rows = previous.unionByName(versions(read_since(mark)))
     path = f"{root}/{RUN}{tag}"
     latest_per_key(rows, [key]).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -67,18 +71,29 @@ def _store(df: DataFrame, path: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
                     run_time: str = "2024-07-01 00:00:00", as_of: str = "2024-07-01",
-                    lookback_days: int = 0) -> DataFrame:
-    """One nightly run over the raw tables in ``base``; returns the data test results."""
+                    lookback_days: int = 0, layout: str = "tables") -> DataFrame:
+    """One nightly run over the raw tables in ``base``; returns the data test results.
+
+    ``layout`` "tables" reads ``<base>/<table>.parquet``; "landed" reads a
+    landing folder written by ``tidemark.streaming.jobs.land_messages``, where
+    reads of recent loads prune whole load-date folders.
+    """
     tag = run_tag(run_time)
     cutoff = F.lit(run_time).cast("timestamp_ntz")
 
-    def landed(name: str) -> DataFrame:
-        return read_raw(spark, base, name).filter(F.col("loaded_at") < cutoff)
+    def landed(name: str, since=None) -> DataFrame:
+        if layout == "landed":
+            rows = read_landed(spark, base, name, since)
+        else:
+            rows = read_raw(spark, base, name)
+            if since is not None:
+                rows = rows.filter(F.col("loaded_at") >= F.lit(since))
+        return rows.filter(F.col("loaded_at") < cutoff)
 
     state = {}
     for name, (raw_name, versions, key, columns) in CURRENT_STATE.items():
-        current = refresh_current_state(spark, landed(raw_name), versions, key,
-                                        f"{warehouse}/state/{name}", tag)
+        current = refresh_current_state(spark, lambda since, t=raw_name: landed(t, since),
+                                        versions, key, f"{warehouse}/state/{name}", tag)
         state[name] = current
         current.select(*columns).createOrReplaceTempView(f"stg_{name}")
 

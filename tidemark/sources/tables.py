@@ -62,7 +62,8 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, root: str, table: str, since=None) -> DataFrame:
-    """One raw table from a landing folder (partitioned by raw table and load date).
+    """One raw table from a landing folder (partitioned by raw table and load date),
+    in the shared envelope, payload as JSON text.
 
     With ``since`` (a timestamp or its text), only rows loaded at or after it
     are read; the condition on the load-date partition prunes whole folders
@@ -73,7 +74,12 @@ def read_landed(spark: SparkSession, root: str, table: str, since=None) -> DataF
         start = F.lit(since).cast("timestamp_ntz")
         rows = rows.filter((F.col("load_date") >= F.to_date(start))
                            & (F.col("loaded_at") >= start))
-    return rows.select(*[f.name for f in RAW_ENVELOPE_SCHEMA.fields])
+    # Landed payloads are stored parsed; the shared envelope carries JSON text.
+    value = F.col("record_value")
+    if isinstance(rows.schema["record_value"].dataType, T.VariantType):
+        value = F.to_json(value)
+    return rows.select(*[value.alias(f.name) if f.name == "record_value" else F.col(f.name)
+                         for f in RAW_ENVELOPE_SCHEMA.fields])
 
 
 def read_messages(spark: SparkSession, base: str) -> DataFrame:
