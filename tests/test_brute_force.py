@@ -108,3 +108,18 @@ def test_snapshot_and_replay_brute_force(spark, data_dir):
     got = sorted((r.customer_id, r.email, r.updated_at, r.valid_from, r.valid_to)
                  for r in q.crm_customer_history_replay(spark, base).collect())
     assert got == python_history(rows, [datetime.fromisoformat(t) for t in monthly])
+
+
+def test_validation_splits_rows_into_failures_and_conforming(spark, data_dir, tmp_path):
+    base = f"{data_dir}/odd"
+    out = str(tmp_path / "v")
+    failures = q.validate_report_records(spark, base, out=out)
+    failing = {(r.kafka_topic, r.kafka_partition, r.kafka_offset, r.loaded_at)
+               for r in failures.collect()}
+    for table in ("raw_ga_sessions", "raw_google_ads", "raw_fb_ads"):
+        raw = spark.read.parquet(f"{base}/{table}.parquet")
+        kept = spark.read.parquet(f"{out}/conforming/{table}")
+        assert kept.columns == raw.columns
+        ids = [(r.kafka_topic, r.kafka_partition, r.kafka_offset, r.loaded_at)
+               for r in raw.collect()]
+        assert kept.count() == sum(1 for i in ids if i not in failing)

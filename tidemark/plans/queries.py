@@ -311,15 +311,26 @@ REPORT_SCHEMAS = {"raw_ga_sessions": GA_SESSION_SCHEMA, "raw_google_ads": GOOGLE
                   "raw_fb_ads": FB_ADS_SCHEMA}
 
 
-def validate_report_records(spark: SparkSession, base: str) -> DataFrame:
-    """Missing or mistyped required fields of landed report rows."""
+def validate_report_records(spark: SparkSession, base: str,
+                            out: str | None = None) -> DataFrame:
+    """Missing or mistyped required fields of landed report rows.
+
+    Failing fields are set aside with their reason (``<out>/rejected``) and
+    conforming raw rows are passed on unchanged (``<out>/conforming/<table>``);
+    returns the stored failures.
+    """
     src = _inputs(spark, base)
-    frames = [landing.validate_report_records(src.raw(t), field_specs(s))
-              for t, s in REPORT_SCHEMAS.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    out = out or run_dir(spark, "validate_report_records")
+    failures = None
+    for table, schema in REPORT_SCHEMAS.items():
+        specs = field_specs(schema)
+        raw = src.raw(table)
+        landing.conforming_records(raw, specs).write.mode("overwrite").parquet(
+            f"{out}/conforming/{table}")
+        found = landing.validate_report_records(raw, specs)
+        failures = found if failures is None else failures.unionByName(found)
+    failures.write.mode("overwrite").parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/rejected")
 
 
 # --- Report extraction ---------------------------------------------------------
