@@ -31,6 +31,10 @@ def test_two_nights_match_a_full_build(spark, data_dir, tmp_path):
          S.stg_crm_customers(read_raw(spark, full, "raw_crm_customers").filter(cutoff)))
     same(nightly.stored_state(spark, warehouse, "ecom_order_items"),
          S.stg_ecom_order_items(read_raw(spark, full, "raw_ecom_order_items").filter(cutoff)))
+    from tidemark.operators import customers as C
+    same(nightly.engagement_from_state(spark.read.parquet(
+        nightly.newest_complete(spark, f"{warehouse}/state/campaign_responses", "run="))),
+         C.campaign_response_agg(read_raw(spark, full, "raw_crm_campaign_responses").filter(cutoff)))
     raw = read_raw(spark, full, "raw_crm_customers")
     hist = None
     for t in (FIRST, SECOND):

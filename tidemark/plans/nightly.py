@@ -5,7 +5,8 @@ A warehouse folder persists across nights. Each run, tagged by its run time:
 1. updates the stored current state of customers, orders and order lines
    from only the raw rows landed since the state's newest load (a filter on
    ``loaded_at`` that reaches the Parquet scan), instead of re-ranking every
-   version ever landed;
+   version ever landed, and adds the responses landed since the last run to
+   per (customer, campaign) engagement counts;
 2. rebuilds the customer profile, campaign return and channel rollup, and
    loads new days into the daily ad fact past its high-water mark;
 3. applies one snapshot run to the stored customer history;
@@ -64,6 +65,44 @@ def refresh_current_state(spark: SparkSession, read_since, versions, key: str,
     return spark.read.parquet(path)
 
 
+def refresh_engagement_state(spark: SparkSession, read_window, root: str, tag: str,
+                             run_time: str) -> DataFrame:
+    """Per (customer, campaign) response counts and latest response, kept incrementally.
+
+    Counts include every landed row, repeated deliveries too, so each landed
+    row must be counted exactly once: a run takes only the rows loaded in
+    ``[previous run time, this run time)`` (``read_window(start, end)``) and
+    adds their per-pair counts to the stored state. This relies on the landing
+    sink committing a batch before the next run starts, which holds for the
+    file sink when runs are spaced further apart than a micro-batch.
+    """
+    previous_path = newest_complete(spark, root, RUN, before=tag)
+    start = None
+    if previous_path is not None:
+        previous = spark.read.parquet(previous_path)
+        start = previous.agg(F.max("through")).first()[0]
+    fresh = (customers.response_rows(read_window(start, run_time))
+             .groupBy("customer_id", "campaign_id")
+             .agg(F.count(F.lit(1)).alias("responses"),
+                  F.max("responded_at").alias("last_response")))
+    if previous_path is not None:
+        fresh = (previous.select("customer_id", "campaign_id", "responses", "last_response")
+                 .unionByName(fresh)
+                 .groupBy("customer_id", "campaign_id")
+                 .agg(F.sum("responses").alias("responses"),
+                      F.max("last_response").alias("last_response")))
+    state = fresh.withColumn("through", F.lit(run_time).cast("timestamp_ntz"))
+    return _store(state, f"{root}/{RUN}{tag}")
+
+
+def engagement_from_state(state: DataFrame) -> DataFrame:
+    """Per-customer response count, distinct campaigns and latest response."""
+    return state.groupBy("customer_id").agg(
+        F.sum("responses").cast("bigint").alias("campaign_responses"),
+        F.count("campaign_id").alias("campaigns_engaged"),
+        F.max("last_response").alias("last_campaign_response"))
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -101,7 +140,14 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
     completed = staging.completed_orders(state["ecom_orders"].select(*staging.ORDER_COLUMNS))
     items = state["ecom_order_items"].select(*staging.ORDER_ITEM_COLUMNS)
     summary = customers.customer_order_summary(completed, customers.order_items_agg(items))
-    responses = customers.campaign_response_agg(landed("raw_crm_campaign_responses"))
+    def response_window(start, end) -> DataFrame:
+        return landed("raw_crm_campaign_responses", start).filter(
+            F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
+
+    engagement = refresh_engagement_state(spark, response_window,
+                                          f"{warehouse}/state/campaign_responses", tag,
+                                          run_time)
+    responses = engagement_from_state(engagement)
     marts = {"customer_360": _store(customers.customer_360(crm, summary, responses, as_of),
                                     f"{warehouse}/customer_360/{RUN}{tag}")}
 
