@@ -32,6 +32,11 @@ def test_two_nights_match_a_full_build(spark, data_dir, tmp_path):
     same(nightly.stored_state(spark, warehouse, "ecom_order_items"),
          S.stg_ecom_order_items(read_raw(spark, full, "raw_ecom_order_items").filter(cutoff)))
     from tidemark.operators import customers as C
+    orders_raw = read_raw(spark, full, "raw_ecom_orders").filter(cutoff)
+    items_raw = read_raw(spark, full, "raw_ecom_order_items").filter(cutoff)
+    full_summary = C.customer_order_summary(S.completed_orders(S.stg_ecom_orders(orders_raw)),
+                                            C.order_items_agg(S.stg_ecom_order_items(items_raw)))
+    same(nightly.stored_summary(spark, warehouse), full_summary)
     same(nightly.engagement_from_state(spark.read.parquet(
         nightly.newest_complete(spark, f"{warehouse}/state/campaign_responses", "run="))),
          C.campaign_response_agg(read_raw(spark, full, "raw_crm_campaign_responses").filter(cutoff)))

@@ -7,8 +7,9 @@ A warehouse folder persists across nights. Each run, tagged by its run time:
    ``loaded_at`` that reaches the Parquet scan), instead of re-ranking every
    version ever landed, and adds the responses landed since the last run to
    per (customer, campaign) engagement counts;
-2. rebuilds the customer profile, campaign return and channel rollup, and
-   loads new days into the daily ad fact past its high-water mark;
+2. recomputes the order summary only for emails whose orders or lines
+   changed, rebuilds the customer profile, campaign return and channel rollup,
+   and loads new days into the daily ad fact past its high-water mark;
 3. applies one snapshot run to the stored customer history;
 4. runs every data test over the stored marts.
 
@@ -19,6 +20,8 @@ state untouched and rerunning the same tag reproduces it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +48,19 @@ def run_tag(run_time: str) -> str:
     return run_time.replace("-", "").replace(":", "").replace(" ", "T")
 
 
+@dataclass
+class Refreshed:
+    """A refreshed current-state table, the state before it, and the changed keys.
+
+    ``before`` and ``changed`` are None on a first run (everything is new).
+    """
+    now: DataFrame
+    before: DataFrame | None
+    changed: DataFrame | None
+
+
 def refresh_current_state(spark: SparkSession, read_since, versions, key: str,
-                          root: str, tag: str) -> DataFrame:
+                          root: str, tag: str) -> Refreshed:
     """Merge newly landed versions into the stored newest-version-per-key table.
 
     ``read_since(mark)`` returns the raw rows loaded at or after ``mark``
@@ -54,15 +68,53 @@ def refresh_current_state(spark: SparkSession, read_since, versions, key: str,
     state.
     """
     previous_path = newest_complete(spark, root, RUN, before=tag)
-    if previous_path is None:
-        rows = versions(read_since(None))
-    else:
-        previous = spark.read.parquet(previous_path)
-        mark = previous.agg(F.max("loaded_at")).first()[0]
-        rows = previous.unionByName(versions(read_since(mark)))
     path = f"{root}/{RUN}{tag}"
-    latest_per_key(rows, [key]).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if previous_path is None:
+        latest_per_key(versions(read_since(None)), [key]).write.mode("overwrite").parquet(path)
+        return Refreshed(spark.read.parquet(path), None, None)
+    previous = spark.read.parquet(previous_path)
+    mark = previous.agg(F.max("loaded_at")).first()[0]
+    fresh = versions(read_since(mark))
+    latest_per_key(previous.unionByName(fresh), [key]).write.mode("overwrite").parquet(path)
+    return Refreshed(spark.read.parquet(path), previous, fresh.select(key).distinct())
+
+
+def refresh_order_summary(spark: SparkSession, orders: Refreshed, items: Refreshed,
+                          root: str, tag: str) -> DataFrame:
+    """The per-email order summary, recomputed only for emails whose orders changed.
+
+    An email's summary depends on its completed orders and their lines, so
+    only emails of orders that changed, or whose lines changed, since the last
+    run (their old and their new email) are recomputed; every other email's
+    row is kept from the stored summary.
+    """
+    order_cols = staging.ORDER_COLUMNS
+    completed = staging.completed_orders(orders.now.select(*order_cols))
+    lines = items.now.select(*staging.ORDER_ITEM_COLUMNS)
+    previous_path = newest_complete(spark, root, RUN, before=tag)
+    if previous_path is None or orders.changed is None or items.changed is None:
+        summary = customers.customer_order_summary(completed, customers.order_items_agg(lines))
+        return _store(summary, f"{root}/{RUN}{tag}")
+    item_sides = [items.now]
+    if items.before is not None:
+        item_sides.append(items.before)
+    touched = orders.changed.select("order_id")
+    for side in item_sides:
+        touched = touched.unionByName(
+            side.join(items.changed, "order_item_id", "left_semi").select("order_id"))
+    order_sides = orders.now.select("order_id", "customer_email")
+    if orders.before is not None:
+        order_sides = order_sides.unionByName(orders.before.select("order_id", "customer_email"))
+    affected = (order_sides.join(touched.distinct(), "order_id", "left_semi")
+                .select("customer_email").distinct())
+    same_email = completed["customer_email"].eqNullSafe(affected["customer_email"])
+    redo_orders = completed.join(affected, same_email, "left_semi")
+    redo_lines = lines.join(redo_orders.select("order_id"), "order_id", "left_semi")
+    redone = customers.customer_order_summary(redo_orders, customers.order_items_agg(redo_lines))
+    stored = spark.read.parquet(previous_path)
+    kept = stored.join(affected, stored["customer_email"].eqNullSafe(affected["customer_email"]),
+                       "left_anti")
+    return _store(kept.unionByName(redone.select(*stored.columns)), f"{root}/{RUN}{tag}")
 
 
 def refresh_engagement_state(spark: SparkSession, read_window, root: str, tag: str,
@@ -129,17 +181,18 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
                 rows = rows.filter(F.col("loaded_at") >= F.lit(since))
         return rows.filter(F.col("loaded_at") < cutoff)
 
-    state = {}
+    refreshed = {}
     for name, (raw_name, versions, key, columns) in CURRENT_STATE.items():
-        current = refresh_current_state(spark, lambda since, t=raw_name: landed(t, since),
-                                        versions, key, f"{warehouse}/state/{name}", tag)
-        state[name] = current
-        current.select(*columns).createOrReplaceTempView(f"stg_{name}")
+        refreshed[name] = refresh_current_state(
+            spark, lambda since, t=raw_name: landed(t, since), versions, key,
+            f"{warehouse}/state/{name}", tag)
+        refreshed[name].now.select(*columns).createOrReplaceTempView(f"stg_{name}")
+    state = {name: r.now for name, r in refreshed.items()}
 
     crm = state["crm_customers"].select(*staging.CUSTOMER_COLUMNS)
-    completed = staging.completed_orders(state["ecom_orders"].select(*staging.ORDER_COLUMNS))
-    items = state["ecom_order_items"].select(*staging.ORDER_ITEM_COLUMNS)
-    summary = customers.customer_order_summary(completed, customers.order_items_agg(items))
+    summary = refresh_order_summary(spark, refreshed["ecom_orders"],
+                                    refreshed["ecom_order_items"],
+                                    f"{warehouse}/customer_order_summary", tag)
     def response_window(start, end) -> DataFrame:
         return landed("raw_crm_campaign_responses", start).filter(
             F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
@@ -181,6 +234,11 @@ def stored_history(spark: SparkSession, warehouse: str) -> DataFrame:
         newest_complete(spark, f"{warehouse}/crm_customer_history", RUN))
 
 
+def stored_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The newest stored per-email order summary."""
+    return spark.read.parquet(newest_complete(spark, f"{warehouse}/customer_order_summary", RUN))
+
+
 def stored_state(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """The newest stored current state of a change table, as its staging view."""
     columns = CURRENT_STATE[name][3]
