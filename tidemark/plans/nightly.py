@@ -21,6 +21,7 @@ state untouched and rerunning the same tag reproduces it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,12 +163,15 @@ def _store(df: DataFrame, path: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
                     run_time: str = "2024-07-01 00:00:00", as_of: str = "2024-07-01",
-                    lookback_days: int = 0, layout: str = "tables") -> DataFrame:
+                    lookback_days: int = 0, layout: str = "tables",
+                    load_margin_days: int = 7) -> DataFrame:
     """One nightly run over the raw tables in ``base``; returns the data test results.
 
     ``layout`` "tables" reads ``<base>/<table>.parquet``; "landed" reads a
     landing folder written by ``tidemark.streaming.jobs.land_messages``, where
-    reads of recent loads prune whole load-date folders.
+    reads of recent loads prune whole load-date folders. The daily ad load
+    reads report rows loaded from ``load_margin_days`` before the days it
+    admits; a row dated further past its own load would be missed.
     """
     tag = run_tag(run_time)
     cutoff = F.lit(run_time).cast("timestamp_ntz")
@@ -193,6 +197,7 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
     summary = refresh_order_summary(spark, refreshed["ecom_orders"],
                                     refreshed["ecom_order_items"],
                                     f"{warehouse}/customer_order_summary", tag)
+
     def response_window(start, end) -> DataFrame:
         return landed("raw_crm_campaign_responses", start).filter(
             F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
@@ -205,8 +210,14 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
                                     f"{warehouse}/customer_360/{RUN}{tag}")}
 
     daily_path = f"{warehouse}/ad_performance_daily"
-    unified = ads.unify(staging.stg_google_ads(landed("raw_google_ads")),
-                        staging.stg_fb_ads(landed("raw_fb_ads")), with_ratios=False)
+    # A report row is fetched around or after its own day, so rows for days past
+    # the mark were loaded after it; reading from load_margin_days before the
+    # admitted days keeps older report rows out of the scan.
+    mark = incremental.high_water_mark(spark, daily_path)
+    since = None if mark is None else datetime.combine(
+        mark - timedelta(days=lookback_days + load_margin_days), time.min)
+    unified = ads.unify(staging.stg_google_ads(landed("raw_google_ads", since)),
+                        staging.stg_fb_ads(landed("raw_fb_ads", since)), with_ratios=False)
     incremental.incremental_daily_load(spark, daily_path, unified,
                                        f"{warehouse}/staging/{RUN}{tag}", lookback_days)
     marts["ad_performance_daily"] = incremental.read_daily(spark, daily_path)
