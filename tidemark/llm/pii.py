@@ -38,7 +38,7 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 WINDOW = 96
-BATCH = 4096
+BATCH = 2048
 
 
 def _digits(text: str) -> str:
@@ -104,13 +104,13 @@ def training_windows(texts: Iterable[str], length: int = 64, seed: int = 0) -> t
                 at = mark
                 first = max(0, mark - rng.randrange(length))
                 windows.append(_classes(text[first:first + length], length))
-                tags.append(np.pad(label[first:first + length], (0, length - len(label[first:first + length]))))
-    return np.array(windows).reshape(-1, length), np.array(tags, np.int64).reshape(-1, length)
+                tags.append(np.pad(label[first:first + length], (0, length - len(label[first:first + length]))).astype(np.int8))
+    return np.array(windows, np.uint8).reshape(-1, length), np.array(tags, np.int8).reshape(-1, length)
 
 
 def _classes(text: str, length: int) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return char_classes(np.pad(codes, (0, max(0, length - len(codes)))))
+    return char_classes(np.pad(codes, (0, max(0, length - len(codes))))).astype(np.uint8)
 
 
 def _runs(tags: np.ndarray, margin: np.ndarray) -> Iterable[tuple[int, int, int, int, float]]:
@@ -158,8 +158,8 @@ class Finder:
             return cls(None, 0.0)
         tagger = Tagger(len(KINDS)).fit(windows, gold, steps)
         wrong = [0.0]
-        for at in range(0, len(windows), BATCH):
-            for row, _, start, end, score in _runs(*tagger.decode(windows[at:at + BATCH])):
+        for at in range(0, len(windows), 512):
+            for row, _, start, end, score in _runs(*tagger.decode(windows[at:at + 512])):
                 if not gold[at + row, start:end].any():
                     wrong.append(score)
         return cls(tagger, max(wrong))
@@ -209,15 +209,18 @@ class Finder:
         return results
 
 
-def fit_finder(docs: DataFrame, sample_docs: int = 2000, sample_chars: int = 20_000) -> Finder:
-    """Train on the first ``sample_chars`` characters of at most ``sample_docs`` texts.
+def fit_finder(docs: DataFrame, sample_docs: int = 500, sample_chars: int = 10_000) -> Finder:
+    """Train on the first ``sample_chars`` characters of about ``sample_docs`` texts.
 
     Only texts with a digit next to another sign of personal data are of use; of
     these the ones with the lowest hashes are taken, so that the sample is stable.
     """
-    rows = (docs.select("text").where(F.col("text").rlike(r"@|\+[0-9]|[0-9][ .-][0-9]"))
-            .orderBy(F.xxhash64("text")).limit(sample_docs).select(F.substring("text", 1, sample_chars)).collect())
-    return Finder.fit([r[0] for r in rows])
+    useful = docs.where(F.col("text").rlike(r"@|\+[0-9]|[0-9][ .-][0-9]")).select(F.xxhash64("text").alias("h"), "text")
+    # Hashes are chosen first: only they, not texts, come from every task.
+    chosen = useful.select("h").distinct().orderBy("h").limit(sample_docs)
+    rows = useful.join(F.broadcast(chosen), "h").dropDuplicates(["h"]) \
+        .orderBy("h").select(F.substring("text", 1, sample_chars))
+    return Finder.fit([r[0] for r in rows.toLocalIterator()])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
