@@ -16,6 +16,7 @@ from tidemark.llm import (
     lm_scoring,
     pii,
     quality,
+    repeats,
     simhash,
 )
 
@@ -102,3 +103,9 @@ def chat_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts each document's words."""
     return lm_scoring.score_documents(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document 200-byte strings cover that occur again, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
