@@ -22,6 +22,7 @@ whole. Rows with equal texts are copies of each other, also if they repeat an id
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,14 +119,15 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("text_id").to_pylist()
-            rows = [(anchor, xxhash.xxh3_128_digest(text[a:a + size]), name, a, size)
-                    for name, text in zip(names, utf8_texts(batch), strict=True)
-                    for anchor, a, size in text_regions(text, length)]
+            # Copies of a text are sent once a batch, with their number.
+            copies, texts = Counter(names), dict(zip(names, utf8_texts(batch), strict=True))
+            rows = [(anchor, xxhash.xxh3_128_digest(text[a:a + size]), name, a, size, copies[name])
+                    for name, text in texts.items() for anchor, a, size in text_regions(text, length)]
             for k in range(0, len(rows), 100_000):
                 anchor, *rest = zip(*rows[k:k + 100_000], strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array(anchor, np.uint64).view(np.int64)), *map(pa.array, rest)],
-                    names=["anchor", "region", "text_id", "start", "size"])
+                    names=["anchor", "region", "text_id", "start", "size", "copies"])
 
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [b for b in batches if b.num_rows]
@@ -135,7 +137,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         region = table["region"].combine_chunks().dictionary_encode().indices.to_numpy()
         anchor = table["anchor"].to_numpy()
         _, first = np.unique(region, return_index=True)
-        repeated = np.bincount(region)[region] > 1
+        repeated = np.bincount(region, table["copies"].to_numpy())[region] > 1
         # How many different regions lie around each region's anchor.
         _, which, kinds = np.unique(anchor[first], return_inverse=True, return_counts=True)
         open_rows = first[kinds[which] > 1]
@@ -143,7 +145,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             part = table.select(["anchor", "text_id", "start", "size"]).take(pa.array(rows))
             yield from part.append_column("open", pa.array(np.full(len(rows), is_open))).to_batches(100_000)
 
-    regions = docs.mapInArrow(cut, "anchor bigint, region binary, text_id binary, start bigint, size bigint")
+    regions = docs.mapInArrow(cut, "anchor bigint, region binary, text_id binary, start bigint, size bigint, copies bigint")
     sorted_out = stored(regions.repartition("anchor").mapInArrow(
         sort_out, "anchor bigint, text_id binary, start bigint, size bigint, open boolean"),
         run_dir(docs.sparkSession, "repeated-regions"))
