@@ -86,3 +86,15 @@ def test_day_by_day_loads_equal_a_full_build_for_in_order_input(spark, tmp_path)
     full = A.daily_rollup(all_rows).select(*A.DAILY_COLUMNS)
     assert sorted(map(tuple, I.read_daily(spark, target).collect()), key=str) == \
         sorted(map(tuple, full.collect()), key=str)
+
+
+def test_a_full_build_removes_old_days_and_a_failed_write_changes_nothing(spark, tmp_path):
+    target = str(tmp_path / "daily")
+    I.write_daily(A.daily_rollup(unified(spark, [(google_row(f"2024-01-{d:02d}"), 0, d, "2024-01-11 00:00:00")
+                                                 for d in range(1, 4)])), target)
+    one = A.daily_rollup(unified(spark, [(google_row("2024-01-02"), 0, 9, "2024-01-11 00:00:00")]))
+    # Files of a version whose list of days was never written, as after a crash.
+    one.select(*A.DAILY_COLUMNS).write.partitionBy("ad_date").parquet(f"{target}/version=000001")
+    assert I.read_daily(spark, target).count() == 3
+    I.write_daily(one, target)
+    assert [str(r.ad_date) for r in I.read_daily(spark, target).collect()] == ["2024-01-02"]

@@ -47,12 +47,9 @@ def test_two_nights_match_a_full_build(spark, data_dir, tmp_path):
         return A.unify(S.stg_google_ads(read_raw(spark, full, "raw_google_ads").filter(rows_filter)),
                        S.stg_fb_ads(read_raw(spark, full, "raw_fb_ads").filter(rows_filter)),
                        with_ratios=False)
-    first_cut = F.col("loaded_at") < F.lit(FIRST).cast("timestamp_ntz")
-    target = A.daily_rollup(unified(first_cut)).select(*A.DAILY_COLUMNS)
-    mark = target.agg(F.max("ad_date")).first()[0]
-    added = A.daily_rollup(unified(cutoff).filter(F.col("ad_date") > F.lit(mark)))
+    # Late and restated report rows reach the days that were stored before.
     same(read_daily(spark, f"{warehouse}/ad_performance_daily"),
-         target.unionByName(added.select(*A.DAILY_COLUMNS)))
+         A.daily_rollup(unified(cutoff)).select(*A.DAILY_COLUMNS))
     raw = read_raw(spark, full, "raw_crm_customers")
     hist = None
     for t in (FIRST, SECOND):

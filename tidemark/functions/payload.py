@@ -58,6 +58,12 @@ def json_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(value(v, name))
 
 
+def iso_date(s: Column) -> Column:
+    """'YYYY-MM-DD' text as a date; anything else NULL."""
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+                  F.try_to_timestamp(s, F.lit("yyyy-MM-dd")).cast("date"))
+
+
 def date_from_text(s: Column) -> Column:
     """'YYYY-MM-DD' or 'yyyyMMdd' text as a date; anything else NULL."""
     return (F.when(s.rlike(r"^[0-9]{8}$"),
@@ -84,7 +90,8 @@ def as_long(s: Column) -> Column:
 
 
 def as_double(s: Column) -> Column:
-    return s.try_cast("double")
+    """Text as a double; a type suffix, as in '1d', isn't part of a number."""
+    return F.when(~s.rlike("[dDfF]$"), s.try_cast("double"))
 
 
 def as_decimal(s: Column, precision: int, scale: int) -> Column:
@@ -100,8 +107,8 @@ def as_timestamp(s: Column) -> Column:
 
 
 def as_date(v: Column) -> Column:
-    """A variant date: 'YYYY-MM-DD' or 'yyyyMMdd' text, or an integer count of days."""
+    """A variant date: 'YYYY-MM-DD' or 'yyyyMMdd' text, or an integer count of days; anything else NULL."""
     kind = F.schema_of_variant(v)
     return (F.when(kind == F.lit("STRING"), date_from_text(F.try_variant_get(v, "$", "string")))
-            .otherwise(F.date_add(F.lit(EPOCH_DATE).cast("date"),
-                                  F.try_variant_get(v, "$", "int"))))
+            .when(kind == F.lit("BIGINT"), F.date_add(F.lit(EPOCH_DATE).cast("date"),
+                                                      F.try_variant_get(v, "$", "int"))))

@@ -131,6 +131,8 @@ def roi_metrics(totals: DataFrame) -> DataFrame:
     """Ratios and tier from campaign totals (shared by batch and streaming)."""
     c = F.col
     spend, value = c("total_spend"), c("total_conversion_value")
+    # Fewer whole digits leave a quotient by a long count over ten decimal places.
+    money = spend.try_cast("decimal(26,2)")
     days = (F.datediff(c("campaign_end"), c("campaign_start")) + 1).cast("int")
     return totals.select(
         "campaign_name", "platform", "campaign_start", "campaign_end",
@@ -139,9 +141,9 @@ def roi_metrics(totals: DataFrame) -> DataFrame:
         "total_conversion_value",
         guarded_ratio(value - spend, spend, 2, 100).alias("roi_pct"),
         guarded_ratio(value, spend, 2).alias("roas"),
-        guarded_ratio(spend, c("total_conversions"), 2).alias("cost_per_acquisition"),
-        guarded_ratio(spend, c("total_clicks"), 2).alias("cost_per_click"),
-        guarded_ratio(spend, days, 2).alias("daily_spend"),
+        guarded_ratio(money, c("total_conversions"), 2).alias("cost_per_acquisition"),
+        guarded_ratio(money, c("total_clicks"), 2).alias("cost_per_click"),
+        guarded_ratio(money, days, 2).alias("daily_spend"),
         performance_tier(value, spend).alias("performance_tier"),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.metrics import channel_group, guarded_ratio
@@ -58,3 +58,25 @@ def marketing_attribution_deduped(raw_sessions: DataFrame) -> DataFrame:
     """The same rollup counting each report row once, from its newest landed copy."""
     latest = latest_report_rows(raw_sessions, GA_NATURAL_KEY)
     return channel_metrics(channel_aggregates(stg_ga_sessions(latest)))
+
+
+def channel_revenue_attribution(completed: DataFrame, attribution: DataFrame) -> DataFrame:
+    """Per day: orders and revenue of each shop channel, and sessions of each channel group.
+
+    ``conversion_share`` is a channel's part of the day's conversions on its own
+    side. Both sides are summed to one row a day and channel before the window.
+    """
+    zero = F.lit(0).cast("bigint")
+    shop = completed.groupBy(F.col("order_date").alias("day"), "channel").agg(
+        F.count(F.lit(1)).alias("conversions"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue")).select(
+        "day", F.lit("shop_channel").alias("channel_kind"), "channel",
+        F.lit(None).cast("bigint").alias("sessions"), "conversions", "revenue")
+    groups = attribution.groupBy(F.col("session_date").alias("day"), F.col("channel_group").alias("channel")).agg(
+        F.coalesce(F.sum("sessions"), zero).alias("sessions"),
+        F.coalesce(F.sum("conversions"), zero).alias("conversions")).select(
+        "day", F.lit("channel_group").alias("channel_kind"), "channel", "sessions", "conversions",
+        F.lit(None).cast("decimal(22,2)").alias("revenue"))
+    total = F.sum("conversions").over(Window.partitionBy("day", "channel_kind"))
+    return shop.unionByName(groups).withColumn("conversion_share", F.when(
+        total > 0, F.col("conversions").cast("double") / total).otherwise(F.lit(0.0)))

@@ -37,13 +37,21 @@ def order_items_agg(items: DataFrame) -> DataFrame:
     )
 
 
-def response_rows(raw_responses: DataFrame) -> DataFrame:
-    """Typed campaign response rows: all landed rows, repeats and deletes included."""
+def simple_lower(text: Column) -> Column:
+    """Lower case, one character for each: unlike ``lower``, also for final sigma and dotted I."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
+def response_rows(raw_responses: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Typed campaign response rows: all landed rows, repeats and deletes included.
+
+    ``keep`` names raw columns that stay beside the typed ones.
+    """
     j = F.col("j")
     return raw_responses.select(
-        P.read_fields("record_value", ["customer_id", "campaign_id", "responded_at"]).alias("j")
+        P.read_fields("record_value", ["customer_id", "campaign_id", "responded_at"]).alias("j"), *keep
     ).select(j["customer_id"].alias("customer_id"), j["campaign_id"].alias("campaign_id"),
-             P.as_timestamp(j["responded_at"]).alias("responded_at"))
+             P.as_timestamp(j["responded_at"]).alias("responded_at"), *keep)
 
 
 def campaign_response_agg(raw_responses: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def customer_order_summary(completed: DataFrame, items_agg: DataFrame,
     """
     orders = completed
     if normalize_email:
-        orders = orders.withColumn("customer_email", F.lower("customer_email"))
+        orders = orders.withColumn("customer_email", simple_lower(F.col("customer_email")))
     joined = orders.join(items_agg, "order_id", "left")
     summary = joined.groupBy("customer_email").agg(
         F.count("order_id").alias("total_orders"),
@@ -121,13 +129,13 @@ def customer_360(customers: DataFrame, summary: DataFrame, responses_agg: DataFr
     the summary was built with lower-cased emails.
     """
     day = F.lit(as_of).cast("date")
-    summary_email = F.col("customer_email") if summary_is_lowercase else F.lower("customer_email")
+    summary_email = F.col("customer_email") if summary_is_lowercase else simple_lower(F.col("customer_email"))
     s = summary.select(summary_email.alias("_email_key"), *SUMMARY_COLUMNS[1:])
     # Engagement joins first: both sides are already partitioned by
     # customer_id (newest-version window, per-customer aggregate), so that
     # join needs no shuffle; only the email match re-partitions.
     c = (customers.join(responses_agg, "customer_id", "left")
-         .withColumn("_email_key", F.lower("email")))
+         .withColumn("_email_key", simple_lower(F.col("email"))))
     joined = c.join(s, "_email_key", "left")
     orders = F.coalesce(F.col("total_orders"), F.lit(0))
     revenue = F.coalesce(F.col("lifetime_revenue"), F.lit(0).cast("decimal(22,2)"))
@@ -162,13 +170,13 @@ def unmatched_shop_buyers(completed: DataFrame, customers: DataFrame) -> DataFra
     address is one pre-aggregated row by the time it meets the join.
     """
     buyers = (completed.filter(F.col("customer_email").isNotNull())
-              .groupBy(F.lower("customer_email").alias("email_lower"))
+              .groupBy(simple_lower(F.col("customer_email")).alias("email_lower"))
               .agg(F.count("order_id").alias("orders"),
                    F.sum("total_amount").alias("revenue"),
                    F.min("order_date").alias("first_order_date"),
                    F.max("order_date").alias("last_order_date")))
     # Distinct CRM emails: a shared address is reduced map-side before the join.
-    crm = customers.select(F.lower("email").alias("email_lower")).distinct()
+    crm = customers.select(simple_lower(F.col("email")).alias("email_lower")).distinct()
     return buyers.join(crm, "email_lower", "left_anti").select(
         "email_lower", "orders", F.col("revenue").cast("decimal(22,2)").alias("revenue"),
         "first_order_date", "last_order_date")
@@ -177,17 +185,17 @@ def unmatched_shop_buyers(completed: DataFrame, customers: DataFrame) -> DataFra
 def ambiguous_email_matches(customers: DataFrame, completed: DataFrame) -> DataFrame:
     """CRM customers whose email matches several distinct shop spellings."""
     spellings = (completed.filter(F.col("customer_email").isNotNull())
-                 .groupBy(F.lower("customer_email").alias("_email_key"))
+                 .groupBy(simple_lower(F.col("customer_email")).alias("_email_key"))
                  .agg(F.count_distinct("customer_email").alias("spellings"))
                  .filter(F.col("spellings") > 1))
-    crm = customers.select("customer_id", F.lower("email").alias("_email_key"))
+    crm = customers.select("customer_id", simple_lower(F.col("email")).alias("_email_key"))
     return crm.join(spellings, "_email_key").select("customer_id", "spellings")
 
 
 def approx_distinct_buyers_by_channel(completed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct lower-cased buyers per channel and order month."""
     return (completed.groupBy("channel", F.trunc("order_date", "month").alias("order_month"))
-            .agg(F.approx_count_distinct(F.lower("customer_email"), rsd).alias("buyers_estimate"),
+            .agg(F.approx_count_distinct(simple_lower(F.col("customer_email")), rsd).alias("buyers_estimate"),
                  F.count(F.lit(1)).alias("orders")))
 
 
@@ -201,6 +209,8 @@ def value_tier_breakdown(profile: DataFrame) -> DataFrame:
 def product_revenue_mix(completed: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue, lines and buyers per product over completed orders' current lines.
 
+    ``items`` are the lines to count, without deleted ones.
+
     ``revenue_share`` is the product's share of all line revenue (guarded, 6
     places). The total is one scalar aggregate, so no row is ever gathered into
     a single task; a product on a tenth of all lines is pre-aggregated map-side.
@@ -211,11 +221,11 @@ def product_revenue_mix(completed: DataFrame, items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.count_distinct("order_id").alias("orders"))
-    total = lines.agg(F.sum("line_total")).first()[0]
+    total = lines.agg(F.sum("line_total").cast("decimal(38,2)")).scalar()
     return per_product.select(
         "product_id", F.col("revenue").cast("decimal(22,2)").alias("revenue"), "lines", "units",
         "orders",
-        M.guarded_ratio(F.col("revenue"), F.lit(total).cast("decimal(38,2)"), 6)
+        M.guarded_ratio(F.col("revenue").cast("double"), total.cast("double"), 6)
         .alias("revenue_share"))
 
 
@@ -228,7 +238,7 @@ def retention_cohorts(completed: DataFrame) -> DataFrame:
     """
     orders = (completed.filter(F.col("customer_email").isNotNull()
                                & F.col("order_date").isNotNull())
-              .select(F.lower("customer_email").alias("buyer"),
+              .select(simple_lower(F.col("customer_email")).alias("buyer"),
                       F.trunc("order_date", "month").alias("month"))
               .distinct())
     first = orders.groupBy("buyer").agg(F.min("month").alias("cohort_month"))
@@ -258,12 +268,14 @@ def campaign_response_conversion(raw_responses: DataFrame, customers: DataFrame,
             .select("customer_id", "campaign_id", F.to_date("responded_at").alias("day"))
             .distinct())
     crm = (customers.filter(F.col("email").isNotNull() & F.col("customer_id").isNotNull())
-           .select("customer_id", F.lower("email").alias("email_key")))
-    responses = resp.join(crm, "customer_id").select(
+           .select("customer_id", simple_lower(F.col("email")).alias("email_key")))
+    # Who has no CRM email still responded; their own key keeps them out of every order's time line.
+    responses = resp.join(crm, "customer_id", "left").withColumn(
+        "email_key", F.coalesce("email_key", F.concat(F.lit("\x00"), "customer_id"))).select(
         "email_key", "day", F.lit(0).alias("kind"), "customer_id", "campaign_id",
         F.lit(None).cast("date").alias("order_day"))
     orders = (completed.filter(F.col("customer_email").isNotNull() & F.col("order_date").isNotNull())
-              .select(F.lower("customer_email").alias("email_key"), F.col("order_date").alias("day"))
+              .select(simple_lower(F.col("customer_email")).alias("email_key"), F.col("order_date").alias("day"))
               .distinct()
               .select("email_key", "day", F.lit(1).alias("kind"),
                       F.lit(None).cast("string").alias("customer_id"),

@@ -14,7 +14,7 @@ x as (
   select r.campaign_id, r.customer_id,
          exists (select 1 from o where o.email_key = c.email_key
                  and o.order_date between r.day and r.day + 30) as converted
-  from r join c on r.customer_id = c.customer_id),
+  from r left join c on r.customer_id = c.customer_id),
 p as (select campaign_id, customer_id, max(cast(converted as integer)) as converted
       from x group by campaign_id, customer_id)
 select campaign_id, count(*) as responders, cast(sum(converted) as bigint) as converters,

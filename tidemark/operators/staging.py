@@ -175,7 +175,7 @@ def stg_google_ads(raw: DataFrame) -> DataFrame:
     names = ["date", "campaign_id", "campaign_name", "ad_group_id", "ad_group_name",
              "impressions", "clicks", "cost_micros", "conversions", "conversion_value"]
     return _fields(raw, names, keep=["loaded_at"]).select(
-        P.date_from_text(_f("date")).alias("ad_date"),
+        P.iso_date(_f("date")).alias("ad_date"),
         *[_f(c).alias(c) for c in names[1:5]],
         P.as_long(_f("impressions")).alias("impressions"),
         P.as_long(_f("clicks")).alias("clicks"),
@@ -192,7 +192,7 @@ def stg_fb_ads(raw: DataFrame) -> DataFrame:
     names = ["date", "campaign_id", "campaign_name", "adset_id", "adset_name", "impressions",
              "clicks", "spend", "actions", "action_values", "reach", "frequency"]
     return _fields(raw, names, keep=["loaded_at"]).select(
-        P.date_from_text(_f("date")).alias("ad_date"),
+        P.iso_date(_f("date")).alias("ad_date"),
         *[_f(c).alias(c) for c in names[1:5]],
         P.as_long(_f("impressions")).alias("impressions"),
         P.as_long(_f("clicks")).alias("clicks"),

@@ -2,14 +2,14 @@
 
 A warehouse folder persists across nights. Each run, tagged by its run time:
 
-1. updates the stored current state of customers, orders and order lines
-   from only the raw rows landed since the state's newest load (a filter on
-   ``loaded_at`` that reaches the Parquet scan), instead of re-ranking every
-   version ever landed, and adds the responses landed since the last run to
-   per (customer, campaign) engagement counts;
+1. finds the load dates that have new rows, by their numbers of rows, and
+   updates the stored current state of customers, orders and order lines and
+   the engagement counts from only those, instead of re-ranking every version
+   ever landed;
 2. recomputes the order summary only for emails whose orders or lines
    changed, rebuilds the customer profile, campaign return and channel rollup,
-   and loads new days into the daily ad fact past its high-water mark;
+   and recomputes each day of the daily ad fact that new report rows touch,
+   late and restated ones included;
 3. applies one snapshot run to the stored customer history;
 4. runs every data test over the stored marts.
 
@@ -21,7 +21,7 @@ state untouched and rerunning the same tag reproduces it.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,22 +60,22 @@ class Refreshed:
     changed: DataFrame | None
 
 
-def refresh_current_state(spark: SparkSession, read_since, versions, key: str,
-                          root: str, tag: str) -> Refreshed:
+def refresh_current_state(spark: SparkSession, read_since, changed: list[date] | None, versions,
+                          key: str, root: str, tag: str) -> Refreshed:
     """Merge newly landed versions into the stored newest-version-per-key table.
 
     ``read_since(mark)`` returns the raw rows loaded at or after ``mark``
-    (all rows for ``None``); only those are typed and ranked with the stored
-    state.
+    (all rows for ``None``); only those of ``changed`` load dates are typed and
+    ranked with the stored state.
     """
     previous_path = newest_complete(spark, root, RUN, before=tag)
     path = f"{root}/{RUN}{tag}"
-    if previous_path is None:
+    if previous_path is None or changed is None:
         latest_per_key(versions(read_since(None)), [key]).write.mode("overwrite").parquet(path)
         return Refreshed(spark.read.parquet(path), None, None)
     previous = spark.read.parquet(previous_path)
-    mark = previous.agg(F.max("loaded_at")).first()[0]
-    fresh = versions(read_since(mark))
+    mark = datetime.combine(min(changed), time.min) if changed else None
+    fresh = versions(read_since(mark).where(F.to_date("loaded_at").isin(changed)))
     latest_per_key(previous.unionByName(fresh), [key]).write.mode("overwrite").parquet(path)
     return Refreshed(spark.read.parquet(path), previous, fresh.select(key).distinct())
 
@@ -118,41 +118,70 @@ def refresh_order_summary(spark: SparkSession, orders: Refreshed, items: Refresh
     return _store(kept.unionByName(redone.select(*stored.columns)), f"{root}/{RUN}{tag}")
 
 
-def refresh_engagement_state(spark: SparkSession, read_window, root: str, tag: str,
-                             run_time: str) -> DataFrame:
-    """Per (customer, campaign) response counts and latest response, kept incrementally.
+def changed_load_dates(rows: DataFrame, root: str, tag: str) -> list[date] | None:
+    """The load dates on which rows were added since the last run; None on a first run.
 
-    Counts include every landed row, repeated deliveries too, so each landed
-    row must be counted exactly once: a run takes only the rows loaded in
-    ``[previous run time, this run time)`` (``read_window(start, end)``) and
-    adds their per-pair counts to the stored state. This relies on the landing
-    sink committing a batch before the next run starts, which holds for the
-    file sink when runs are spaced further apart than a micro-batch.
+    Landed tables only grow, so a date has new rows exactly when its number of
+    rows has changed. That also finds a batch that was committed after a run
+    began but carries an earlier stamp.
     """
+    spark = rows.sparkSession
+    previous = newest_complete(spark, root, RUN, before=tag)
+    now = _store(rows.groupBy(F.to_date("loaded_at").alias("load_date")).agg(F.count("*").alias("n")),
+                 f"{root}/{RUN}{tag}")
+    if previous is None:
+        return None
+    before = spark.read.parquet(previous).withColumnRenamed("n", "was")
+    changed = now.join(before, "load_date", "left").where("was is null or n != was")
+    return [r.load_date for r in changed.collect()]
+
+
+def refresh_engagement_state(spark: SparkSession, rows: DataFrame, changed: list[date] | None,
+                             root: str, tag: str) -> DataFrame:
+    """Response counts and latest response per load date, customer and campaign.
+
+    Counts include every landed row, repeated deliveries too. Load dates with
+    new rows are counted afresh; the other ones keep their stored counts.
+    """
+    load_date = F.to_date("loaded_at")
     previous_path = newest_complete(spark, root, RUN, before=tag)
-    start = None
-    if previous_path is not None:
-        previous = spark.read.parquet(previous_path)
-        start = previous.agg(F.max("through")).first()[0]
-    fresh = (customers.response_rows(read_window(start, run_time))
-             .groupBy("customer_id", "campaign_id")
+    if changed is not None and previous_path is not None:
+        rows = rows.where(load_date.isin(changed))
+    fresh = (customers.response_rows(rows, keep=["loaded_at"])
+             .groupBy(load_date.alias("load_date"), "customer_id", "campaign_id")
              .agg(F.count(F.lit(1)).alias("responses"),
                   F.max("responded_at").alias("last_response")))
-    if previous_path is not None:
-        fresh = (previous.select("customer_id", "campaign_id", "responses", "last_response")
-                 .unionByName(fresh)
-                 .groupBy("customer_id", "campaign_id")
-                 .agg(F.sum("responses").alias("responses"),
-                      F.max("last_response").alias("last_response")))
-    state = fresh.withColumn("through", F.lit(run_time).cast("timestamp_ntz"))
-    return _store(state, f"{root}/{RUN}{tag}")
+    if changed is not None and previous_path is not None:
+        fresh = spark.read.parquet(previous_path).where(~F.col("load_date").isin(changed)).unionByName(fresh)
+    return _store(fresh, f"{root}/{RUN}{tag}")
+
+
+def refresh_daily_fact(spark: SparkSession, path: str, google: DataFrame, fb: DataFrame,
+                       root: str, tag: str) -> None:
+    """Recompute every day of the stored daily fact for which report rows have landed."""
+    changed = [changed_load_dates(rows, f"{root}/{name}", tag)
+               for name, rows in (("google_ads", google), ("fb_ads", fb))]
+
+    def unified(google: DataFrame, fb: DataFrame) -> DataFrame:
+        return ads.unify(staging.stg_google_ads(google), staging.stg_fb_ads(fb), with_ratios=False)
+
+    if None in changed:
+        incremental.write_daily(ads.daily_rollup(unified(google, fb)), path)
+        return
+    fresh = [rows.where(F.to_date("loaded_at").isin(dates)) for rows, dates in zip((google, fb), changed, strict=True)]
+    days = incremental.day_folders(unified(*fresh))
+    dated = [d.removeprefix(incremental.DAY) for d in days if d != incremental.NO_DAY]
+    touched = F.col("ad_date").isin([date.fromisoformat(d) for d in dated])
+    if incremental.NO_DAY in days:
+        touched = touched | F.col("ad_date").isNull()
+    incremental.replace_days(spark, path, ads.daily_rollup(unified(google, fb).where(touched)), days)
 
 
 def engagement_from_state(state: DataFrame) -> DataFrame:
     """Per-customer response count, distinct campaigns and latest response."""
     return state.groupBy("customer_id").agg(
         F.sum("responses").cast("bigint").alias("campaign_responses"),
-        F.count("campaign_id").alias("campaigns_engaged"),
+        F.count_distinct("campaign_id").alias("campaigns_engaged"),
         F.max("last_response").alias("last_campaign_response"))
 
 
@@ -163,15 +192,12 @@ def _store(df: DataFrame, path: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
                     run_time: str = "2024-07-01 00:00:00", as_of: str = "2024-07-01",
-                    lookback_days: int = 0, layout: str = "tables",
-                    load_margin_days: int = 7) -> DataFrame:
+                    layout: str = "tables") -> DataFrame:
     """One nightly run over the raw tables in ``base``; returns the data test results.
 
     ``layout`` "tables" reads ``<base>/<table>.parquet``; "landed" reads a
     landing folder written by ``tidemark.streaming.jobs.land_messages``, where
-    reads of recent loads prune whole load-date folders. The daily ad load
-    reads report rows loaded from ``load_margin_days`` before the days it
-    admits; a row dated further past its own load would be missed.
+    reads of recent loads prune whole load-date folders.
     """
     tag = run_tag(run_time)
     cutoff = F.lit(run_time).cast("timestamp_ntz")
@@ -188,8 +214,9 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
     refreshed = {}
     for name, (raw_name, versions, key, columns) in CURRENT_STATE.items():
         refreshed[name] = refresh_current_state(
-            spark, lambda since, t=raw_name: landed(t, since), versions, key,
-            f"{warehouse}/state/{name}", tag)
+            spark, lambda since, t=raw_name: landed(t, since),
+            changed_load_dates(landed(raw_name), f"{warehouse}/loads/{name}", tag),
+            versions, key, f"{warehouse}/state/{name}", tag)
         refreshed[name].now.select(*columns).createOrReplaceTempView(f"stg_{name}")
     state = {name: r.now for name, r in refreshed.items()}
 
@@ -198,28 +225,17 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
                                     refreshed["ecom_order_items"],
                                     f"{warehouse}/customer_order_summary", tag)
 
-    def response_window(start, end) -> DataFrame:
-        return landed("raw_crm_campaign_responses", start).filter(
-            F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
-
-    engagement = refresh_engagement_state(spark, response_window,
-                                          f"{warehouse}/state/campaign_responses", tag,
-                                          run_time)
+    response_log = landed("raw_crm_campaign_responses")
+    engagement = refresh_engagement_state(
+        spark, response_log, changed_load_dates(response_log, f"{warehouse}/loads/campaign_responses", tag),
+        f"{warehouse}/state/campaign_responses", tag)
     responses = engagement_from_state(engagement)
     marts = {"customer_360": _store(customers.customer_360(crm, summary, responses, as_of),
                                     f"{warehouse}/customer_360/{RUN}{tag}")}
 
     daily_path = f"{warehouse}/ad_performance_daily"
-    # A report row is fetched around or after its own day, so rows for days past
-    # the mark were loaded after it; reading from load_margin_days before the
-    # admitted days keeps older report rows out of the scan.
-    mark = incremental.high_water_mark(spark, daily_path)
-    since = None if mark is None else datetime.combine(
-        mark - timedelta(days=lookback_days + load_margin_days), time.min)
-    unified = ads.unify(staging.stg_google_ads(landed("raw_google_ads", since)),
-                        staging.stg_fb_ads(landed("raw_fb_ads", since)), with_ratios=False)
-    incremental.incremental_daily_load(spark, daily_path, unified,
-                                       f"{warehouse}/staging/{RUN}{tag}", lookback_days)
+    refresh_daily_fact(spark, daily_path, landed("raw_google_ads"), landed("raw_fb_ads"),
+                       f"{warehouse}/loads", tag)
     marts["ad_performance_daily"] = incremental.read_daily(spark, daily_path)
     marts["campaign_roi"] = _store(
         ads.campaign_roi(marts["ad_performance_daily"]).select(*ads.ROI_COLUMNS),

@@ -17,11 +17,19 @@ from tidemark.plans import nightly
 from tidemark.plans.marts import Inputs, build_marts
 from tidemark.session import apply_job_conf
 from tidemark.sources import reports
-from tidemark.sources.avro import (FB_ADS_SCHEMA, GA_SESSION_SCHEMA, GOOGLE_AD_SCHEMA,
-                                   TOPIC_SCHEMAS, field_specs, read_avro, write_avro)
+from tidemark.sources.avro import (
+    FB_ADS_SCHEMA,
+    GA_SESSION_SCHEMA,
+    GOOGLE_AD_SCHEMA,
+    TOPIC_SCHEMAS,
+    field_specs,
+    read_avro,
+    sql_type,
+    write_avro,
+)
 from tidemark.sources.tables import (CHANGE_TABLES, RAW_TABLES, read_api_responses,
                                      read_messages, stream_messages, stream_raw)
-from tidemark.storage import run_dir
+from tidemark.storage import list_dirs, run_dir
 from tidemark.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
@@ -140,10 +148,18 @@ def value_tier_breakdown(spark: SparkSession, base: str) -> DataFrame:
     return customers.value_tier_breakdown(_inputs(spark, base).profile())
 
 
+def channel_revenue_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Order revenue per shop channel and day beside sessions per analytics channel group."""
+    src = _inputs(spark, base)
+    return channels.channel_revenue_attribution(
+        src.completed(), channels.marketing_attribution_deduped(src.raw("raw_ga_sessions")))
+
+
 def product_revenue_mix(spark: SparkSession, base: str) -> DataFrame:
     """Revenue, lines, units and share of revenue per product over completed orders."""
     src = _inputs(spark, base)
-    return customers.product_revenue_mix(src.completed(), src.items())
+    lines = staging.stg_ecom_order_items(src.raw("raw_ecom_order_items"), apply_deletes=True)
+    return customers.product_revenue_mix(src.completed(), lines)
 
 
 def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
@@ -378,32 +394,34 @@ def marketing_extraction_run(spark: SparkSession, base: str, out: str | None = N
     """Flatten saved responses into report records and publish them per topic.
 
     Each topic's records are written as Avro under its record schema, with no
-    key, in one folder per extraction run; a source that fails is reported and
-    skipped without stopping the others. The result is read back from what was
-    published, so the responses are flattened once.
+    key, in one folder per extraction run. A record that lacks a required field
+    can't be written; it is set aside in ``<out>/rejected`` with the fields'
+    names. A source that fails is logged and skipped without stopping the
+    others. The result is read back from what was published.
     """
     apply_job_conf(spark)
     out = out or run_dir(spark, "marketing_extraction_run")
-    published = []
+    result = spark.createDataFrame([], "topic string, run_id bigint, record variant")
     for topic, records in extraction_records(read_api_responses(spark, base)).items():
-        path = f"{out}/avro/topic={topic}"
+        path, schema = f"{out}/avro/topic={topic}", TOPIC_SCHEMAS[topic]
+        names = [f["name"] for f in schema["fields"]]
+        missing = F.array_compact(F.array(*(
+            F.when(F.col(name).try_cast(sql_type(kind)).isNull(), name)
+            for name, kind, required in field_specs(schema) if required)))
+        checked = records.withColumn("missing_fields", missing)
         try:
-            write_avro(records, path, TOPIC_SCHEMAS[topic], partition_by=["run_id"])
+            checked.where(F.size("missing_fields") > 0).write.mode("overwrite").parquet(f"{out}/rejected/topic={topic}")
+            write_avro(checked.where(F.size("missing_fields") == 0), path, schema, partition_by=["run_id"])
         except Exception:
             # One failing source must not stop the others.
             log.exception("publishing %s records failed; other sources continue", topic)
             continue
-        names = [f["name"] for f in TOPIC_SCHEMAS[topic]["fields"]]
-        back = read_avro(spark, path, TOPIC_SCHEMAS[topic])
-        published.append(back.select(
+        if not any(name.startswith("run_id=") for name in list_dirs(spark, path)):
+            continue  # a source without counted responses
+        result = result.unionByName(read_avro(spark, path, schema).select(
             F.lit(topic).alias("topic"), F.col("run_id").cast("bigint").alias("run_id"),
             F.parse_json(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}))
             .alias("record")))
-    if not published:
-        raise RuntimeError("no report source could be published")
-    result = published[0]
-    for df in published[1:]:
-        result = result.unionByName(df)
     return result
 
 

@@ -59,15 +59,30 @@ def extraction_window(as_of: str, days_back: int = 7) -> tuple[str, str]:
 
 
 def counted_responses(responses: DataFrame, source: str) -> DataFrame:
-    """Successful responses of ``source``, newest save per run and page.
+    """Ids of the successful responses of ``source``, newest save per run and page.
 
     Adds ``extracted_at``: the earliest fetch among the run's counted responses.
     """
-    ok = responses.filter((F.col("source") == source) & (F.col("http_status") == 200))
+    ok = (responses.filter((F.col("source") == source) & (F.col("http_status") == 200))
+          .select("response_id", "run_id", "source", "page", "fetched_at"))
     latest = latest_per_key(ok, ["run_id", "source", "page"],
                             order=("fetched_at", "response_id"))
     first_fetch = F.min("fetched_at").over(Window.partitionBy("source", "run_id"))
-    return latest.withColumn("extracted_at", first_fetch)
+    return latest.select("response_id", first_fetch.alias("extracted_at"))
+
+
+def _counted_items(responses: DataFrame, source: str, items: Column) -> DataFrame:
+    """The items (column ``r``) in the bodies of counted responses.
+
+    Bodies are parsed where they are read, so only items are shuffled. The
+    place of an item tells rows of a response that was stored twice apart from
+    equal items in one body.
+    """
+    parsed = (responses.filter((F.col("source") == source) & (F.col("http_status") == 200))
+              .select("response_id", "run_id", "window_start", "window_end",
+                      F.posexplode(items).alias("place", "r")))
+    return (parsed.join(counted_responses(responses, source), "response_id")
+            .dropDuplicates(["response_id", "place"]))
 
 
 def _in_window(day: Column) -> Column:
@@ -80,9 +95,7 @@ def _num(s: Column, sql_type: str) -> Column:
 
 def flatten_ga_report(responses: DataFrame) -> DataFrame:
     """One analytics session record per report row, by dimension and metric position."""
-    rows = (counted_responses(responses, "google_analytics")
-            .select("run_id", "window_start", "window_end", "extracted_at",
-                    F.explode(F.from_json("body", GA_BODY)["rows"]).alias("r")))
+    rows = _counted_items(responses, "google_analytics", F.from_json("body", GA_BODY)["rows"])
 
     def dim(i):
         return F.try_element_at(F.col("r.dimensionValues"), F.lit(i + 1))["value"]
@@ -106,11 +119,9 @@ def flatten_ga_report(responses: DataFrame) -> DataFrame:
 
 def flatten_google_ads_report(responses: DataFrame) -> DataFrame:
     """One search-ads ad-group-day record per result row."""
-    batches = (counted_responses(responses, "google_ads")
-               .select("run_id", "window_start", "window_end", "extracted_at",
-                       F.explode(F.from_json("body", GOOGLE_ADS_BODY)).alias("b")))
-    results = batches.select("run_id", "window_start", "window_end", "extracted_at",
-                             F.explode("b.results").alias("r"))
+    batches = F.from_json("body", GOOGLE_ADS_BODY)
+    found = F.flatten(F.transform(batches, lambda b: F.coalesce(b["results"], F.array())))
+    results = _counted_items(responses, "google_ads", found)
     flat = results.select(
         "run_id", "window_start", "window_end",
         F.col("r.segments.date").alias("date"),
@@ -139,12 +150,10 @@ def action_sum(actions: Column, sql_type: str) -> Column:
 
 def flatten_fb_insights(responses: DataFrame) -> DataFrame:
     """One social-ads ad-set-day record per data row over all pages of a run."""
-    rows = (counted_responses(responses, "facebook_ads")
-            .select("run_id", "window_start", "window_end", "extracted_at",
-                    F.explode(F.from_json("body", FB_BODY)["data"]).alias("d")))
+    rows = _counted_items(responses, "facebook_ads", F.from_json("body", FB_BODY)["data"])
 
     def d(field):
-        return F.col("d." + field)
+        return F.col("r." + field)
 
     flat = rows.select(
         "run_id", "window_start", "window_end",
@@ -184,6 +193,6 @@ def extraction_gaps(responses: DataFrame) -> DataFrame:
     for source, flatten in FLATTENERS.items():
         days = flatten(responses).select(
             F.lit(source).alias("source"), "run_id",
-            date_from_text(F.col("date")).alias("missing_date"))
+            date_from_text(F.col("date")).alias("missing_date")).distinct()
         present = days if present is None else present.unionByName(days)
     return expected.join(present, ["source", "run_id", "missing_date"], "left_anti")

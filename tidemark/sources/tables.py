@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.storage import is_dir
 
@@ -104,17 +105,21 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_raw(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes all waiting files at once, or a stated number."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_raw(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A landed raw table read as a file stream."""
-    return (spark.readStream.schema(RAW_ENVELOPE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+    return (_file_stream(spark, files_per_batch).schema(RAW_ENVELOPE_SCHEMA)
             .parquet(stream_path(spark, table_path(base, name))))
 
 
-def stream_messages(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+def stream_messages(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Broker messages read as a stream with the broker source's columns."""
-    return (spark.readStream.schema(TOPIC_MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+    return (_file_stream(spark, files_per_batch).schema(TOPIC_MESSAGE_SCHEMA)
             .parquet(stream_path(spark, table_path(base, "topic_messages"))))
 
 

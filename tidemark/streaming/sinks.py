@@ -21,6 +21,8 @@ from tidemark.storage import list_dirs, path_exists
 PREFIX = "batch="
 BASE = "base="
 BATCH_COLUMN = "_batch"
+# Batches between two base snapshots, which bounds what a reader has to scan.
+COMPACT_EVERY = 50
 
 
 class KeyedTable:
@@ -43,23 +45,21 @@ class KeyedTable:
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """foreachBatch handler: store the batch's changed rows under its id."""
         updates.write.mode("overwrite").parquet(self._path(batch_id))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.compact(updates.sparkSession)
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
         """The current table: each key's row from its most recent batch."""
         bases = self._complete(spark, BASE)
         start = bases[-1] if bases else -1
-        parts = []
-        if bases:
-            parts.append(spark.read.parquet(self._path(start, BASE))
-                         .withColumn(BATCH_COLUMN, F.lit(start)))
-        for i in self._complete(spark, PREFIX):
-            if i > start:
-                parts.append(spark.read.parquet(self._path(i)).withColumn(BATCH_COLUMN, F.lit(i)))
-        if not parts:
+        paths = [self._path(start, BASE)] if bases else []
+        paths += [self._path(i) for i in self._complete(spark, PREFIX) if i > start]
+        if not paths:
             return None
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        # One scan, however many batches there are; a row's folder names its batch.
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:base|batch)(?:=|%3D)([0-9]+)/[^/]*$", 1)
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(*paths) \
+            .withColumn(BATCH_COLUMN, folder.cast("bigint"))
         return latest_per_key(rows, self.keys, order=(BATCH_COLUMN,)).drop(BATCH_COLUMN)
 
     def compact(self, spark: SparkSession) -> None:
