@@ -220,7 +220,7 @@ def fit_finder(docs: DataFrame, sample_docs: int = 500, sample_chars: int = 10_0
     chosen = useful.select("h").distinct().orderBy("h").limit(sample_docs)
     rows = useful.join(F.broadcast(chosen), "h").dropDuplicates(["h"]) \
         .orderBy("h").select(F.substring("text", 1, sample_chars))
-    return Finder.fit([r[0] for r in rows.toLocalIterator()])
+    return Finder.fit([r[0] for r in rows.collect()])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
