@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ads, channels, customers, staging
 from tidemark.operators.incremental import read_daily, write_daily
-from tidemark.sources.tables import read_raw
+from tidemark.sources.tables import read_landed, read_raw
+from tidemark.storage import list_dirs
 
 MARTS = ("ad_performance_daily", "campaign_roi", "marketing_attribution", "customer_360")
 
@@ -57,14 +58,29 @@ class Inputs:
         return channels.marketing_attribution(self.raw("raw_ga_sessions"))
 
 
+class LandedInputs(Inputs):
+    """The raw tables under one folder, with the rows that a stream has landed in another."""
+
+    def __init__(self, spark: SparkSession, base: str, landed: str):
+        super().__init__(spark, base)
+        self.landed, self.tables = landed, set(list_dirs(spark, landed))
+
+    def raw(self, name: str) -> DataFrame:
+        stored = super().raw(name)
+        if f"raw_table={name}" not in self.tables:
+            return stored
+        return stored.unionByName(read_landed(self.spark, self.landed, name))
+
+
 def build_marts(spark: SparkSession, base: str, warehouse: str,
-                models: tuple[str, ...] = MARTS, as_of: str = "2024-07-01") -> dict[str, DataFrame]:
+                models: tuple[str, ...] = MARTS, as_of: str = "2024-07-01",
+                inputs: Inputs | None = None) -> dict[str, DataFrame]:
     """Build the requested marts into ``warehouse`` and return them as stored.
 
     The campaign rollup reads the stored daily fact, so asking for it also
-    builds the daily fact.
+    builds the daily fact. ``inputs`` replaces the raw tables under ``base``.
     """
-    src = Inputs(spark, base)
+    src = inputs or Inputs(spark, base)
     out: dict[str, DataFrame] = {}
     if "ad_performance_daily" in models or "campaign_roi" in models:
         write_daily(src.daily(), f"{warehouse}/ad_performance_daily")

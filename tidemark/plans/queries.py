@@ -11,10 +11,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ads, channels, customers, history, landing, quality, staging
+from tidemark.operators import ads, buying, channels, customers, erasure, history, landing, quality, staging
 from tidemark.operators import summaries
 from tidemark.plans import nightly
-from tidemark.plans.marts import Inputs, build_marts
+from tidemark.plans.marts import MARTS, Inputs, LandedInputs, build_marts
 from tidemark.session import apply_job_conf
 from tidemark.sources import reports
 from tidemark.sources.avro import (
@@ -28,7 +28,7 @@ from tidemark.sources.avro import (
     write_avro,
 )
 from tidemark.sources.tables import (CHANGE_TABLES, RAW_TABLES, read_api_responses,
-                                     read_messages, stream_messages, stream_raw)
+                                     read_messages, read_raw, stream_messages, stream_raw)
 from tidemark.storage import list_dirs, run_dir
 from tidemark.streaming import jobs as streams
 
@@ -181,6 +181,38 @@ def headline_kpis(spark: SparkSession, base: str, as_of: str = "2024-06-30") ->
     return summaries.headline_kpis(src.profile(), src.daily(), as_of)
 
 
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Product pairs bought in the same completed order, with lift."""
+    src = _inputs(spark, base)
+    lines = staging.stg_ecom_order_items(src.raw("raw_ecom_order_items"), apply_deletes=True)
+    return buying.products_bought_together(src.completed(), lines)
+
+
+def campaign_revenue_attribution(spark: SparkSession, base: str, window_days: int = 30) -> DataFrame:
+    """Completed-order revenue credited to campaigns by last touch and in equal parts."""
+    src = _inputs(spark, base)
+    responses = buying.current_responses(src.raw("raw_crm_campaign_responses"))
+    return buying.campaign_revenue_attribution(src.completed(), src.customers(), responses, window_days)
+
+
+def repurchase_scores(spark: SparkSession, base: str, cutoff: str = "2024-04-01") -> DataFrame:
+    """Each known buyer's chance of ordering again within 90 days of ``cutoff``."""
+    return buying.repurchase_scores(_inputs(spark, base).completed(), cutoff)
+
+
+def erase_deleted_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Write the landed tables anew without deleted customers' data; return their rows."""
+    src, root = _inputs(spark, base), run_dir(spark, "erased")
+    tables = erasure.erase_deleted_customers(*map(
+        src.raw, ("raw_crm_customers", "raw_crm_campaign_responses", "raw_ecom_orders")))
+    rows = None
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}.parquet")
+        part = read_raw(spark, root, name).withColumn("raw_table", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.withColumn("record_value", F.parse_json("record_value")).select(*landing.LANDED_COLUMNS)
+
+
 # --- Ads -----------------------------------------------------------------------
 
 def unified_ad_performance(spark: SparkSession, base: str) -> DataFrame:
@@ -531,3 +563,25 @@ def refresh_all_marts(spark: SparkSession, base: str, warehouse: str | None = No
     apply_job_conf(spark)
     warehouse = warehouse or run_dir(spark, "refresh_all_marts")
     return nightly.nightly_refresh(spark, base, warehouse, run_time, as_of)
+
+
+def land_and_refresh_marts(spark: SparkSession, base: str, warehouse: str | None = None,
+                           as_of: str = "2024-07-01") -> DataFrame:
+    """Land the waiting broker messages, then build all marts over old and new rows.
+
+    Pass the same ``warehouse`` again to go on from the last landed message.
+    Returns the rows of each mart and the total of its main measure.
+    """
+    apply_job_conf(spark)
+    root = warehouse or run_dir(spark, "land_and_refresh_marts")
+    streams.land_messages(stream_messages(spark, base), f"{root}/raw", f"{root}/rejected", f"{root}/checkpoint")
+    marts = build_marts(spark, base, f"{root}/marts", MARTS, as_of, LandedInputs(spark, base, f"{root}/raw"))
+    measures = {"customer_360": "lifetime_revenue", "ad_performance_daily": "cost",
+                "campaign_roi": "total_spend", "marketing_attribution": "sessions"}
+    totals = None
+    for name, measure in measures.items():
+        row = marts[name].agg(F.count("*").alias("rows"), F.coalesce(
+            F.sum(F.col(measure).cast("decimal(28,2)")), F.lit(0)).cast("decimal(38,2)").alias("total"))
+        row = row.select(F.lit(name).alias("model"), "rows", "total")
+        totals = row if totals is None else totals.union(row)
+    return totals
