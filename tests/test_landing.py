@@ -81,11 +81,11 @@ def test_validate_report_records(spark):
     ])
     specs = field_specs(GOOGLE_AD_SCHEMA)
     found = sorted((r.kafka_offset, r.field, r.problem)
-                   for r in L.validate_report_records(raw, specs).collect())
+                   for r in L.failing_fields(L.with_problems(raw, specs)).collect())
     assert found == [(2, "campaign_id", "mistyped"), (2, "clicks", "mistyped"),
                      (2, "cost_micros", "missing"), (3, "conversions", "mistyped"),
                      (3, "impressions", "missing"), (4, "impressions", "mistyped")]
-    assert [r.kafka_offset for r in L.conforming_records(raw, specs).collect()] == [1]
+    assert [r.kafka_offset for r in L.conforming_records(L.with_problems(raw, specs)).collect()] == [1]
 
 
 def test_unwrap_changes(spark):

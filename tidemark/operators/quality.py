@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.metrics import ENGAGEMENT_STATUSES, PERFORMANCE_TIERS, VALUE_TIERS
@@ -112,34 +112,34 @@ def check_between(marts: dict[str, DataFrame]) -> DataFrame:
                    for t in _of_kind("between")])
 
 
-def _failures(marts: dict[str, DataFrame], t: Test) -> DataFrame:
-    table = marts[t.model]
+def _broken(t: Test) -> Column:
+    """Whether a row breaks a test that looks at one row at a time."""
+    value = F.col(t.column)
     if t.kind == "not_null":
-        failing = not_null_failures(table, t.model, t.column).select(
-            F.col("failing_rows").alias("failures"))
-    elif t.kind == "unique":
-        failing = duplicate_keys(table, t.column).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
-    elif t.kind == "accepted_values":
-        failing = unaccepted_values(table, t.model, t.column, t.values).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
-    else:
-        failing = out_of_range(table, t.model, t.column, t.low, t.high).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
-    return failing.select(F.lit(t.model).alias("model"), F.lit(t.column).alias("column"),
-                          F.lit(t.kind).alias("test"),
-                          F.col("failures").cast("bigint").alias("failures"))
+        return value.isNull()
+    if t.kind == "accepted_values":
+        return ~value.isin(*t.values)
+    low = F.lit(False) if t.low is None else value < t.low
+    return low if t.high is None else low | (value > t.high)
 
 
 def data_tests_run(marts: dict[str, DataFrame]) -> DataFrame:
     """Run every declared test; one row per test with failures and pass/fail.
 
-    All tests are one union of small aggregates, so a failing test never stops
-    the others from being evaluated.
+    A mart is read once for all its tests but uniqueness, which groups by the key.
     """
-    results = _union([_failures(marts, t) for t in DECLARED_TESTS])
-    return results.withColumn(
-        "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    results = []
+    for model in dict.fromkeys(t.model for t in DECLARED_TESTS):
+        single = [t for t in DECLARED_TESTS if t.model == model and t.kind != "unique"]
+        counts = marts[model].agg(*(F.count_if(_broken(t)).alias(f"t{k}") for k, t in enumerate(single)))
+        results.append(counts.select(F.inline(F.array(*(
+            F.struct(F.lit(model).alias("model"), F.lit(t.column).alias("column"), F.lit(t.kind).alias("test"),
+                     F.col(f"t{k}").alias("failures")) for k, t in enumerate(single))))))
+    for t in _of_kind("unique"):
+        results.append(duplicate_keys(marts[t.model], t.column).agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
+            F.lit(t.model).alias("model"), F.lit(t.column).alias("column"), F.lit(t.kind).alias("test"), "failures"))
+    return _union(results).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def source_freshness(raw: DataFrame, as_of: str = "2024-07-01 00:00:00",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -365,19 +366,16 @@ def validate_report_records(spark: SparkSession, base: str,
 
     Failing fields are set aside with their reason (``<out>/rejected``) and
     conforming raw rows are passed on unchanged (``<out>/conforming/<table>``);
-    returns the stored failures.
+    returns the stored failures. ``out`` is a new folder.
     """
     src = _inputs(spark, base)
     out = out or run_dir(spark, "validate_report_records")
-    failures = None
     for table, schema in REPORT_SCHEMAS.items():
-        specs = field_specs(schema)
-        raw = src.raw(table)
-        landing.conforming_records(raw, specs).write.mode("overwrite").parquet(
-            f"{out}/conforming/{table}")
-        found = landing.validate_report_records(raw, specs)
-        failures = found if failures is None else failures.unionByName(found)
-    failures.write.mode("overwrite").parquet(f"{out}/rejected")
+        # Kept on disk, so that both outputs come from one check of each row.
+        checked = landing.with_problems(src.raw(table), field_specs(schema)).persist(StorageLevel.DISK_ONLY)
+        landing.conforming_records(checked).write.mode("overwrite").parquet(f"{out}/conforming/{table}")
+        landing.failing_fields(checked).write.mode("append").parquet(f"{out}/rejected")
+        checked.unpersist()
     return spark.read.parquet(f"{out}/rejected")
 
 
