@@ -2,9 +2,9 @@
 
 Texts are cut into sentences and normalised. Known licence sentences become
 identifiers, and a licence is found where a rule's identifiers occur in order.
-Sentences are cut twice, at full stops and at line ends, so that wrapped and
-unfinished lines are both read. Everything is a DataFrame expression without a
-shuffle.
+A known sentence may have other words around it, such as a heading without a
+full stop, and may be wrapped or commented out. Everything is a DataFrame
+expression without a shuffle.
 
 Null and empty texts name no licence. Repeated rows are judged alike.
 """
@@ -35,6 +35,9 @@ SENTENCES = {
         " general public license as published by the free software foundation either version 3 of the license"
         " or at your option any later version",
     23: "you should have received a copy of the gnu general public license along with this program",
+    24: "licensed under the gnu general public license version 3 or later",
+    25: "licensed under the gnu general public license version 3 or any later version",
+    26: "licensed under the gnu general public license version 3 or at your option any later version",
     30: "redistribution and use in source and binary forms with or without modification are permitted provided"
         " that the following conditions are met",
     31: "redistributions of source code must retain the above copyright notice this list of conditions and the"
@@ -52,6 +55,7 @@ RULES = [
     ("MIT", [1]), ("MIT", [2]), ("MIT", [3, 4]),
     ("Apache-2.0", [10]), ("Apache-2.0", [11]), ("Apache-2.0", [11, 12]),
     ("GPL-3.0-only", [20]), ("GPL-3.0-only", [21]), ("GPL-3.0-or-later", [22]), ("GPL-3.0-or-later", [22, 23]),
+    ("GPL-3.0-or-later", [24]), ("GPL-3.0-or-later", [25]), ("GPL-3.0-or-later", [26]),
     ("BSD-2-Clause", [30, 31, 32]), ("BSD-3-Clause", [30, 31, 32, 33]),
     ("CC-BY-NC-4.0", [40]), ("CC-BY-4.0", [41]), ("CC-BY-SA-4.0", [42]),
 ]
@@ -59,8 +63,11 @@ RULES = [
 INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
 # Every known sentence has one of these parts, so others need no normalising.
 PARTS = r"(?i)licen[cs]e|copyright|permi|redistribut"
-LINE = r"\n"
-STOP = r"(?:[.!?:;]\s+|\n\s*\n)"
+# Notices run on across colons, semicolons and blank lines.
+STOP = r"[.!?]\s+"
+# The longest known sentence at a place; "not licensed under" and "version 3 or later" say something else.
+KNOWN = (r"(?<!\b(?:not|never|longer) )\b(?:" + "|".join(sorted(SENTENCES.values(), key=len, reverse=True))
+         + r")\b(?! or(?: at your option)?(?: any)? (?:later|newer|higher)\b)")
 
 
 def normalised(sentence: Column) -> Column:
@@ -68,11 +75,12 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
-def sentence_ids(text: Column, cut: str) -> Column:
+def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in order."""
     known = F.create_map(*(F.lit(x) for i, s in SENTENCES.items() for x in (s, i)))
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), cut), lambda s: s.rlike(PARTS))
-    return F.array_compact(F.transform(parts, lambda s: F.try_element_at(known, normalised(s))))
+    parts = F.filter(F.split(text, STOP), lambda s: s.rlike(PARTS))
+    found = F.flatten(F.transform(parts, lambda s: F.regexp_extract_all(normalised(s), F.lit(KNOWN), F.lit(0))))
+    return F.transform(found, lambda s: F.try_element_at(known, s))
 
 
 def _named(ids: Column) -> Column:
@@ -85,13 +93,10 @@ def _named(ids: Column) -> Column:
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``docs`` with ``license_sentences`` (identifiers) and ``licenses`` (sorted names)."""
-    found = docs.withColumn("license_sentences", F.when(
-        F.col("text").rlike(PARTS), F.struct(sentence_ids(F.col("text"), LINE).alias("lines"),
-                                             sentence_ids(F.col("text"), STOP).alias("stops"))))
-    names = F.array_union(_named(F.col("license_sentences.lines")), _named(F.col("license_sentences.stops")))
+    ids = F.when(F.col("text").rlike(PARTS), sentence_ids(F.col("text")))
+    found = docs.withColumn("license_sentences", F.coalesce(ids, F.array().cast("array<int>")))
+    names = F.array_distinct(_named(F.col("license_sentences")))
     for longer, shorter in INCLUDES.items():
         names = F.when(F.array_contains(names, longer), F.array_remove(names, shorter)).otherwise(names)
-    none = F.array()
-    return found.withColumn("licenses", F.coalesce(F.array_sort(names), none.cast("array<string>"))) \
-        .withColumn("license_sentences", F.coalesce(F.array_sort(F.array_union(
-            "license_sentences.lines", "license_sentences.stops")), none.cast("array<int>")))
+    return found.withColumn("licenses", F.array_sort(names)) \
+        .withColumn("license_sentences", F.array_sort(F.array_distinct("license_sentences")))
