@@ -6,7 +6,17 @@ import re
 import numpy as np
 import pytest
 
-from tidemark.llm.pii import KINDS, Finder, best_apart, find_personal_data, passes_luhn, pattern_spans, redact
+from tidemark.llm.pii import (
+    KINDS,
+    Finder,
+    best_apart,
+    find_personal_data,
+    fitted,
+    loosened,
+    passes_luhn,
+    pattern_spans,
+    redact,
+)
 from tidemark.llm.tagger import Tagger
 
 PLAIN = {
@@ -80,7 +90,6 @@ def texts(rng, n):
 
 def test_tagger_finds_held_out_spans_and_looser_ones():
     finder = Finder.fit(texts(random.Random(1), 400))
-    finder.limit = 0
     held_out = texts(random.Random(2), 60)
     proposed = finder._proposals(held_out)
     spans = [(k, s) for k, t in enumerate(held_out) for s in pattern_spans(t) if s[0] != 2]
@@ -91,6 +100,24 @@ def test_tagger_finds_held_out_spans_and_looser_ones():
     assert sum(s[0] == 0 for s in added) > 10
 
 
+def test_looser_spellings_of_every_kind_are_found_with_the_fitted_limits():
+    finder, rng, found = Finder.fit(texts(random.Random(1), 200)), random.Random(3), {k: [] for k in range(len(KINDS))}
+    for _ in range(300):
+        datum = data(rng)
+        kind = pattern_spans(datum)[0][0]
+        datum = loosened(kind, datum, rng)
+        text = f"the order is from home and {datum} write to call at home"
+        found[kind].append((kind, 27, 27 + len(datum)) in finder.find([text])[0][1])
+    assert all(sum(hits) > 0.7 * len(hits) for hits in found.values()), {k: (sum(h), len(h)) for k, h in found.items()}
+
+
+def test_proposals_are_checked_and_moved_to_the_edges():
+    # Made-up numbers; the second one's last digit is wrong.
+    assert fitted(2, "no 4111.1111.1111.1111 m", 4, 24) == (2, 3, 22)
+    assert fitted(2, "no 4111.1111.1111.1112 m", 3, 22) is None
+    assert fitted(0, "to jane.doe @ example.org.", 7, 25) == (0, 3, 25)
+
+
 def test_best_apart_takes_the_highest_total():
     assert best_apart([((0, 0, 5), 3.0), ((0, 4, 9), 5.0), ((0, 9, 12), 1.0), ((0, 5, 9), 1.5)]) == [(0, 4, 9), (0, 9, 12)]
 

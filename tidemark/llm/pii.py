@@ -2,9 +2,11 @@
 
 Patterns find well-formed email addresses, IP addresses, card numbers and phone
 numbers. A character tagger trained on such spans, part of them rewritten more
-loosely, adds spans that the patterns miss. It reads overlapping windows; from
-what all windows of a text propose, the set of spans without overlaps and with
-the highest total score is chosen. Pattern spans always stay, and a tagger span
+loosely, adds spans that the patterns miss. It reads overlapping windows. What
+it proposes is moved to the edges of the datum, must have the right digits or
+signs, and must reach its kind's limit, which held-out texts set. From what all
+windows of a text propose, the set of spans without overlaps and with the
+highest total score is chosen. Pattern spans always stay, and a tagger span
 that touches one is left out.
 
 Places count code points, ends are exclusive. Null and empty texts have no
@@ -39,6 +41,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 WINDOW = 96
 BATCH = 2048
+# The share of right spans that each kind's limit keeps up on held-out texts.
+PRECISION = 0.95
 
 
 def _digits(text: str) -> str:
@@ -123,6 +127,50 @@ def _runs(tags: np.ndarray, margin: np.ndarray) -> Iterable[tuple[int, int, int,
         yield int(row), int(kind), int(start), int(end), float(margin[row, start:end].mean())
 
 
+def fitted(kind: int, text: str, start: int, end: int) -> Span | None:
+    """A proposed span moved to the edges of its datum, or None if that can't be of the kind."""
+    if kind == 0:
+        at = text.find("@", start, end)
+        if at < 0:
+            return None
+        first = at - 1 if text[at - 1:at] == " " else at
+        start = first
+        while start > max(0, at - WINDOW) and text[start - 1] in LOCAL:
+            start -= 1
+        found = re.compile(" ?" + DOMAIN.pattern[1:]).match(text, at + 1)
+        return (kind, start, found.end()) if found and start < first else None
+    while start < end and text[start] not in "(+0123456789":
+        start += 1
+    while end > start and not "0" <= text[end - 1] <= "9":
+        end -= 1
+    # Longer runs of digits than a window are no datum.
+    for _ in range(WINDOW):
+        start -= start < end and "0" <= text[start] <= "9" and "0" <= text[start - 1:start] <= "9"
+        end += start < end and "0" <= text[end:end + 1] <= "9"
+    digits = _digits(text[start:end])
+    if kind == 1:
+        numbers = re.findall("[0-9]+", text[start:end])
+        good = len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    elif kind == 2:
+        good = 13 <= len(digits) <= 19 and passes_luhn(digits)
+    else:
+        good = 9 <= len(digits.removeprefix("00")) <= 15
+    return (kind, start, end) if good else None
+
+
+def lowest_limit(scored: list[tuple[float, bool]]) -> float:
+    """The lowest score from which on a share of ``PRECISION`` is right.
+
+    It is 0 if that holds for all spans, and infinite if for none.
+    """
+    limit, right = float("inf"), 0
+    for n, (score, good) in enumerate(sorted(scored, key=lambda x: (-x[0], x[1])), 1):
+        right += good
+        if right >= PRECISION * n:
+            limit = score if n < len(scored) else 0.0
+    return limit
+
+
 def best_apart(found: Iterable[tuple[Span, float]]) -> list[Span]:
     """The spans without overlaps whose scores add up to the most."""
     found = sorted(found, key=lambda x: x[0][2])
@@ -144,25 +192,30 @@ def best_apart(found: Iterable[tuple[Span, float]]) -> list[Span]:
 class Finder:
     """Finds the spans of texts with the patterns and a trained tagger."""
 
-    def __init__(self, tagger: Tagger | None, limit: float):
-        self.tagger, self.limit = tagger, limit
+    def __init__(self, tagger: Tagger | None, limits: list[float]):
+        self.tagger, self.limits = tagger, limits
 
     @classmethod
-    def fit(cls, texts: list[str], steps: int = 150) -> Finder:
+    def fit(cls, texts: list[str], steps: int = 300) -> Finder:
         """Train on the texts' own pattern spans; without any, only the patterns are used.
 
-        The limit is the score that no wrong span of the training windows exceeds.
+        Every fourth text is held out. Its data, loosened in several ways, set
+        the limit of each kind; a kind that they don't have is left to the patterns.
         """
-        windows, gold = training_windows(texts)
+        windows, gold = training_windows(t for k, t in enumerate(texts) if k % 4)
         if not gold.any():
-            return cls(None, 0.0)
-        tagger = Tagger(len(KINDS)).fit(windows, gold, steps)
-        wrong = [0.0]
-        for at in range(0, len(windows), 512):
-            for row, _, start, end, score in _runs(*tagger.decode(windows[at:at + 512])):
-                if not gold[at + row, start:end].any():
-                    wrong.append(score)
-        return cls(tagger, max(wrong))
+            return cls(None, [])
+        tagger, scored = Tagger(len(KINDS)).fit(windows, gold, steps), [[] for _ in KINDS]
+        for seed in range(1, 4):
+            windows, gold = training_windows(texts[::4], WINDOW, seed)
+            right = {x[:4] for x in _runs(gold, np.zeros(gold.shape))}
+            for at in range(0, len(windows), 512):
+                for row, kind, start, end, score in _runs(*tagger.decode(windows[at:at + 512])):
+                    # Classes of ASCII characters are their codes, so the window can be read as text.
+                    span = fitted(kind, windows[at + row].tobytes().decode("latin-1"), start, end)
+                    if span and start > 0 and end < WINDOW:
+                        scored[kind].append((score, (at + row, *span) in right))
+        return cls(tagger, [lowest_limit(s) for s in scored])
 
     def _proposals(self, texts: list[str]) -> list[list[tuple[Span, float]]]:
         """What the tagger finds in overlapping windows.
@@ -178,8 +231,10 @@ class Finder:
                 text, first = places[row]
                 # A span that a window cuts off is whole in one of its neighbours.
                 cut = first and start == 0 or end == WINDOW and first + WINDOW < len(texts[text])
-                if score > self.limit and not cut and end - start > 5:
-                    found[text].append(((kind, first + start, first + end), score * (end - start)))
+                if score >= self.limits[kind] and not cut:
+                    span = fitted(kind, texts[text], first + start, min(first + end, len(texts[text])))
+                    if span:
+                        found[text].append((span, score * (span[2] - span[1])))
             windows.clear()
             places.clear()
 
