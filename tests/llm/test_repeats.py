@@ -38,4 +38,16 @@ def test_removal_equals_a_plain_count(spark, monkeypatch, slice_bytes):
     expected = plain([(t or "").encode() for t in texts], 200)
     assert [k for k in found if found[k] != expected[k]] == []
     assert len(found) == len(texts)
+    # Almost every anchor counts as crowded here.
+    again = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(docs.repartition(3), crowd=1).collect()}
+    assert again == found
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_strings_of_crowded_anchors_are_sent_once():
+    shared = bytes(range(100, 110))
+    regions = [(bytes([k]) + shared, b"%d" % k, 7) for k in range(50)]
+    rows = list(repeats.string_rows(regions, 10))
+    sent = [r for r in rows if r[1]]
+    assert len(sent) == len({r[1] for r in sent}) == 51
+    assert sorted(r[2:] for r in rows if not r[1]) == sorted((b"%d" % k, 8, 18) for k in range(50))

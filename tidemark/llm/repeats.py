@@ -6,13 +6,15 @@ lowest hash. Equal strings name equal anchors at equal offsets, and neighbouring
 strings mostly share theirs, so a text has one anchor in about 85 bytes. The
 bytes of all strings that share an anchor are its region.
 
-1. Hashes of anchors and regions are dealt out by anchor. A region that occurs
-   twice is repeated throughout. One whose anchor only has other regions around
-   it may be repeated in part, and is open.
+1. Hashes of regions are dealt out. A region that occurs twice is repeated
+   throughout. One whose anchor has other regions around it may be repeated in
+   part, and is open.
 2. The bytes of open regions meet by anchor, and are compared by bucket-pointer
    refinement as in suffix sorting: positions start in buckets of equal 8-grams,
    and buckets are refined by the bucket of a later offset. Every round reuses
    the buckets of the one before, so the compared length doubles.
+   Anchors with very many different regions don't meet in one task: digests of
+   their strings are dealt out instead.
 3. The repeated stretches of each text are merged and cut out.
 
 Texts are UTF-8 bytes; null counts as empty. Shorter texts than ``length`` stay
@@ -24,9 +26,11 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,10 +115,34 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def string_rows(regions: list[tuple[bytes, bytes, int]], length: int) -> Iterator[tuple[int, bytes, bytes, int, int]]:
+    """(deal, digest, text_id, start, end) of the strings of some regions (data, text_id, start).
+
+    Each different string is sent once. What is repeated among these regions is
+    known already, and has an empty digest.
+    """
+    seen: dict[bytes, tuple[int, int]] = {}
+    known: dict[int, list[int]] = {}
+    for k, (data, _, _) in enumerate(regions):
+        for at in range(len(data) - length + 1):
+            first = seen.setdefault(xxhash.xxh3_128_digest(data[at:at + length]), (k, at))
+            if first != (k, at):
+                for region, place in (first, (k, at)):
+                    ends = known.setdefault(region, [place, place])
+                    ends[:] = min(ends[0], place), max(ends[1], place)
+    for digest, (k, at) in seen.items():
+        _, name, start = regions[k]
+        yield int.from_bytes(digest[:8], "little", signed=True), digest, name, start + at, start + at + length
+    for k, (low, high) in known.items():
+        _, name, start = regions[k]
+        yield xxhash.xxh3_64_intdigest(name, start) - (1 << 63), b"", name, start + low, start + high + length
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> DataFrame:
     """(text_id, start, end): the stretches of each different text that repeated strings cover.
 
-    ``docs`` has the columns ``text`` and ``text_id``, a digest of the text.
+    ``docs`` has the columns ``text`` and ``text_id``, a digest of the text. An
+    anchor with over ``crowd`` different regions is compared by digests of strings.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,11 +151,22 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             copies, texts = Counter(names), dict(zip(names, utf8_texts(batch), strict=True))
             rows = [(anchor, xxhash.xxh3_128_digest(text[a:a + size]), name, a, size, copies[name])
                     for name, text in texts.items() for anchor, a, size in text_regions(text, length)]
+            # One row of each region meets those of other batches. The others are known to be
+            # repeated, have no region, and go anywhere.
+            total, met = Counter(), set()
+            for row in rows:
+                total[row[1]] += row[5]
             for k in range(0, len(rows), 100_000):
-                anchor, *rest = zip(*rows[k:k + 100_000], strict=True)
+                out = []
+                for n, (anchor, region, name, a, size, _) in enumerate(rows[k:k + 100_000]):
+                    new = region not in met
+                    met.add(region)
+                    deal = int.from_bytes(region[:8], "little", signed=True) if new else k + n
+                    out.append((anchor, deal, region if new else b"", name, a, size, total[region] if new else 2))
+                anchor, *rest = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array(anchor, np.uint64).view(np.int64)), *map(pa.array, rest)],
-                    names=["anchor", "region", "text_id", "start", "size", "copies"])
+                    names=["anchor", "deal", "region", "text_id", "start", "size", "copies"])
 
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [b for b in batches if b.num_rows]
@@ -135,25 +174,23 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             return
         table = pa.Table.from_batches(tables)
         region = table["region"].combine_chunks().dictionary_encode().indices.to_numpy()
-        anchor = table["anchor"].to_numpy()
         _, first = np.unique(region, return_index=True)
         repeated = np.bincount(region, table["copies"].to_numpy())[region] > 1
-        # How many different regions lie around each region's anchor.
-        _, which, kinds = np.unique(anchor[first], return_inverse=True, return_counts=True)
-        open_rows = first[kinds[which] > 1]
+        open_rows = first[pc.binary_length(table["region"]).to_numpy()[first] > 0]
         for rows, is_open in ((np.flatnonzero(repeated), False), (open_rows, True)):
             part = table.select(["anchor", "text_id", "start", "size"]).take(pa.array(rows))
             yield from part.append_column("open", pa.array(np.full(len(rows), is_open))).to_batches(100_000)
 
-    regions = docs.mapInArrow(cut, "anchor bigint, region binary, text_id binary, start bigint, size bigint, copies bigint")
-    sorted_out = stored(regions.repartition("anchor").mapInArrow(
+    regions = docs.mapInArrow(
+        cut, "anchor bigint, deal bigint, region binary, text_id binary, start bigint, size bigint, copies bigint")
+    sorted_out = stored(regions.repartition("deal").mapInArrow(
         sort_out, "anchor bigint, text_id binary, start bigint, size bigint, open boolean"),
         run_dir(docs.sparkSession, "repeated-regions"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come in order of anchor; whole anchors are compared, as many at a time as fit."""
         waiting: dict[tuple[int, bytes], tuple[bytes, int]] = {}
-        size, last = 0, None
+        size, last, string = 0, None, None
 
         def found() -> Iterator[pa.RecordBatch]:
             starts = repeated_starts([data for _, data in waiting], length)
@@ -163,8 +200,20 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows, strict=True))], names=["text_id", "start", "end"])
 
+        strings: dict[bytes, tuple[bytes, int, int]] = {}
         for batch in batches:
+            again = []
             for row in batch.to_pylist():
+                if row["end"] is not None:
+                    # Equal digests are dealt out by equal numbers, so they follow one another.
+                    place = (row["text_id"], row["start"], row["end"])
+                    if row["data"] and row["data"] not in strings:
+                        if row["anchor"] != string:
+                            strings.clear()
+                        string, strings[row["data"]] = row["anchor"], place
+                    else:
+                        again += [place, strings.get(row["data"], place)]
+                    continue
                 if size > COMPARED and row["anchor"] != last:
                     yield from found()
                     waiting.clear()
@@ -173,35 +222,55 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 # The same region comes once for each copy of its text.
                 waiting.setdefault((last, row["data"]), (row["text_id"], row["start"]))
                 size += len(row["data"])
+            if again:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*set(again), strict=True))],
+                                                 names=["text_id", "start", "end"])
         if waiting:
             yield from found()
 
-    wanted = sorted_out.where("open").groupBy("text_id").agg(
-        F.collect_list(F.struct("anchor", "start", "size")).alias("places"))
+    # Only anchors with several different regions are of use. Few can be crowded, so these are broadcast.
+    opened = sorted_out.where("open").drop("open")
+    kinds = opened.groupBy("anchor").count()
+    crowded = F.broadcast(kinds.where(F.col("count") > crowd).select("anchor"))
+    few = kinds.where(F.col("count").between(2, crowd)).select("anchor")
+    wanted = opened.join(crowded, "anchor", "left_anti").join(few, "anchor").withColumn("crowded", F.lit(False)) \
+        .unionByName(opened.join(crowded, "anchor").withColumn("crowded", F.lit(True))) \
+        .groupBy("text_id").agg(F.collect_list(F.struct("anchor", "start", "size", "crowded")).alias("places"))
+
+    types = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(p["anchor"], text[p["start"]:p["start"] + p["size"]], name, p["start"]) for name, text, places in zip(
-                batch.column("text_id").to_pylist(), utf8_texts(batch), batch.column("places").to_pylist(), strict=True)
-                for p in places]
-            for k in range(0, len(rows), 10_000):
-                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows[k:k + 10_000], strict=True))],
-                                                 names=["anchor", "data", "text_id", "start"])
+            rows, many = [], []
+            for name, text, places in zip(batch.column("text_id").to_pylist(), utf8_texts(batch),
+                                          batch.column("places").to_pylist(), strict=True):
+                for p in places:
+                    data = text[p["start"]:p["start"] + p["size"]]
+                    if p["crowded"]:
+                        many.append((data, name, p["start"]))
+                    else:
+                        rows.append((p["anchor"], data, name, p["start"], None))
+            parts = (string_rows(many[k:k + 5000], length) for k in range(0, len(many), 5000))
+            rows = chain(rows, chain.from_iterable(parts))
+            while part := list(islice(rows, 10_000)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, t) for x, t in zip(zip(*part, strict=True), types, strict=True)],
+                    names=["anchor", "data", "text_id", "start", "end"])
 
     partly = docs.join(wanted, "text_id").select("text_id", "text", "places").mapInArrow(
-        fetch, "anchor bigint, data binary, text_id binary, start bigint") \
+        fetch, "anchor bigint, data binary, text_id binary, start bigint, end bigint") \
         .repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(compare, "text_id binary, start bigint, end bigint")
     return sorted_out.where("not open").select("text_id", "start", F.expr("start + size").alias("end")).union(partly)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``."""
     def name(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([hashlib.blake2b(t, digest_size=16).digest() for t in utf8_texts(batch)], pa.binary())]
 
     named = add_columns(docs, "text_id binary", name)
-    spans = repeated_spans(named.select("text_id", "text"), length).groupBy("text_id").agg(
+    spans = repeated_spans(named.select("text_id", "text"), length, crowd).groupBy("text_id").agg(
         F.collect_set(F.struct("start", "end")).alias("_repeated"))
 
     def remove(batch: pa.RecordBatch) -> list[pa.Array]:
