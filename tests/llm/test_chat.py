@@ -1,10 +1,11 @@
 """Role repair against a search of all possible repairs. The chat turns are made up for the tests."""
 
 import random
+import re
 from itertools import product
 
 from tidemark.llm import chat
-from tidemark.llm.chat import INSERT, NEVER, RELABEL, ROLES, START, format_chats, step
+from tidemark.llm.chat import ASSISTANT, INSERT, NEVER, RELABEL, ROLES, START, USER, best_paths, format_chats, step
 
 
 def cheapest(roles):
@@ -55,3 +56,20 @@ def test_odd_rows(spark):
                         "<|im_start|>assistant\n<|im_end|>\n")
     assert legal(texts[None])
     assert format_chats(turns.limit(0)).count() == 0
+
+
+def test_crowded_turn_numbers_are_cut_by_rows(spark):
+    # Made-up turns of many chats that lost their conversation id, so their numbers repeat.
+    rows = [(None, k % 2, "user" if k % 3 else "assistant", f"t{k % 700}") for k in range(5000)] + [(7, 0, "user", "hi")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = sorted(format_chats(turns).where("conv_id is null").collect(), key=lambda r: r.part)
+    assert [r.part for r in found] == list(range(len(found)))
+    assert max(r.n_turns for r in found) <= 1000 and sum(r.n_turns for r in found) == 5000
+    text = "".join(r.rendered for r in found)
+    assert legal(text)
+    ordered = sorted(r[1:] for r in rows[:-1])
+    assert re.findall(r"^t\d+", text.replace("<|im_end|>", ""), re.M) == [r[2] for r in ordered]
+    roles = [ROLES[r[1]] for r in ordered]
+    whole = min(cost + {ASSISTANT: 0, USER: INSERT}.get(to, 2 * INSERT)
+                for to, (cost, _) in best_paths(roles, START)[-1].items())
+    assert sum(r.cost for r in found) == whole

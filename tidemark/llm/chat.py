@@ -9,7 +9,9 @@ changes with the lowest total cost.
 Long conversations are repaired in parts of ``PART`` turns. Each part is
 summarised by the cheapest way from every state to every other one; these small
 tables decide the states between parts, and the parts are then repaired on
-their own. No task holds a whole long conversation.
+their own. Turn numbers deal out the parts; where they repeat so often that a
+part has more turns, it is cut further by the order of its turns. No task holds
+a whole long conversation.
 
 Turns are taken in order of ``turn``, ties by role and text, null first; a
 repeated row is a turn of its own. A null or unknown role must be replaced, and
@@ -25,6 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import stored
+from tidemark.storage import run_dir
+
 PART = 1000
 START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = {"system": SYSTEM, "user": USER, "assistant": ASSISTANT}
@@ -117,24 +122,41 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterato
         yield key, list(group)
 
 
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """``turns`` with ``part`` and ``piece``, which together mark at most ``PART`` turns and follow their order."""
+    # Turn numbers, not row numbers, deal out the parts: that needs no sort of a whole conversation.
+    turns = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / PART), F.lit(-1)))
+    crowded = F.broadcast(turns.groupBy("conv_id", "part").count().where(F.col("count") > PART).alias("c"))
+    same = F.expr("t.conv_id <=> c.conv_id and t.part = c.part")
+    # Equal turns may be parted anywhere, so a row number makes them differ.
+    order = ["conv_id", "part", "turn", "role", "text", "row"]
+    ordered = turns.alias("t").join(crowded, same, "left_semi").withColumn("row", F.monotonically_increasing_id()) \
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+    # These numbers rise within and between the ranges. They are stored, as other ranges may be drawn next time.
+    pieces = stored(ordered.withColumn("piece", F.floor(F.monotonically_increasing_id() / PART)).drop("row"),
+                    run_dir(turns.sparkSession, "crowded-turns"))
+    return turns.alias("t").join(crowded, same, "left_anti").withColumn("piece", F.lit(0).cast("bigint")) \
+        .unionByName(pieces)
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """(conv_id, part, n_turns, cost, rendered) from turns (conv_id, turn, role, text).
 
-    A conversation's text is the concatenation of its parts in order; only one
-    with over ``PART`` turns has several.
+    A conversation's text is the concatenation of its parts in order, counted
+    from 0; only one with over ``PART`` turns or gaps in their numbers has several.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
     turns = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    # Turn numbers, not row numbers, deal out the parts: that needs no sort of a whole conversation.
-    turns = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / PART), F.lit(-1)))
-    parts = turns.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+    turns = _in_parts(turns)
+    parts = turns.repartition("conv_id", "part", "piece") \
+        .sortWithinPartitions("conv_id", "part", "piece", "turn", "role", "text")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (conv, part), rows in _groups(batches, ("conv_id", "part")):
+        for (conv, part, piece), rows in _groups(batches, ("conv_id", "part", "piece")):
             roles = [ROLES.get(r["role"]) for r in rows]
             ways = [{"a": a, "b": b, "cost": cost} for a in range(4)
                     for b, (cost, _) in best_paths(roles, a)[-1].items()]
-            yield pa.RecordBatch.from_pylist([{"conv_id": conv, "part": part, "ways": ways}], summary)
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv, "part": part, "piece": piece, "ways": ways}], summary)
 
     def decide(ways: list) -> list:
         return part_states([{(w["a"], w["b"]): w["cost"] for w in table} for table in ways])
@@ -144,14 +166,14 @@ def format_chats(turns: DataFrame) -> DataFrame:
             rows = []
             for row in batch.to_pylist():
                 states = decide([p["ways"] for p in row["parts"]])
-                rows += [{"conv_id": row["conv_id"], "part": p["part"], "first": a, "last": b,
-                          "ends": k == len(states) - 1}
+                rows += [{"conv_id": row["conv_id"], "part": p["part"], "piece": p["piece"], "number": k,
+                          "first": a, "last": b, "ends": k == len(states) - 1}
                          for k, (p, (a, b)) in enumerate(zip(row["parts"], states, strict=True))]
             yield pa.RecordBatch.from_pylist(rows, chosen)
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (conv, part), rows in _groups(batches, ("conv_id", "part")):
-            first, last, ends = (rows[0][k] for k in ("first", "last", "ends"))
+        for (conv, _, _), rows in _groups(batches, ("conv_id", "part", "piece")):
+            number, first, last, ends = (rows[0][k] for k in ("number", "first", "last", "ends"))
             given = [ROLES.get(r["role"]) for r in rows]
             roles = repaired(given, first, last)
             cost = best_paths(given, first)[-1][last][0]
@@ -159,20 +181,22 @@ def format_chats(turns: DataFrame) -> DataFrame:
                 cost += {ASSISTANT: 0, USER: INSERT}.get(last, 2 * INSERT)
             text = rendered([(role, r["text"]) for role, r in zip(roles, rows, strict=True)], first, ends)
             yield pa.RecordBatch.from_pylist(
-                [{"conv_id": conv, "part": part, "n_turns": len(rows), "cost": cost, "rendered": text}], final)
+                [{"conv_id": conv, "part": number, "n_turns": len(rows), "cost": cost, "rendered": text}], final)
 
     key = pa.string() if kind == "string" else pa.int64()
     way = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("cost", pa.int64())]))
-    summary = pa.schema([("conv_id", key), ("part", pa.int64()), ("ways", way)])
-    chosen = pa.schema([("conv_id", key), ("part", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
-                        ("ends", pa.bool_())])
+    summary = pa.schema([("conv_id", key), ("part", pa.int64()), ("piece", pa.int64()), ("ways", way)])
+    chosen = pa.schema([("conv_id", key), ("part", pa.int64()), ("piece", pa.int64()), ("number", pa.int64()),
+                        ("first", pa.int32()), ("last", pa.int32()), ("ends", pa.bool_())])
     final = pa.schema([("conv_id", key), ("part", pa.int64()), ("n_turns", pa.int32()), ("cost", pa.int64()),
                        ("rendered", pa.string())])
-    ways = parts.select("conv_id", "part", "role").mapInArrow(
-        summarise, f"conv_id {kind}, part bigint, ways array<struct<a:int,b:int,cost:bigint>>")
-    states = ways.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "ways"))).alias("parts")) \
-        .mapInArrow(choose, f"conv_id {kind}, part bigint, first int, last int, ends boolean")
-    joined = turns.alias("t").join(states.alias("s"), F.expr("t.conv_id <=> s.conv_id and t.part = s.part")) \
-        .select("t.*", "first", "last", "ends")
-    return joined.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text") \
+    ways = parts.select("conv_id", "part", "piece", "role").mapInArrow(
+        summarise, f"conv_id {kind}, part bigint, piece bigint, ways array<struct<a:int,b:int,cost:bigint>>")
+    states = ways.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "piece", "ways"))).alias("parts")) \
+        .mapInArrow(choose, f"conv_id {kind}, part bigint, piece bigint, number bigint, first int, last int, ends boolean")
+    joined = turns.alias("t").join(states.alias("s"), F.expr(
+        "t.conv_id <=> s.conv_id and t.part = s.part and t.piece = s.piece")) \
+        .select("t.*", "number", "first", "last", "ends")
+    return joined.repartition("conv_id", "part", "piece") \
+        .sortWithinPartitions("conv_id", "part", "piece", "turn", "role", "text") \
         .mapInArrow(repair, f"conv_id {kind}, part bigint, n_turns int, cost bigint, rendered string")
