@@ -81,3 +81,11 @@ def test_odd_rows_and_keeping_one_of_each(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 3, 4, 8]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_component_stays_where_ids_repeat_or_are_null(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(40))
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (2, text("c")), (None, text("d")), (None, text("d")),
+            (None, text("e")), (None, text("b"))]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "d"), (0, "e"), (1, "a"), (2, "b"), (2, "c")]

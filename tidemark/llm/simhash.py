@@ -197,9 +197,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, seed: in
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` without near duplicates: of each component the smallest id stays, once.
 
-    Rows with a null id all stay, since nothing tells them apart.
+    Ids may repeat or be null, so a row is known by its id and a digest of its
+    text. A row without an id only stays where no other row of its component has one.
     """
-    others = near_duplicates(docs, shingle, radius).where("doc_id != component_id").select("doc_id").distinct()
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(others, "doc_id", "left_anti").withColumn("_row", own) \
-        .dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
+    others = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle, radius) \
+        .where("doc_id != component_id").select("doc_id.*").distinct().alias("o")
+    return docs.withColumn("_digest", digest).alias("d") \
+        .join(others, F.expr("d.doc_id <=> o.doc_id and d._digest = o.digest"), "left_anti") \
+        .dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
