@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     bpe,
     chat,
+    cosine_links,
     decontamination,
     language,
     licenses,
@@ -18,6 +19,8 @@ from tidemark.llm import (
     quality,
     repeats,
     simhash,
+    vectors,
+    whitening,
 )
 
 
@@ -111,3 +114,22 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document 200-byte strings cover that occur again, and a digest of the rest."""
     found = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components, each with variance 1.
+
+    Entries are taken as multiples of 1/1024. ``deviation`` is null where it
+    exceeds 64 bits; ``full_deviation`` holds it always.
+    """
+    given = _table(spark, sf_dir, "embeddings").where(vectors.is_finite(F.col("embedding")))
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    return whitening.whiten(given.select("vec_id", fixed.alias("vector")), components=8).select(
+        "vec_id", "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
+        "explained", "identity_error", F.col("deviation").alias("full_deviation"))
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many others each embedding is nearly equal to, and the group that these links form."""
+    given = _table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return cosine_links.near_duplicate_vectors(given, cosine=0.9)

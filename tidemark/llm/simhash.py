@@ -88,7 +88,7 @@ def _levels(codes: np.ndarray, groups: np.ndarray) -> list[dict]:
     return levels
 
 
-def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Join the trees of each pair; a root is the lowest place of its tree."""
     while len(a):
         for side in (a, b):
@@ -120,7 +120,7 @@ def near_forest(codes: np.ndarray, groups: np.ndarray, radius: int) -> tuple[np.
             if not len(query):
                 continue
             if depth == 0:
-                _unite(parent, query.copy(), node.copy())
+                unite(parent, query.copy(), node.copy())
                 continue
             if len(query) > FRONTIER // FAN_OUT:
                 half = len(query) // 2
