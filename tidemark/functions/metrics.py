@@ -105,12 +105,12 @@ def engagement_level(responses: Column) -> Column:
 
 
 def health_score(orders: Column, revenue: Column, responses: Column, active: Column) -> Column:
-    """min(100, 5×orders + min(revenue/100, 30) + 3×responses + 20 if active), rounded."""
+    """min(100, 5×orders + min(revenue/100, 30) + 3×responses + 20 if active), rounded half up."""
     raw = (F.coalesce(orders, F.lit(0)) * 5
            + F.least(F.coalesce(revenue, F.lit(0)) / 100, F.lit(30))
            + F.coalesce(responses, F.lit(0)) * 3
            + F.when(active, 20).otherwise(0))
-    return F.round(F.least(raw, F.lit(100)), 0).cast("int")
+    return F.floor(F.least(raw, F.lit(100)) + F.lit(0.5).cast("decimal(2,1)")).cast("int")
 
 
 def full_name(first: Column, last: Column) -> Column:

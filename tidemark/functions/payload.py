@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH_DATE = "1970-01-01"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 
 
 def parse(col: str | Column = "record_value") -> Column:
@@ -85,8 +86,8 @@ def read_fields(col: str | Column, names: list[str], variant_names: tuple[str, .
 
 
 def as_long(s: Column) -> Column:
-    """Text as a 64-bit integer; NULL when it does not convert."""
-    return s.try_cast("bigint")
+    """Text as a 64-bit integer, also if zeros follow a decimal point; NULL when it does not convert."""
+    return F.when(s.contains("."), F.regexp_replace(s, r"^(-?[0-9]+)\.0+$", "$1")).otherwise(s).try_cast("bigint")
 
 
 def as_double(s: Column) -> Column:
@@ -99,11 +100,12 @@ def as_decimal(s: Column, precision: int, scale: int) -> Column:
     return s.try_cast(f"decimal({precision},{scale})")
 
 
-def as_timestamp(s: Column) -> Column:
-    """ISO-8601 text without zone, or an integer of epoch microseconds."""
-    return (F.when(s.rlike(r"^-?[0-9]+$"),
-                   F.timestamp_micros(s.try_cast("bigint")).cast("timestamp_ntz"))
-            .otherwise(s.try_cast("timestamp_ntz")))
+def as_timestamp(v: Column) -> Column:
+    """A variant timestamp: ISO-8601 text without zone, or an integer of epoch microseconds; anything else NULL."""
+    kind, iso = F.schema_of_variant(v), F.try_variant_get(v, "$", "string")
+    return (F.when((kind == F.lit("STRING")) & iso.rlike(ISO_TIMESTAMP), iso.try_cast("timestamp_ntz"))
+            .when(kind == F.lit("BIGINT"),
+                  F.timestamp_micros(F.try_variant_get(v, "$", "bigint")).cast("timestamp_ntz")))
 
 
 def as_date(v: Column) -> Column:

@@ -36,7 +36,7 @@ def current_responses(raw_responses: DataFrame) -> DataFrame:
     j = F.col("j")
     rows = raw_responses.select(
         P.read_fields("record_value", ["response_id", "customer_id", "campaign_id", "responded_at",
-                                       "__deleted"]).alias("j"), *VERSION_ORDER
+                                       "__deleted"], ("responded_at",)).alias("j"), *VERSION_ORDER
     ).select("j.response_id", "j.customer_id", "j.campaign_id",
              P.as_timestamp(j["responded_at"]).alias("responded_at"),
              j["__deleted"].alias("_deleted"), *VERSION_ORDER)

@@ -49,7 +49,7 @@ def response_rows(raw_responses: DataFrame, keep: tuple[str, ...] | list[str] =
     """
     j = F.col("j")
     return raw_responses.select(
-        P.read_fields("record_value", ["customer_id", "campaign_id", "responded_at"]).alias("j"), *keep
+        P.read_fields("record_value", ["customer_id", "campaign_id", "responded_at"], ("responded_at",)).alias("j"), *keep
     ).select(j["customer_id"].alias("customer_id"), j["campaign_id"].alias("campaign_id"),
              P.as_timestamp(j["responded_at"]).alias("responded_at"), *keep)
 

@@ -31,9 +31,9 @@ select customer_id, email, first_name, last_name, first_name || ' ' || last_name
             when coalesce(campaign_responses, 0) >= 2 then 'engaged'
             when coalesce(campaign_responses, 0) >= 1 then 'responsive'
             else 'unresponsive' end as campaign_engagement_level,
-       cast(round(least(100, 5 * coalesce(total_orders, 0)
+       cast(floor(0.5 + least(100, 5 * coalesce(total_orders, 0)
                         + least(coalesce(lifetime_revenue, 0) / 100, 30)
                         + 3 * coalesce(campaign_responses, 0)
-                        + case when last_order_date >= date '2024-07-01' - 30 then 20 else 0 end), 0) as integer)
+                        + case when last_order_date >= date '2024-07-01' - 30 then 20 else 0 end)) as integer)
          as customer_health_score
 from j

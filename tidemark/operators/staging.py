@@ -59,7 +59,8 @@ CUSTOMER_TEXT = ["customer_id", "email", "first_name", "last_name", "company", "
 
 def customer_versions(raw: DataFrame) -> DataFrame:
     """Every landed customer row, typed, with its envelope and delete flag."""
-    rows = _fields(raw, CUSTOMER_TEXT + ["created_at", "updated_at", "__deleted"])
+    rows = _fields(raw, CUSTOMER_TEXT + ["created_at", "updated_at", "__deleted"],
+                   variant_names=("created_at", "updated_at"))
     return rows.select(
         *[_f(c).alias(c) for c in CUSTOMER_TEXT],
         P.as_timestamp(_f("created_at")).alias("created_at"),
