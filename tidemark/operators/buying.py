@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,3 +118,29 @@ def repurchase_scores(completed: DataFrame, cutoff: str = "2024-04-01", days: in
     top = classes.agg(F.max("class")).scalar()
     return buyers(end).withColumn("class", F.least("class", top)).join(classes, "class", "left").select(
         "customer_email", "orders_before", "bought_again", score.alias("score"))
+
+
+SKETCH_BITS = 14
+
+
+def daily_buyers(completed: DataFrame) -> DataFrame:
+    """(order_date, orders, buyers): for each day, its orders and a mergeable sketch of who placed them."""
+    return completed.where("order_date is not null").groupBy("order_date").agg(
+        F.count("*").alias("orders"), F.hll_sketch_agg(simple_lower(F.col("customer_email")), SKETCH_BITS).alias("buyers"))
+
+
+def active_buyers(daily: DataFrame, window_days: tuple[int, ...] = (1, 7, 30, 90)) -> DataFrame:
+    """Distinct buyers and orders of the ``window_days`` up to each day, from ``daily_buyers`` alone.
+
+    The standard error of an estimate is 0.8%. There is one row a day, however
+    many orders it has, so a single task can slide over all days.
+    """
+    day = F.datediff("order_date", F.lit("1970-01-01").cast("date"))
+    parts = []
+    for days in window_days:
+        window = Window.orderBy(day).rangeBetween(1 - days, 0)
+        parts.append(daily.select(
+            "order_date", F.lit(days).alias("window_days"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers").over(window)).alias("buyers_estimate"),
+            F.sum("orders").over(window).alias("orders")))
+    return reduce(DataFrame.union, parts)

@@ -12,8 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ads, buying, channels, customers, erasure, history, landing, quality, staging
+from tidemark.operators import ads, buying, channels, customers, erasure, history, landing, purchases, quality, staging
 from tidemark.operators import summaries
+from tidemark.operators.components import stored
 from tidemark.plans import nightly
 from tidemark.plans.marts import MARTS, Inputs, LandedInputs, build_marts
 from tidemark.session import apply_job_conf
@@ -32,6 +33,7 @@ from tidemark.sources.tables import (CHANGE_TABLES, RAW_TABLES, read_api_respons
                                      read_messages, read_raw, stream_messages, stream_raw)
 from tidemark.storage import list_dirs, run_dir
 from tidemark.streaming import jobs as streams
+from tidemark.streaming.sinks import OnceTable
 
 log = logging.getLogger(__name__)
 
@@ -583,3 +585,27 @@ def land_and_refresh_marts(spark: SparkSession, base: str, warehouse: str | None
         row = row.select(F.lit(name).alias("model"), "rows", "total")
         totals = row if totals is None else totals.union(row)
     return totals
+
+
+# --- Deliveries and buyers over time ----------------------------------------------
+
+def deduplicated_raw_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Each message of the raw tables once, stored by a stream that follows them."""
+    apply_job_conf(spark)
+    root = run_dir(spark, "deduplicated_raw_stream")
+    streams.store_once([stream_raw(spark, base, name) for name in RAW_TABLES], f"{root}/messages", f"{root}/checkpoint")
+    return OnceTable(f"{root}/messages").read(spark).select(
+        "kafka_topic", "kafka_partition", "kafka_offset", "record_key", "record_value", "loaded_at")
+
+
+def orders_with_customer_at_purchase(spark: SparkSession, base: str) -> DataFrame:
+    """Completed orders with the CRM customer as they were on the day of purchase."""
+    src = _inputs(spark, base)
+    versions = staging.customer_versions(src.raw("raw_crm_customers"))
+    return purchases.orders_with_customer_at_purchase(src.completed(), src.customers(), versions)
+
+
+def active_buyers(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct buyers in windows of 1 to 90 days, from one stored summary a day."""
+    daily = stored(buying.daily_buyers(_inputs(spark, base).completed()), f"{run_dir(spark, 'active_buyers')}/daily")
+    return buying.active_buyers(daily)

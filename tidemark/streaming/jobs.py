@@ -9,6 +9,8 @@ a later call resumes from the checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tidemark.operators.channels import ATTRIBUTION_KEYS, channel_aggregates, ch
 from tidemark.operators.landing import change_messages_per_hour, to_envelope
 from tidemark.operators.staging import (CUSTOMER_COLUMNS, customer_versions, stg_fb_ads,
                                         stg_ga_sessions, stg_google_ads)
-from tidemark.streaming.sinks import KeyedTable
+from tidemark.streaming.sinks import KeyedTable, OnceTable
 
 ORDER = ["loaded_at", "kafka_partition", "kafka_offset"]
 
@@ -127,3 +129,13 @@ def land_messages(message_stream: DataFrame, raw_root: str, rejected_root: str,
         for q in queries:
             q.awaitTermination()
     return queries
+
+
+def store_once(raw_streams: list[DataFrame], table_root: str, checkpoint: str, available_now: bool = True):
+    """Store each broker message of some raw streams once; see ``OnceTable``."""
+    rows = reduce(DataFrame.unionByName, raw_streams)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(OnceTable(table_root).merge)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.operators.latest import latest_per_key
+from tidemark.sources.tables import RAW_ENVELOPE_SCHEMA
 from tidemark.storage import list_dirs, path_exists
 
 PREFIX = "batch="
@@ -69,3 +71,39 @@ class KeyedTable:
         if not batches or (bases and bases[-1] >= batches[-1]):
             return
         self.latest(spark).write.mode("overwrite").parquet(self._path(batches[-1], BASE))
+
+
+class OnceTable:
+    """Broker messages stored once each, however often and however late they are delivered again.
+
+    A batch leaves out what earlier batches have stored. It looks only at their
+    offsets, and only in the blocks of offsets that it touches, so the stream
+    itself keeps no state. A batch is stored under its id and only compared with
+    lower ones: replayed after a stop, it stores the same messages again in the
+    same place.
+    """
+
+    MESSAGE = ["kafka_topic", "kafka_partition", "kafka_offset"]
+
+    def __init__(self, root: str, block: int = 1_000_000):
+        self.root, self.block = root.rstrip("/"), block
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """foreachBatch handler: store the messages of a batch that no earlier batch has."""
+        spark = rows.sparkSession
+        new = rows.withColumn("block", F.floor(F.col("kafka_offset") / self.block)).dropDuplicates(self.MESSAGE)
+        if path_exists(spark, self.root):
+            low, high = new.agg(F.min("block"), F.max("block")).first()
+            # An empty batch has no blocks, and then nothing to compare.
+            known = self._stored(spark).where((F.col("batch") < batch_id) & F.col("block").between(low or 0, high or 0))
+            new = new.join(known.select(*self.MESSAGE), self.MESSAGE, "left_anti")
+        new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("block") \
+            .parquet(f"{self.root}/batch={batch_id}")
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        schema = StructType([*RAW_ENVELOPE_SCHEMA.fields, StructField("batch", LongType()), StructField("block", LongType())])
+        return spark.read.schema(schema).parquet(self.root)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All stored messages."""
+        return self._stored(spark).drop("batch", "block")
