@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import add_columns
-from tidemark.llm.components import connected_components, stored
+from tidemark.operators.components import connected_components, stored
 from tidemark.llm.simhash import unite
 from tidemark.llm.vectors import is_finite, matrix, summed, width_of
 from tidemark.storage import run_dir

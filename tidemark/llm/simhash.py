@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import add_columns, utf8_texts
-from tidemark.llm.components import connected_components, stored
+from tidemark.operators.components import connected_components, stored
 from tidemark.storage import run_dir
 
 BITS = 64
