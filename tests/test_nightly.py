@@ -1,11 +1,13 @@
 """Two incremental nightly runs equal a build over everything landed by the second."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as H
 from tidemark.operators import staging as S
 from tidemark.plans import nightly
 from tidemark.sources.tables import RAW_TABLES, read_raw
+from tests.compare import same_rows
 from tests.conftest import write_tables
 
 FIRST, SECOND = "2024-04-01 00:00:00", "2024-07-01 00:00:00"
@@ -80,3 +82,25 @@ def test_nightly_reads_a_landing_folder(spark, data_dir, tmp_path):
     assert got.count() > 0
     assert sorted(map(tuple, got.drop("loaded_at").collect()), key=str) == \
         sorted(map(tuple, want.drop("loaded_at").collect()), key=str)
+
+
+def test_nights_that_break_off_lose_nothing(spark, data_dir, tmp_path, monkeypatch):
+    """Each night ends at a later step than the one before it; the last one succeeds."""
+    base, warehouse = f"{data_dir}/sf0.001", str(tmp_path / "warehouse")
+    nightly.nightly_refresh(spark, base, warehouse, "2024-01-10 00:00:00")
+    steps = [(nightly, "refresh_order_summary"), (nightly.incremental, "read_daily"), (nightly.quality, "data_tests_run")]
+    for day, (module, step) in enumerate(steps):
+        with monkeypatch.context() as broken:
+            broken.setattr(module, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                nightly.nightly_refresh(spark, base, warehouse, f"2024-0{2 + day}-10 00:00:00")
+    nightly.nightly_refresh(spark, base, warehouse, SECOND)
+    once = str(tmp_path / "once")
+    nightly.nightly_refresh(spark, base, once, SECOND)
+    tag = f"run={nightly.run_tag(SECOND)}"
+    for table in ("state/crm_customers", "state/ecom_orders", "state/ecom_order_items", "customer_order_summary", "customer_360",
+                  "campaign_roi", "marketing_attribution", "data_tests"):
+        got, expected = ([tuple(r) for r in spark.read.parquet(f"{w}/{table}/{tag}").collect()] for w in (warehouse, once))
+        assert same_rows(got, expected) == (True, ""), table
+    daily = [[tuple(r) for r in nightly.incremental.read_daily(spark, f"{w}/ad_performance_daily").collect()] for w in (warehouse, once)]
+    assert same_rows(*daily) == (True, "")

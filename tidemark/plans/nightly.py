@@ -13,9 +13,12 @@ A warehouse folder persists across nights. Each run, tagged by its run time:
 3. applies one snapshot run to the stored customer history;
 4. runs every data test over the stored marts.
 
-Every output of a run goes to new ``run=<tag>`` folders; a run reads the
-newest complete folders of earlier runs, so a failed run leaves the previous
-state untouched and rerunning the same tag reproduces it.
+Every output of a run goes to new ``run=<tag>`` folders. Its test results are
+stored last and mark the run as finished. A run reads only the folders of the
+newest finished run before it, so what a failed run has stored is ignored, its
+rows are picked up by the next night, and rerunning a tag reproduces it. The
+daily fact is shared by all runs: every day that was touched since the newest
+finished run is recomputed from the report rows, whatever is stored for it.
 """
 
 from __future__ import annotations
@@ -44,6 +47,12 @@ CURRENT_STATE = {
 }
 
 
+def finished_run(spark: SparkSession, warehouse: str, before: str | None = None) -> str | None:
+    """The folder name of the newest finished run, or of the newest before a tag."""
+    path = newest_complete(spark, f"{warehouse}/data_tests", RUN, before)
+    return path and path.rpartition("/")[2]
+
+
 def run_tag(run_time: str) -> str:
     """A sortable folder tag for a run time ('2024-07-01 00:00:00' -> '20240701T000000')."""
     return run_time.replace("-", "").replace(":", "").replace(" ", "T")
@@ -61,19 +70,18 @@ class Refreshed:
 
 
 def refresh_current_state(spark: SparkSession, read_since, changed: list[date] | None, versions,
-                          key: str, root: str, tag: str) -> Refreshed:
+                          key: str, root: str, tag: str, finished: str | None) -> Refreshed:
     """Merge newly landed versions into the stored newest-version-per-key table.
 
     ``read_since(mark)`` returns the raw rows loaded at or after ``mark``
     (all rows for ``None``); only those of ``changed`` load dates are typed and
     ranked with the stored state.
     """
-    previous_path = newest_complete(spark, root, RUN, before=tag)
     path = f"{root}/{RUN}{tag}"
-    if previous_path is None or changed is None:
+    if finished is None or changed is None:
         latest_per_key(versions(read_since(None)), [key]).write.mode("overwrite").parquet(path)
         return Refreshed(spark.read.parquet(path), None, None)
-    previous = spark.read.parquet(previous_path)
+    previous = spark.read.parquet(f"{root}/{finished}")
     mark = datetime.combine(min(changed), time.min) if changed else None
     fresh = versions(read_since(mark).where(F.to_date("loaded_at").isin(changed)))
     latest_per_key(previous.unionByName(fresh), [key]).write.mode("overwrite").parquet(path)
@@ -81,7 +89,7 @@ def refresh_current_state(spark: SparkSession, read_since, changed: list[date] |
 
 
 def refresh_order_summary(spark: SparkSession, orders: Refreshed, items: Refreshed,
-                          root: str, tag: str) -> DataFrame:
+                          root: str, tag: str, finished: str | None) -> DataFrame:
     """The per-email order summary, recomputed only for emails whose orders changed.
 
     An email's summary depends on its completed orders and their lines, so
@@ -92,8 +100,7 @@ def refresh_order_summary(spark: SparkSession, orders: Refreshed, items: Refresh
     order_cols = staging.ORDER_COLUMNS
     completed = staging.completed_orders(orders.now.select(*order_cols))
     lines = items.now.select(*staging.ORDER_ITEM_COLUMNS)
-    previous_path = newest_complete(spark, root, RUN, before=tag)
-    if previous_path is None or orders.changed is None or items.changed is None:
+    if finished is None or orders.changed is None or items.changed is None:
         summary = customers.customer_order_summary(completed, customers.order_items_agg(lines))
         return _store(summary, f"{root}/{RUN}{tag}")
     item_sides = [items.now]
@@ -112,54 +119,51 @@ def refresh_order_summary(spark: SparkSession, orders: Refreshed, items: Refresh
     redo_orders = completed.join(affected, same_email, "left_semi")
     redo_lines = lines.join(redo_orders.select("order_id"), "order_id", "left_semi")
     redone = customers.customer_order_summary(redo_orders, customers.order_items_agg(redo_lines))
-    stored = spark.read.parquet(previous_path)
+    stored = spark.read.parquet(f"{root}/{finished}")
     kept = stored.join(affected, stored["customer_email"].eqNullSafe(affected["customer_email"]),
                        "left_anti")
     return _store(kept.unionByName(redone.select(*stored.columns)), f"{root}/{RUN}{tag}")
 
 
-def changed_load_dates(rows: DataFrame, root: str, tag: str) -> list[date] | None:
-    """The load dates on which rows were added since the last run; None on a first run.
+def changed_load_dates(rows: DataFrame, root: str, tag: str, finished: str | None) -> list[date] | None:
+    """The load dates on which rows were added since the newest ``finished`` run; None without one.
 
     Landed tables only grow, so a date has new rows exactly when its number of
     rows has changed. That also finds a batch that was committed after a run
     began but carries an earlier stamp.
     """
-    spark = rows.sparkSession
-    previous = newest_complete(spark, root, RUN, before=tag)
     now = _store(rows.groupBy(F.to_date("loaded_at").alias("load_date")).agg(F.count("*").alias("n")),
                  f"{root}/{RUN}{tag}")
-    if previous is None:
+    if finished is None:
         return None
-    before = spark.read.parquet(previous).withColumnRenamed("n", "was")
+    before = rows.sparkSession.read.parquet(f"{root}/{finished}").withColumnRenamed("n", "was")
     changed = now.join(before, "load_date", "left").where("was is null or n != was")
     return [r.load_date for r in changed.collect()]
 
 
 def refresh_engagement_state(spark: SparkSession, rows: DataFrame, changed: list[date] | None,
-                             root: str, tag: str) -> DataFrame:
+                             root: str, tag: str, finished: str | None) -> DataFrame:
     """Response counts and latest response per load date, customer and campaign.
 
     Counts include every landed row, repeated deliveries too. Load dates with
     new rows are counted afresh; the other ones keep their stored counts.
     """
     load_date = F.to_date("loaded_at")
-    previous_path = newest_complete(spark, root, RUN, before=tag)
-    if changed is not None and previous_path is not None:
+    if changed is not None and finished is not None:
         rows = rows.where(load_date.isin(changed))
     fresh = (customers.response_rows(rows, keep=["loaded_at"])
              .groupBy(load_date.alias("load_date"), "customer_id", "campaign_id")
              .agg(F.count(F.lit(1)).alias("responses"),
                   F.max("responded_at").alias("last_response")))
-    if changed is not None and previous_path is not None:
-        fresh = spark.read.parquet(previous_path).where(~F.col("load_date").isin(changed)).unionByName(fresh)
+    if changed is not None and finished is not None:
+        fresh = spark.read.parquet(f"{root}/{finished}").where(~F.col("load_date").isin(changed)).unionByName(fresh)
     return _store(fresh, f"{root}/{RUN}{tag}")
 
 
 def refresh_daily_fact(spark: SparkSession, path: str, google: DataFrame, fb: DataFrame,
-                       root: str, tag: str) -> None:
+                       root: str, tag: str, finished: str | None) -> None:
     """Recompute every day of the stored daily fact for which report rows have landed."""
-    changed = [changed_load_dates(rows, f"{root}/{name}", tag)
+    changed = [changed_load_dates(rows, f"{root}/{name}", tag, finished)
                for name, rows in (("google_ads", google), ("fb_ads", fb))]
 
     def unified(google: DataFrame, fb: DataFrame) -> DataFrame:
@@ -200,6 +204,7 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
     reads of recent loads prune whole load-date folders.
     """
     tag = run_tag(run_time)
+    finished = finished_run(spark, warehouse, before=tag)
     cutoff = F.lit(run_time).cast("timestamp_ntz")
 
     def landed(name: str, since=None) -> DataFrame:
@@ -215,27 +220,27 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
     for name, (raw_name, versions, key, columns) in CURRENT_STATE.items():
         refreshed[name] = refresh_current_state(
             spark, lambda since, t=raw_name: landed(t, since),
-            changed_load_dates(landed(raw_name), f"{warehouse}/loads/{name}", tag),
-            versions, key, f"{warehouse}/state/{name}", tag)
+            changed_load_dates(landed(raw_name), f"{warehouse}/loads/{name}", tag, finished),
+            versions, key, f"{warehouse}/state/{name}", tag, finished)
         refreshed[name].now.select(*columns).createOrReplaceTempView(f"stg_{name}")
     state = {name: r.now for name, r in refreshed.items()}
 
     crm = state["crm_customers"].select(*staging.CUSTOMER_COLUMNS)
     summary = refresh_order_summary(spark, refreshed["ecom_orders"],
                                     refreshed["ecom_order_items"],
-                                    f"{warehouse}/customer_order_summary", tag)
+                                    f"{warehouse}/customer_order_summary", tag, finished)
 
     response_log = landed("raw_crm_campaign_responses")
     engagement = refresh_engagement_state(
-        spark, response_log, changed_load_dates(response_log, f"{warehouse}/loads/campaign_responses", tag),
-        f"{warehouse}/state/campaign_responses", tag)
+        spark, response_log, changed_load_dates(response_log, f"{warehouse}/loads/campaign_responses", tag, finished),
+        f"{warehouse}/state/campaign_responses", tag, finished)
     responses = engagement_from_state(engagement)
     marts = {"customer_360": _store(customers.customer_360(crm, summary, responses, as_of),
                                     f"{warehouse}/customer_360/{RUN}{tag}")}
 
     daily_path = f"{warehouse}/ad_performance_daily"
     refresh_daily_fact(spark, daily_path, landed("raw_google_ads"), landed("raw_fb_ads"),
-                       f"{warehouse}/loads", tag)
+                       f"{warehouse}/loads", tag, finished)
     marts["ad_performance_daily"] = incremental.read_daily(spark, daily_path)
     marts["campaign_roi"] = _store(
         ads.campaign_roi(marts["ad_performance_daily"]).select(*ads.ROI_COLUMNS),
@@ -245,8 +250,7 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
         f"{warehouse}/marketing_attribution/{RUN}{tag}")
 
     history_root = f"{warehouse}/crm_customer_history"
-    previous = newest_complete(spark, history_root, RUN, before=tag)
-    stored = spark.read.schema(history.HISTORY_DDL).parquet(previous) if previous else None
+    stored = spark.read.schema(history.HISTORY_DDL).parquet(f"{history_root}/{finished}") if finished else None
     current_customers = state["crm_customers"].filter(
         ~F.coalesce(F.col("_deleted") == "true", F.lit(False)))
     _store(history.snapshot_run(stored, current_customers, run_time),
@@ -256,18 +260,18 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str,
 
 
 def stored_history(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The newest stored customer history."""
+    """The last finished run's customer history."""
     return spark.read.schema(history.HISTORY_DDL).parquet(
-        newest_complete(spark, f"{warehouse}/crm_customer_history", RUN))
+        f"{warehouse}/crm_customer_history/{finished_run(spark, warehouse)}")
 
 
 def stored_summary(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The newest stored per-email order summary."""
-    return spark.read.parquet(newest_complete(spark, f"{warehouse}/customer_order_summary", RUN))
+    """The last finished run's per-email order summary."""
+    return spark.read.parquet(f"{warehouse}/customer_order_summary/{finished_run(spark, warehouse)}")
 
 
 def stored_state(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The newest stored current state of a change table, as its staging view."""
+    """The last finished run's current state of a change table, as its staging view."""
     columns = CURRENT_STATE[name][3]
-    return spark.read.parquet(newest_complete(spark, f"{warehouse}/state/{name}", RUN)).select(
+    return spark.read.parquet(f"{warehouse}/state/{name}/{finished_run(spark, warehouse)}").select(
         *columns)
