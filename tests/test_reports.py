@@ -108,3 +108,27 @@ def test_extraction_gaps_cover_failed_runs(spark):
         by_source.setdefault(g.source, []).append(str(g.missing_date))
     assert len(by_source["google_ads"]) == 8
     assert len(by_source["google_analytics"]) == 7 and "2024-06-01" not in by_source["google_analytics"]
+
+
+def test_extraction_run_survives_absent_null_and_failing_sources(spark, tmp_path, monkeypatch):
+    """Search ads are absent, one session lacks its number of users, and social ads can't be written."""
+    from tidemark.plans import queries as q
+    session = ga_row("20240601")
+    broken = json.loads(json.dumps(session))
+    broken["metricValues"][1]["value"] = None
+    rows = [response(1, "google_analytics", 1, 1, {"rows": [session, broken]}),
+            response(2, "facebook_ads", 1, 1, {"data": [{"date_start": "2024-06-01", "campaign_id": "c"}]})]
+    base, out = tmp_path / "in", str(tmp_path / "out")
+    spark.createDataFrame(rows, API_RESPONSE_SCHEMA).write.parquet(f"{base}/api_responses.parquet")
+    real = q.write_avro
+
+    def write(df, path, schema, **options):
+        if schema["name"] == "FBAdsMetric":
+            raise OSError("disk full")
+        real(df, path, schema, **options)
+    monkeypatch.setattr(q, "write_avro", write)
+    published = q.marketing_extraction_run(spark, str(base), out=out).collect()
+    assert [(r.topic, r.run_id) for r in published] == [("marketing.ga_sessions", 1)]
+    rejected = spark.read.parquet(f"{out}/rejected").where("topic = 'marketing.ga_sessions'").collect()
+    assert [r.missing_fields for r in rejected] == [["users"]]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/failed").collect()] == [("marketing.fb_ads", "disk full")]

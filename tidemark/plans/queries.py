@@ -428,8 +428,8 @@ def marketing_extraction_run(spark: SparkSession, base: str, out: str | None = N
     Each topic's records are written as Avro under its record schema, with no
     key, in one folder per extraction run. A record that lacks a required field
     can't be written; it is set aside in ``<out>/rejected`` with the fields'
-    names. A source that fails is logged and skipped without stopping the
-    others. The result is read back from what was published.
+    names. A source that fails is skipped without stopping the others, and
+    ``<out>/failed`` says which and why. The result is read back from what was published.
     """
     apply_job_conf(spark)
     out = out or run_dir(spark, "marketing_extraction_run")
@@ -444,9 +444,11 @@ def marketing_extraction_run(spark: SparkSession, base: str, out: str | None = N
         try:
             checked.where(F.size("missing_fields") > 0).write.mode("overwrite").parquet(f"{out}/rejected/topic={topic}")
             write_avro(checked.where(F.size("missing_fields") == 0), path, schema, partition_by=["run_id"])
-        except Exception:
+        except Exception as error:
             # One failing source must not stop the others.
             log.exception("publishing %s records failed; other sources continue", topic)
+            spark.createDataFrame([(topic, str(error))], "topic string, reason string") \
+                .write.mode("append").parquet(f"{out}/failed")
             continue
         if not any(name.startswith("run_id=") for name in list_dirs(spark, path)):
             continue  # a source without counted responses
