@@ -139,7 +139,7 @@ def score_documents(docs: DataFrame, order: int = 2, block: int = BLOCK) -> Data
     blocks = dealt.groupBy("block")
     sent = blocks.applyInArrow(_request(count, order), "part bigint, block bigint, grams binary, numbers binary")
     answers = sent.groupBy("part").applyInArrow(_answer, "block bigint, part bigint, totals binary")
-    schema = docs.select("doc_id").schema.add("n_words", "bigint").add("known", "double").add("single", "double")
+    schema = docs.select("doc_id").schema.add("n_words", "long").add("known", "double").add("single", "double")
     found = stored(blocks.cogroup(answers.groupBy("block")).applyInArrow(_score(order), schema),
                    f"{run_dir(docs.sparkSession, 'lm-scores')}/sums")
     total = found.agg(F.sum("n_words")).first()[0] or 0
