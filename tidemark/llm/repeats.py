@@ -41,7 +41,8 @@ from tidemark.storage import run_dir
 
 GRAM = 32
 SLICE = 1 << 20
-COMPARED = 1 << 22
+COMPARED = 1 << 20
+STRINGS = 1000
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -83,16 +84,19 @@ def text_regions(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
 def repeated_starts(regions: list[bytes], length: int) -> list[np.ndarray]:
     """For each of some distinct regions: the starts of strings that another one has too."""
     data = np.frombuffer(b"".join(regions), np.uint8)
-    bucket = np.zeros(len(data) + length, np.uint64)
-    for k in range(8):
-        bucket[:len(data) - k] |= data[k:].astype(np.uint64) << np.uint64(8 * k)
-    size = 8
+    bucket, n, size = np.zeros(len(data) + length, np.uint64), len(data), 8
+    for k in range(size):
+        bucket[:n - k] |= data[k:].astype(np.uint64) << np.uint64(8 * k)
     while size < length:
         # The last step overlaps, so that it ends at the length exactly.
         later = min(size, length - size)
-        _, bucket[:len(data)] = np.unique(bucket[:len(data)], return_inverse=True)
-        joined = (bucket[:len(data)] << np.uint64(32)) | bucket[later:len(data) + later]
-        bucket[:len(data)] = joined
+        order = np.argsort(bucket[:n])
+        ranked = bucket[order]
+        bucket[order] = np.cumsum(np.r_[False, ranked[1:] != ranked[:-1]], dtype=np.uint32)
+        del order, ranked
+        later_ids = bucket[later:n + later].copy()
+        bucket[:n] <<= np.uint64(32)
+        bucket[:n] |= later_ids
         size += later
     sizes = np.fromiter(map(len, regions), np.int64, len(regions))
     first = np.cumsum(sizes) - sizes
@@ -250,7 +254,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
                         many.append((data, name, p["start"]))
                     else:
                         rows.append((p["anchor"], data, name, p["start"], None))
-            parts = (string_rows(many[k:k + 5000], length) for k in range(0, len(many), 5000))
+            parts = (string_rows(many[k:k + STRINGS], length) for k in range(0, len(many), STRINGS))
             rows = chain(rows, chain.from_iterable(parts))
             while part := list(islice(rows, 10_000)):
                 yield pa.RecordBatch.from_arrays(
@@ -269,9 +273,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
     def name(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([hashlib.blake2b(t, digest_size=16).digest() for t in utf8_texts(batch)], pa.binary())]
 
-    named = add_columns(docs, "text_id binary", name)
-    spans = repeated_spans(named.select("text_id", "text"), length, crowd).groupBy("text_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("_repeated"))
+    named = add_columns(docs, "_text_id binary", name)
+    spans = repeated_spans(named.select(F.col("_text_id").alias("text_id"), "text"), length, crowd).groupBy(
+        F.col("text_id").alias("_text_id")).agg(F.collect_set(F.struct("start", "end")).alias("_repeated"))
 
     def remove(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = []
@@ -282,6 +286,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
             rows.append((kept, len(text), len(text) - len(kept), len(gone)))
         columns = zip(*rows, strict=True) if rows else [()] * 4
         return [pa.array(x, t) for x, t in zip(columns, (pa.binary(), *[pa.int64()] * 3), strict=True)]
-    joined = named.join(spans, "text_id", "left")
+    joined = named.join(spans, "_text_id", "left")
     return add_columns(joined, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", remove) \
-        .drop("text_id", "_repeated")
+        .drop("_text_id", "_repeated")
