@@ -24,13 +24,13 @@ whole. Rows with equal texts are copies of each other, also if they repeat an id
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,11 +165,12 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
                 for n, (anchor, region, name, a, size, _) in enumerate(rows[k:k + 100_000]):
                     new = region not in met
                     met.add(region)
-                    deal = int.from_bytes(region[:8], "little", signed=True) if new else k + n
-                    out.append((anchor, deal, region if new else b"", name, a, size, total[region] if new else 2))
+                    deal, other = struct.unpack("<qq", region) if new else (k + n, None)
+                    out.append((anchor, deal, other, name, a, size, total[region] if new else 2))
                 anchor, *rest = zip(*out, strict=True)
+                types = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(anchor, np.uint64).view(np.int64)), *map(pa.array, rest)],
+                    [pa.array(np.array(anchor, np.uint64).view(np.int64)), *map(pa.array, rest, types)],
                     names=["anchor", "deal", "region", "text_id", "start", "size", "copies"])
 
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,16 +178,21 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
         if not tables:
             return
         table = pa.Table.from_batches(tables)
-        region = table["region"].combine_chunks().dictionary_encode().indices.to_numpy()
-        _, first = np.unique(region, return_index=True)
-        repeated = np.bincount(region, table["copies"].to_numpy())[region] > 1
-        open_rows = first[pc.binary_length(table["region"]).to_numpy()[first] > 0]
+        # Both halves of a digest tell regions apart; rows without one are known to be repeated.
+        known = table["region"].is_null().to_numpy()
+        deal, other = table["deal"].to_numpy(), table["region"].fill_null(0).to_numpy()
+        order = np.lexsort((other, deal, known))
+        new = np.r_[True, (np.diff(deal[order]) != 0) | (np.diff(other[order]) != 0) | (np.diff(known[order]) != 0)]
+        region = np.empty(len(order), np.int64)
+        region[order] = np.cumsum(new) - 1
+        repeated = known | (np.bincount(region, table["copies"].to_numpy())[region] > 1)
+        open_rows = order[new & ~known[order]]
         for rows, is_open in ((np.flatnonzero(repeated), False), (open_rows, True)):
             part = table.select(["anchor", "text_id", "start", "size"]).take(pa.array(rows))
             yield from part.append_column("open", pa.array(np.full(len(rows), is_open))).to_batches(100_000)
 
     regions = docs.mapInArrow(
-        cut, "anchor bigint, deal bigint, region binary, text_id binary, start bigint, size bigint, copies bigint")
+        cut, "anchor bigint, deal bigint, region bigint, text_id binary, start bigint, size bigint, copies bigint")
     sorted_out = stored(regions.repartition("deal").mapInArrow(
         sort_out, "anchor bigint, text_id binary, start bigint, size bigint, open boolean"),
         run_dir(docs.sparkSession, "repeated-regions"))
