@@ -145,7 +145,7 @@ def string_rows(regions: list[tuple[bytes, bytes, int]], length: int) -> Iterato
 def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> DataFrame:
     """(text_id, start, end): the stretches of each different text that repeated strings cover.
 
-    ``docs`` has the columns ``text`` and ``text_id``, a digest of the text. An
+    ``docs`` has the columns ``text`` and ``_text_id``, a digest of the text. An
     anchor with over ``crowd`` different regions is compared by digests of strings.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +191,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
             part = table.select(["anchor", "text_id", "start", "size"]).take(pa.array(rows))
             yield from part.append_column("open", pa.array(np.full(len(rows), is_open))).to_batches(100_000)
 
-    regions = docs.mapInArrow(
+    regions = docs.select(F.col("_text_id").alias("text_id"), "text").mapInArrow(
         cut, "anchor bigint, deal bigint, region bigint, text_id binary, start bigint, size bigint, copies bigint")
     sorted_out = stored(regions.repartition("deal").mapInArrow(
         sort_out, "anchor bigint, text_id binary, start bigint, size bigint, open boolean"),
@@ -252,9 +252,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, many = [], []
-            for name, text, places in zip(batch.column("text_id").to_pylist(), utf8_texts(batch),
+            for name, text, places in zip(batch.column("_text_id").to_pylist(), utf8_texts(batch),
                                           batch.column("places").to_pylist(), strict=True):
-                for p in places:
+                for p in places or ():
                     data = text[p["start"]:p["start"] + p["size"]]
                     if p["crowded"]:
                         many.append((data, name, p["start"]))
@@ -267,7 +267,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
                     [pa.array(x, t) for x, t in zip(zip(*part, strict=True), types, strict=True)],
                     names=["anchor", "data", "text_id", "start", "end"])
 
-    partly = docs.join(wanted, "text_id").select("text_id", "text", "places").mapInArrow(
+    # All rows and columns are joined, just as ``remove_repeats`` does, so that Spark deals the texts out once for both.
+    partly = docs.join(wanted.withColumnRenamed("text_id", "_text_id"), "_text_id", "left").mapInArrow(
         fetch, "anchor bigint, data binary, text_id binary, start bigint, end bigint") \
         .repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(compare, "text_id binary, start bigint, end bigint")
@@ -280,7 +281,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> D
         return [pa.array([hashlib.blake2b(t, digest_size=16).digest() for t in utf8_texts(batch)], pa.binary())]
 
     named = add_columns(docs, "_text_id binary", name)
-    spans = repeated_spans(named.select(F.col("_text_id").alias("text_id"), "text"), length, crowd).groupBy(
+    spans = repeated_spans(named, length, crowd).groupBy(
         F.col("text_id").alias("_text_id")).agg(F.collect_set(F.struct("start", "end")).alias("_repeated"))
 
     def remove(batch: pa.RecordBatch) -> list[pa.Array]:
