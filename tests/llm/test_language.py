@@ -1,9 +1,11 @@
 """Language models: probabilities that add up, held-out accuracy and odd rows."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.llm.language import LanguageModel, identify_languages, ngram_hashes
+from tidemark.llm.language import LanguageModel, identify_languages, ngram_hashes, training_texts
 from tidemark.llm.queries import document_languages
 
 
@@ -35,3 +37,21 @@ def test_odd_rows(spark):
     assert found == [(0, "de"), (1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (6, "en"), (6, "en")]
     assert {r.lang_pred for r in identify_languages(docs, docs.limit(0)).collect()} == {"und"}
     assert identify_languages(docs.limit(0), docs).count() == 0
+
+
+def test_limits_come_from_texts_the_models_have_not_seen():
+    rng = random.Random(11)
+    texts = {name: [" ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(rng.randint(20, 60)))
+                    for _ in range(1200)] for name, letters in (("a", "aeioumnprst"), ("b", "aeiouzkwgdh"))}
+    model = LanguageModel.fit({name: t[:1000] for name, t in texts.items()}, accepted=0.9)
+    for name, t in texts.items():
+        found, _, rejected = model.predict(t[1000:])
+        assert set(found) == {name}
+        assert 0.04 < rejected.mean() < 0.2
+    assert model.predict(["qqqq jjjj xxxx vvvv ffff"])[2].all()
+
+
+def test_training_takes_whole_texts(spark):
+    rows = [(k, "x" * 70 + str(k), "a") for k in range(9)] + [(10, "y" * 500, "b"), (11, None, "b"), (12, "z", None)]
+    found = training_texts(spark.createDataFrame(rows, "doc_id int, text string, lang string"), 5, 150)
+    assert [len(t) for t in found["a"]] == [71, 71, 71] and found["b"] == ["y" * 500]

@@ -68,8 +68,14 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: dict[str, list[str]], accepted: float = 0.99) -> LanguageModel:
-        """Models of the languages' texts; ``accepted`` is the share of them that isn't rejected."""
+        """Models of the languages' texts; ``accepted`` is the share of such texts that isn't rejected.
+
+        Every fifth text of a language is kept out of its model and sets the limit,
+        unless it has fewer than five.
+        """
         names = sorted(texts)
+        held_out = {name: t[::5] if len(t) > 4 else t for name, t in texts.items()}
+        texts = {name: [s for k, s in enumerate(t) if k % 5 or len(t) < 5] for name, t in texts.items()}
         tables = [[] for _ in range(ORDER + 1)]
         for name in names:
             hashes = ngram_hashes(folded(texts[name])[0])
@@ -90,7 +96,7 @@ class LanguageModel:
             for k in range(1, ORDER + 1):
                 model._add_order(tables[k])
             for i, name in enumerate(names):
-                entropy, _ = model.cross_entropy(texts[name])
+                entropy, _ = model.cross_entropy(held_out[name])
                 own.append(np.quantile(entropy[:, i], accepted))
             model.limits = np.array(own)
         return model
@@ -164,13 +170,18 @@ class LanguageModel:
 
 
 def training_texts(labelled: DataFrame, most: int, most_chars: int) -> dict[str, list[str]]:
-    """The first ``most_chars`` characters of at most ``most`` texts (doc_id, text, lang) a language."""
+    """At most ``most`` whole texts (doc_id, text, lang) a language, chosen by hash.
+
+    No text is added to those of a language once they have ``most_chars`` characters.
+    """
+    labelled = labelled.where("lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).select("doc_id").distinct())
+    before = F.sum("chars").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = (labelled.select("doc_id", "lang", F.length("text").alias("chars"))
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= most)
+              .withColumn("before", before).where(F.coalesce("before", F.lit(0)) < most_chars).select("doc_id").distinct())
     # Ids alone are sent: at most ``most`` for each of the languages in use.
-    rows = (labelled.where("lang is not null and text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
-            .select("lang", F.substring("text", 1, most_chars).alias("text")))
+    rows = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
     texts: dict[str, list[str]] = {}
     for row in rows.toLocalIterator():
         texts.setdefault(row.lang, []).append(row.text)
@@ -178,11 +189,16 @@ def training_texts(labelled: DataFrame, most: int, most_chars: int) -> dict[str,
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, *, train_docs: int = 500,
-                       train_chars: int = 4000) -> DataFrame:
+                       train_chars: int = 1_000_000) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected``, learned from ``labelled``.
 
-    The models are fitted on a bounded sample: ``train_docs`` texts for each
-    language, ``train_chars`` characters of each. Whole texts are judged.
+    The models are fitted on a bounded sample of whole texts: at most ``train_docs``
+    for each language, and none beyond ``train_chars`` characters in all. Whole texts
+    are judged, however long. The score is the posterior of the language under equal
+    priors, as if the text had at most 50 letters. Of languages that fit equally well
+    the first by name is taken. An empty table gives an empty result, and without
+    labelled texts every language is ``und``. Input columns with the names of the new
+    ones are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(
         LanguageModel.fit(training_texts(labelled, train_docs, train_chars)))
