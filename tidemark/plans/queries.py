@@ -12,8 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ads, buying, channels, customers, erasure, history, landing, purchases, quality, staging
-from tidemark.operators import summaries
+from tidemark.operators import (access, ads, buying, channels, customers, erasure, history, landing, purchases, quality,
+                                removal, restatements, staging, summaries)
 from tidemark.operators.components import stored
 from tidemark.plans import nightly
 from tidemark.plans.marts import MARTS, Inputs, LandedInputs, build_marts
@@ -198,6 +198,27 @@ def campaign_revenue_attribution(spark: SparkSession, base: str, window_days: in
     return buying.campaign_revenue_attribution(src.completed(), src.customers(), responses, window_days)
 
 
+def campaign_removal_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Completed-order revenue credited to campaigns by the conversions that would be lost without each."""
+    src = _inputs(spark, base)
+    responses = buying.current_responses(src.raw("raw_crm_campaign_responses"))
+    events = stored(removal.path_events(src.completed(), src.customers(), responses), run_dir(spark, "path_events"))
+    return removal.campaign_removal_attribution(events, src.completed())
+
+
+def revenue_as_reported(spark: SparkSession, base: str) -> DataFrame:
+    """Completed-order revenue per order month, as it was known at each month end."""
+    return restatements.revenue_as_reported(staging.order_versions(_inputs(spark, base).raw("raw_ecom_orders")))
+
+
+def customer_data_export(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed message about each customer, stored so that one customer can be read alone."""
+    src = _inputs(spark, base)
+    export = access.customer_data_export(*map(src.raw, (
+        "raw_crm_customers", "raw_crm_campaign_responses", "raw_ecom_orders", "raw_ecom_order_items")))
+    return access.write_export(export, run_dir(spark, "customer_data")).select(*access.EXPORT_COLUMNS)
+
+
 def repurchase_scores(spark: SparkSession, base: str, cutoff: str = "2024-04-01") -> DataFrame:
     """Each known buyer's chance of ordering again within 90 days of ``cutoff``."""
     return buying.repurchase_scores(_inputs(spark, base).completed(), cutoff)
