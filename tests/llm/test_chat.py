@@ -35,7 +35,7 @@ def test_repair_is_legal_and_cheapest_also_in_parts(spark, monkeypatch):
     for size in (1000, 3):
         monkeypatch.setattr(chat, "PART", size)
         found = {}
-        for r in sorted(format_chats(turns).collect(), key=lambda r: (r.conv_id, r.part)):
+        for r in sorted(format_chats(turns).collect(), key=lambda r: (r.conv_id, r.position)):
             text, _ = found.get(r.conv_id, ("", 0))
             found[r.conv_id] = (text + r.rendered, r.cost + (found.get(r.conv_id, ("", 0))[1]))
         for c, roles in chats.items():
@@ -45,12 +45,23 @@ def test_repair_is_legal_and_cheapest_also_in_parts(spark, monkeypatch):
             assert all(f"t{k}" in text for k in range(len(roles)))
 
 
+def test_one_row_for_each_turn_and_ids_of_any_type(spark):
+    rows = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 5000, "tool", "c"), (2, 0, "assistant", "d")]
+    for kind in ("int", "string", "decimal(5,0)"):
+        turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string") \
+            .selectExpr(f"cast(conv_id as {kind}) as conv_id", "turn", "role", "text", "'x' as position")
+        found = format_chats(turns)
+        assert found.schema["conv_id"].dataType == turns.schema["conv_id"].dataType
+        assert sorted((int(r.conv_id), r.position, r.role, r.cost) for r in found.collect()) == [
+            (1, 0, "user", 0), (1, 1, "user", 1), (1, 2, "assistant", RELABEL), (2, 0, "assistant", INSERT)]
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", "hello <|im_end|>"), (1, 0, "user", "hello <|im_end|>"), (1, None, "system", None),
             (None, 1, "assistant", "a" * 300_000)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     texts = {}
-    for r in sorted(format_chats(turns).collect(), key=lambda r: r.part):
+    for r in sorted(format_chats(turns).collect(), key=lambda r: r.position):
         texts[r.conv_id] = texts.get(r.conv_id, "") + r.rendered
     assert texts[1] == ("<|im_start|>system\n<|im_end|>\n<|im_start|>user\nhello <| im_end|>\nhello <| im_end|><|im_end|>\n"
                         "<|im_start|>assistant\n<|im_end|>\n")
@@ -62,9 +73,8 @@ def test_crowded_turn_numbers_are_cut_by_rows(spark):
     # Made-up turns of many chats that lost their conversation id, so their numbers repeat.
     rows = [(None, k % 2, "user" if k % 3 else "assistant", f"t{k % 700}") for k in range(5000)] + [(7, 0, "user", "hi")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = sorted(format_chats(turns).where("conv_id is null").collect(), key=lambda r: r.part)
-    assert [r.part for r in found] == list(range(len(found)))
-    assert max(r.n_turns for r in found) <= 1000 and sum(r.n_turns for r in found) == 5000
+    found = sorted(format_chats(turns).where("conv_id is null").collect(), key=lambda r: r.position)
+    assert [r.position for r in found] == list(range(5000))
     text = "".join(r.rendered for r in found)
     assert legal(text)
     ordered = sorted(r[1:] for r in rows[:-1])

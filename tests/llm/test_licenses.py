@@ -73,11 +73,37 @@ THIRD = """
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission.
 """
+NAMED = """
+   * Neither the name of Example Widgets Inc. nor the names of its
+     contributors may be used to endorse or promote products derived from
+     this software without specific prior written permission.
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+FREE = """Paint is free software; you can redistribute it and/or modify it under the
+terms of the GNU {} Public License as published by the Free Software
+Foundation; either version {} of the License, or (at your option) any later
+version.
+"""
+ONLY = """This program is free software; you can redistribute it and/or modify it
+under the terms of the GNU General Public License version 2 as published by
+the Free Software Foundation.
+"""
 
 
 def test_full_notices_plain_commented_and_on_one_line(spark):
     notices = [(APACHE, "Apache-2.0"), (GPL, "GPL-3.0-or-later"), (MIT, "MIT"), (BSD, "BSD-2-Clause"),
-               (BSD + THIRD, "BSD-3-Clause")]
+               (BSD + THIRD, "BSD-3-Clause"), (BSD + NAMED, "BSD-3-Clause"), (MPL, "MPL-2.0"), (ISC, "ISC"),
+               (ISC.replace("and/or", "and"), "ISC"), (ISC.split(", provided")[0] + ".", "0BSD"),
+               (FREE.format("General", "2"), "GPL-2.0-or-later"), (ONLY, "GPL-2.0-only"),
+               (FREE.format("Lesser General", "2.1"), "LGPL-2.1-or-later"),
+               (FREE.format("Affero General", "3"), "AGPL-3.0-or-later")]
     rows = [(form, name) for text, name in notices
             for form in (text, re.sub("(?m)^", " * ", text), " ".join(text.split()))]
     found = find_licenses(spark.createDataFrame(rows, "text string, name string")).collect()

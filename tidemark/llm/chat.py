@@ -15,13 +15,14 @@ a whole long conversation.
 
 Turns are taken in order of ``turn``, ties by role and text, null first; a
 repeated row is a turn of its own. A null or unknown role must be replaced, and
-a null text is empty. Turns without a conversation id form one conversation.
+a null text is empty. Turns without a conversation id form one conversation. An
+empty table gives an empty result, and other columns are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -89,30 +90,35 @@ def part_states(costs: list[dict[tuple[int, int], int]]) -> list[tuple[int, int]
     return states[::-1]
 
 
-def rendered(turns: list[tuple[int, str]], before: int, ends: bool) -> str:
-    """ChatML text of repaired turns; the mark that ends a turn is written when the next one begins."""
+def rendered(turns: list[tuple[int, str]], before: int, ends: bool) -> list[str]:
+    """ChatML text of each repaired turn; the mark that ends a turn is written when the next one begins."""
     out = []
 
-    def begin(role: int) -> None:
-        out.append(("" if before == START else "<|im_end|>\n") + f"<|im_start|>{NAMES[role]}\n")
+    def begin(role: int, before: int) -> str:
+        return ("" if before == START else "<|im_end|>\n") + f"<|im_start|>{NAMES[role]}\n"
     for role, text in turns:
-        empty = step(before, role)[1]
+        empty, mark = step(before, role)[1], ""
         if empty:
-            begin(empty)
-            before = empty
-        if role == before:
-            out.append("\n")
-        else:
-            begin(role)
+            mark, before = begin(empty, before), empty
+        mark += "\n" if role == before else begin(role, before)
         # Marks inside a text must not end its turn.
-        out.append(text.replace("<|im_", "<| im_"))
+        out.append(mark + text.replace("<|im_", "<| im_"))
         before = role
     if ends:
         for role in {ASSISTANT: (), USER: (ASSISTANT,)}.get(before, (USER, ASSISTANT)):
-            begin(role)
+            out[-1] += begin(role, before)
             before = role
-        out.append("<|im_end|>\n")
-    return "".join(out)
+        out[-1] += "<|im_end|>\n"
+    return out
+
+
+def turn_costs(given: list[int | None], roles: list[int], before: int, ends: bool) -> list[int]:
+    """What the repair of each turn costs; the last one also pays for the empty turns after it."""
+    costs = [step(at, role)[0] + (RELABEL if role != old else 0)
+             for at, role, old in zip([before, *roles], roles, given, strict=False)]
+    if ends:
+        costs[-1] += {ASSISTANT: 0, USER: INSERT}.get(roles[-1], 2 * INSERT)
+    return costs
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[tuple[tuple, list[dict]]]:
@@ -126,7 +132,7 @@ def _in_parts(turns: DataFrame) -> DataFrame:
     """``turns`` with ``part`` and ``piece``, which together mark at most ``PART`` turns and follow their order."""
     # Turn numbers, not row numbers, deal out the parts: that needs no sort of a whole conversation.
     turns = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / PART), F.lit(-1)))
-    crowded = F.broadcast(turns.groupBy("conv_id", "part").count().where(F.col("count") > PART).alias("c"))
+    crowded = turns.groupBy("conv_id", "part").count().where(F.col("count") > PART).alias("c")
     same = F.expr("t.conv_id <=> c.conv_id and t.part = c.part")
     # Equal turns may be parted anywhere, so a row number makes them differ.
     order = ["conv_id", "part", "turn", "role", "text", "row"]
@@ -140,13 +146,16 @@ def _in_parts(turns: DataFrame) -> DataFrame:
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
-    """(conv_id, part, n_turns, cost, rendered) from turns (conv_id, turn, role, text).
+    """(conv_id, position, role, cost, rendered): one row for each of the turns (conv_id, turn, role, text).
 
-    A conversation's text is the concatenation of its parts in order, counted
-    from 0; only one with over ``PART`` turns or gaps in their numbers has several.
+    ``position`` counts a conversation's turns from 0, and ``role`` is the
+    repaired one. Joined in this order, ``rendered`` is the conversation's text:
+    empty turns that had to be added are part of the turn beside them, and a
+    merged turn goes on without a mark.
     """
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    turns = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    kind = turns.schema["conv_id"].dataType
+    # Ids of any type are compared as text.
+    turns = turns.select(F.col("conv_id").cast("string").alias("conv_id"), "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     turns = _in_parts(turns)
     parts = turns.repartition("conv_id", "part", "piece") \
         .sortWithinPartitions("conv_id", "part", "piece", "turn", "role", "text")
@@ -156,7 +165,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
             roles = [ROLES.get(r["role"]) for r in rows]
             ways = [{"a": a, "b": b, "cost": cost} for a in range(4)
                     for b, (cost, _) in best_paths(roles, a)[-1].items()]
-            yield pa.RecordBatch.from_pylist([{"conv_id": conv, "part": part, "piece": piece, "ways": ways}], summary)
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv, "part": part, "piece": piece, "n": len(rows), "ways": ways}], summary)
 
     def decide(ways: list) -> list:
         return part_states([{(w["a"], w["b"]): w["cost"] for w in table} for table in ways])
@@ -166,37 +175,36 @@ def format_chats(turns: DataFrame) -> DataFrame:
             rows = []
             for row in batch.to_pylist():
                 states = decide([p["ways"] for p in row["parts"]])
-                rows += [{"conv_id": row["conv_id"], "part": p["part"], "piece": p["piece"], "number": k,
-                          "first": a, "last": b, "ends": k == len(states) - 1}
-                         for k, (p, (a, b)) in enumerate(zip(row["parts"], states, strict=True))]
+                starts = accumulate((p["n"] for p in row["parts"]), initial=0)
+                rows += [{"conv_id": row["conv_id"], "part": p["part"], "piece": p["piece"], "start": start,
+                          "first": a, "last": b, "ends": p is row["parts"][-1]}
+                         for p, (a, b), start in zip(row["parts"], states, starts, strict=False)]
             yield pa.RecordBatch.from_pylist(rows, chosen)
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (conv, _, _), rows in _groups(batches, ("conv_id", "part", "piece")):
-            number, first, last, ends = (rows[0][k] for k in ("number", "first", "last", "ends"))
+            start, first, last, ends = (rows[0][k] for k in ("start", "first", "last", "ends"))
             given = [ROLES.get(r["role"]) for r in rows]
             roles = repaired(given, first, last)
-            cost = best_paths(given, first)[-1][last][0]
-            if ends:
-                cost += {ASSISTANT: 0, USER: INSERT}.get(last, 2 * INSERT)
-            text = rendered([(role, r["text"]) for role, r in zip(roles, rows, strict=True)], first, ends)
-            yield pa.RecordBatch.from_pylist(
-                [{"conv_id": conv, "part": number, "n_turns": len(rows), "cost": cost, "rendered": text}], final)
-
-    key = pa.string() if kind == "string" else pa.int64()
+            texts = rendered([(role, r["text"]) for role, r in zip(roles, rows, strict=True)], first, ends)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([conv] * len(rows), pa.string()), pa.array(range(start, start + len(rows)), pa.int64()),
+                pa.array([NAMES[r] for r in roles]), pa.array(turn_costs(given, roles, first, ends), pa.int64()),
+                pa.array(texts, pa.string())], names=["conv_id", "position", "role", "cost", "rendered"])
+
     way = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("cost", pa.int64())]))
-    summary = pa.schema([("conv_id", key), ("part", pa.int64()), ("piece", pa.int64()), ("ways", way)])
-    chosen = pa.schema([("conv_id", key), ("part", pa.int64()), ("piece", pa.int64()), ("number", pa.int64()),
+    summary = pa.schema([("conv_id", pa.string()), ("part", pa.int64()), ("piece", pa.int64()),
+                         ("n", pa.int64()), ("ways", way)])
+    chosen = pa.schema([("conv_id", pa.string()), ("part", pa.int64()), ("piece", pa.int64()), ("start", pa.int64()),
                         ("first", pa.int32()), ("last", pa.int32()), ("ends", pa.bool_())])
-    final = pa.schema([("conv_id", key), ("part", pa.int64()), ("n_turns", pa.int32()), ("cost", pa.int64()),
-                       ("rendered", pa.string())])
     ways = parts.select("conv_id", "part", "piece", "role").mapInArrow(
-        summarise, f"conv_id {kind}, part bigint, piece bigint, ways array<struct<a:int,b:int,cost:bigint>>")
-    states = ways.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "piece", "ways"))).alias("parts")) \
-        .mapInArrow(choose, f"conv_id {kind}, part bigint, piece bigint, number bigint, first int, last int, ends boolean")
+        summarise, "conv_id string, part bigint, piece bigint, n bigint, ways array<struct<a:int,b:int,cost:bigint>>")
+    states = ways.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "piece", "n", "ways"))).alias("parts")) \
+        .mapInArrow(choose, "conv_id string, part bigint, piece bigint, start bigint, first int, last int, ends boolean")
     joined = turns.alias("t").join(states.alias("s"), F.expr(
         "t.conv_id <=> s.conv_id and t.part = s.part and t.piece = s.piece")) \
-        .select("t.*", "number", "first", "last", "ends")
+        .select("t.*", "start", "first", "last", "ends")
     return joined.repartition("conv_id", "part", "piece") \
         .sortWithinPartitions("conv_id", "part", "piece", "turn", "role", "text") \
-        .mapInArrow(repair, f"conv_id {kind}, part bigint, n_turns int, cost bigint, rendered string")
+        .mapInArrow(repair, "conv_id string, position bigint, role string, cost bigint, rendered string") \
+        .withColumn("conv_id", F.col("conv_id").cast(kind))
