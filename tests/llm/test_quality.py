@@ -67,6 +67,26 @@ def test_score_is_the_mean_log_ratio(spark):
         assert r.score == pytest.approx(sum(map(ratio, of)) / len(of), abs=1e-6)
 
 
+def test_every_trusted_text_is_learned_from(spark):
+    rng = random.Random(8)
+    texts = [f"{rng.choice('abcd')} {rng.choice('efgh')}" for _ in range(21_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trusted = texts[:20_500]
+    labels = spark.createDataFrame([(k, 1) for k in range(len(trusted))], LABELS)
+    buckets = 1 << 14
+
+    def grams(text):
+        first, second = text.split()
+        return [first, second, (None, first), (first, second)]
+    raw, good = (Counter(g for t in part for g in grams(t)) for part in (texts, trusted))
+
+    def ratio(g):
+        plain = (raw[g] + 1) / (raw.total() + buckets)
+        return math.log((good[g] + buckets * plain) / (good.total() + buckets) / plain)
+    for text, score in judge_quality(docs, labels, buckets=buckets).select("text", "score").distinct().collect():
+        assert score == pytest.approx(sum(map(ratio, grams(text))) / 4, abs=1e-9)
+
+
 def test_unlabelled_clean_texts_stay_and_noise_goes(spark):
     # Two made-up languages, one of them rare, and noise; a few clean texts have a label.
     rng = random.Random(7)

@@ -80,24 +80,40 @@ def ngram_buckets(hashes: Column, buckets: int) -> Column:
         hashes, lambda h, i: bucket(F.xxhash64(F.get(hashes, i - 1), h))))
 
 
-def bucket_counts(docs: DataFrame, buckets: int, *keys: str) -> DataFrame:
-    """n per bucket and ``keys`` over all texts; partial sums keep the shuffle at one row for each and task."""
-    grams = docs.select(*keys, F.explode(bound(
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """doc_id of each document that every one of its labels calls good."""
+    return (labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("q"))
+            .where("q = 1").select("doc_id"))
+
+
+def half_of(text: Column) -> Column:
+    """0 or 1; copies of a text share a half, so that no text is judged by what was learned from itself."""
+    return F.pmod(F.xxhash64(text), F.lit(2))
+
+
+def bucket_counts(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """n-grams per bucket: ``r`` in all texts, ``t0`` and ``t1`` in the two halves of the trusted ones."""
+    # Labels grow with the corpus, so both sides are dealt out by id; hashing the ids spares sorting the texts.
+    marked = docs.select("doc_id", "text").join(
+        trusted.withColumn("good", F.lit(True)).hint("shuffle_hash"), "doc_id", "left")
+    # The half is found before the texts are taken apart, once for each text and not for each n-gram.
+    halved = marked.select("text", F.when(F.col("good"), half_of(F.col("text"))).alias("half"))
+    grams = halved.select("half", F.explode(bound(
         word_hashes(words_of(F.col("text"))), lambda h: ngram_buckets(h, buckets))).alias("bucket"))
-    return grams.groupBy(*keys, "bucket").agg(F.count("*").alias("n"))
+    return grams.groupBy("bucket").agg(F.count("*").alias("r"), *(
+        F.count_if(F.col("half") == k).alias(f"t{k}") for k in (0, 1)))
 
 
-def log_ratios(raw: DataFrame, target: DataFrame, buckets: int, smoothing: float = 1.0) -> list[Column]:
-    """log(p_target / p_raw) of every bucket, as constant arrays of ``buckets`` numbers.
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, smoothing: float = 1.0) -> DataFrame:
+    """(half, weights): log(p_target / p_raw) of every bucket, as one array of ``buckets`` numbers.
 
-    The first array is learned from all of ``target``, the others from its
-    ``half`` 0 and 1. Where there is no text to learn from, all ratios are null.
+    The weights for half 0 are learned from half 1 of the trusted texts and the
+    other way round, those for half -1 from all of them. Where there is no text
+    to learn from, all ratios are null.
     """
-    halves = bucket_counts(target, buckets, "half").groupBy("bucket").agg(
-        *(F.sum(F.when(F.col("half") == k, F.col("n"))).alias(f"t{k}") for k in (0, 1)))
-    counts = (raw.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-              .join(bucket_counts(raw, buckets).withColumnRenamed("n", "r"), "bucket", "left")
-              .join(halves, "bucket", "left").na.fill(0, ["r", "t0", "t1"])
+    spark = docs.sparkSession
+    counts = (spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+              .join(bucket_counts(docs, trusted, buckets), "bucket", "left").na.fill(0, ["r", "t0", "t1"])
               .withColumn("t", F.col("t0") + F.col("t1")))
     totals = counts.agg(F.sort_array(F.collect_list(F.struct("bucket", "r", "t", "t0", "t1"))).alias("c"),
                         *(F.sum(k).alias(k) for k in ("r", "t", "t0", "t1")))
@@ -106,10 +122,11 @@ def log_ratios(raw: DataFrame, target: DataFrame, buckets: int, smoothing: float
     spread = F.lit(smoothing * buckets)
 
     def ratios(k: str) -> Column:
-        return F.to_json(F.transform("c", lambda x: F.when(F.col(k) > 0, F.log(
-            (x[k] * (F.col("r") + spread) / (x["r"] + smoothing) + spread) / (F.col(k) + spread)))),
-            {"ignoreNullFields": "false"})
-    return [F.from_json(F.lit(text), "array<double>") for text in totals.select(*map(ratios, ("t", "t0", "t1"))).first()]
+        return F.transform("c", lambda x: F.when(F.col(k) > 0, F.log(
+            (x[k] * (F.col("r") + spread) / (x["r"] + smoothing) + spread) / (F.col(k) + spread)))).alias(k)
+    # A small table rather than constants: those would be repeated in the text of every plan that Spark keeps.
+    learned = totals.select(*map(ratios, ("t", "t1", "t0"))).first()
+    return spark.createDataFrame(list(zip((-1, 0, 1), learned, strict=True)), "half long, weights array<double>")
 
 
 def mean_ratio(hashes: Column, weights: Column, buckets: int) -> Column:
@@ -118,47 +135,41 @@ def mean_ratio(hashes: Column, weights: Column, buckets: int) -> Column:
         F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(weights, g)) / F.size(grams)))
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """The texts of at most ``most`` documents that every one of their labels calls good.
-
-    The sample is the same for the same labels: those with the lowest id hashes.
-    ``half`` deals the texts into two halves.
-    """
-    good = (labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("q"))
-            .where("q = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id"))
-    # At most ``most`` ids of 8 bytes, so sending them to every task is safe.
-    texts = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
-    # Copies of a text share a half, so that no text is judged by what was learned from itself.
-    return texts.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+def held_out_scores(docs: DataFrame, trusted: DataFrame, learned: DataFrame,
+                    buckets: int, min_words: int) -> DataFrame:
+    """``score`` of each trusted text of ``min_words`` or more, by what the other half teaches."""
+    texts = docs.select("doc_id", "text", half_of(F.col("text")).alias("half")).join(F.broadcast(learned), "half")
+    scores = texts.select("doc_id", bound(word_hashes(words_of(F.col("text"))), lambda h: F.when(
+        F.size(h) >= min_words, mean_ratio(h, F.col("weights"), buckets))).alias("score"))
+    # Scoring comes first, so that the join moves a number for each document and not its text.
+    return scores.join(trusted, "doc_id").select("score")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, *, buckets: int = 16384,
-                  target_docs: int = 20_000, target_share_lost: float = 0.002,
-                  margin: float = 0.02, min_words: int = 50,
-                  max_repeat_share: float = 0.5) -> DataFrame:
+                  target_share_lost: float = 0.002, margin: float = 0.02,
+                  min_words: int = 50, max_repeat_share: float = 0.5) -> DataFrame:
     """``docs`` with text statistics, ``base_failed``, ``score``, ``threshold`` and ``kept``.
 
-    ``labels`` (doc_id, quality) names the trusted documents; at most
-    ``target_docs`` of them train the target multinomial, while the raw one
-    counts every document. For the threshold, each half of the trusted sample is
-    scored by what the other half teaches: ``target_share_lost`` of these scores
-    lie below it by more than ``margin``. With too few trusted documents for two
-    halves there is no threshold, and only the hard limits decide.
+    ``labels`` (doc_id, quality) names the trusted documents; all of them train
+    the target multinomial, while the raw one counts every document. For the
+    threshold, each half of the trusted texts is scored by what the other half
+    teaches: ``target_share_lost`` of these scores lie below it by more than
+    ``margin``. With too few trusted documents for two halves there is no
+    threshold, and only the hard limits decide.
     """
-    target = trusted_sample(docs, labels, target_docs)
-    weights, *by_half = log_ratios(docs.select("text"), target, buckets)
-    words = words_of(F.col("text"))
-    lowest = target.where(F.size(words) >= min_words).agg(F.percentile_approx(
-        bound(word_hashes(words), lambda h: F.when(F.col("half") == 0, mean_ratio(h, by_half[1], buckets))
-              .otherwise(mean_ratio(h, by_half[0], buckets))),
-        F.lit(target_share_lost), F.lit(10_000))).first()[0]
+    trusted = trusted_ids(labels)
+    learned = log_ratios(docs, trusted, buckets)
+    lowest = held_out_scores(docs, trusted, learned, buckets, min_words).agg(
+        F.percentile_approx("score", F.lit(target_share_lost), F.lit(10_000))).first()[0]
     text = F.coalesce(F.col("text"), F.lit(""))
     length = F.length(F.replace(spaced(text), F.lit(" "), F.lit("")))
     found = max(docs.columns, key=len) + "_"  # a name that no column has
-    judged = docs.withColumn(found, bound(word_hashes(words_of(text)), lambda h: F.struct(
+    weights = learned.where("half = -1").select(F.col("weights").alias(f"{found}_"))
+    judged = docs.crossJoin(F.broadcast(weights))
+    judged = judged.withColumn(found, bound(word_hashes(words_of(text)), lambda h: F.struct(
         F.size(h).cast("long").alias("n_words"),
         repeated_window_words(h).alias("n_repeat_words"),
-        F.coalesce(mean_ratio(h, weights, buckets), F.lit(0.0)).alias("score"))))
+        F.coalesce(mean_ratio(h, F.col(f"{found}_"), buckets), F.lit(0.0)).alias("score"))))
     judged = judged.withColumns({
         "n_words": F.col(found)["n_words"],
         "word_chars": length.cast("long"),
@@ -167,7 +178,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, buckets: int = 16384,
         "n_repeat_words": F.col(found)["n_repeat_words"],
         "score": F.col(found)["score"],
         "threshold": F.lit(None if lowest is None else lowest - margin).cast("double"),
-    }).drop(found)
+    }).drop(found, f"{found}_")
     failed = ((F.col("n_words") < min_words)
               | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
     return judged.withColumn("base_failed", failed).withColumn(
