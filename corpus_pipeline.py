@@ -37,7 +37,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, decoded): the token ids of each text and the text they stand for."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoded = bpe.encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode_ids(encoded, vocabulary)
+    # Stored first: run together, the two steps would take two Python processes for each core.
+    return bpe.decode_ids(stored(encoded, run_dir(spark, "token-ids")), vocabulary)
 
 
 STAGES = [

@@ -29,6 +29,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SLICE_CHARS = 1 << 21
 SLICE_WORDS = 1 << 19
+SLICE_BYTES = 1 << 20
 UNRANKED = np.iinfo(np.int64).max
 
 
@@ -193,7 +194,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         ids, counts = Encoder(shared.value).encode([t.decode("utf-8", "replace") for t in utf8_texts(batch)])
         return [pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(ids))]
-    return add_columns(docs, "ids array<int>", compute)
+    return add_columns(docs, "ids array<int>", compute, SLICE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -204,4 +205,4 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
         lists = batch.column("ids")
         counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         return [pa.array(decode(lists.flatten().to_numpy(), counts, shared.value), pa.string())]
-    return add_columns(encoded, "decoded string", compute)
+    return add_columns(encoded, "decoded string", compute, SLICE_BYTES)
